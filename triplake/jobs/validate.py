@@ -18,7 +18,8 @@ from triplake import schemas
 from triplake.functions import csvtext
 from triplake.operators.joins import broadcast_if_small
 from triplake.session import configure, run_folder
-from triplake.sources.landed import CHECKED_SERVICES, LandedFiles, field, name_parts, offset
+from triplake.sources.landed import (CHECKED_SERVICES, LandedFiles, field, name_parts, offset, typed_fields,
+                                     with_field_texts)
 from triplake.sources.tables import TripTables
 
 
@@ -46,12 +47,10 @@ def classify_lines(files: LandedFiles, headers: DataFrame) -> DataFrame:
 def typed_rows(good: DataFrame, service: str) -> DataFrame:
     """Good lines of one service typed by the service's schema (index field dropped)."""
     schema = schemas.service(service).schema
-    o = offset(F.col("has_index"))
-    cols = []
-    for i, f in enumerate(schema.fields):
-        text = csvtext.null_if_token(field(F.col("fields"), o + (i + 1)))
-        cols.append(csvtext.typed_value(text, f.dataType.simpleString()).alias(f.name))
-    return good.where(F.col("service") == service).select("file_path", "line_number", *cols)
+    keep = ("file_path", "line_number")
+    rows = good.where(F.col("service") == service)
+    texts = with_field_texts(rows, len(schema.fields), offset(F.col("has_index")) + 1, keep)
+    return typed_fields(texts, schema, keep)
 
 
 def validate_files(spark: SparkSession, raw_lines: DataFrame, out_root: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from triplake import schemas
 from triplake.functions import csvtext
 from triplake.operators.joins import broadcast_if_small
-from triplake.sources.landed import LandedFiles, field, offset
+from triplake.sources.landed import LandedFiles, field, offset, typed_fields, with_field_texts
 from triplake.sources.tables import TripTables
 
 # Lines per block when numbering rows of one file: each block is ranked in
@@ -71,11 +71,8 @@ def read_typed(files: LandedFiles, schema_name: str = "fhv", file_prefix: str =
     wanted = F.array(*[F.lit(n.lower()) for n in names])
     headers = headers.where(F.transform("header", lambda x: F.lower(x)) == wanted).select("file_path")
     lines = files.data_with_headers(headers).where(F.size("fields") == len(names))
-    cols = []
-    for i, f in enumerate(schema.fields):
-        text = csvtext.null_if_token(field(F.col("fields"), i + 1))
-        cols.append(csvtext.typed_value(text, f.dataType.simpleString()).alias(f.name))
-    return lines.select("file_path", "line_number", *cols)
+    keep = ("file_path", "line_number")
+    return typed_fields(with_field_texts(lines, len(names), 1, keep), schema, keep)
 
 
 def csv_scan_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,7 +137,11 @@ def parse_timestamps(spark: SparkSession, tables_dir: str, strict: bool = False)
 
 def misfiled_month_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per monthly file: parsed rows, and rows picked up before or after the file's month."""
-    files = _landed(spark, tables_dir)
+    return month_misfits(_landed(spark, tables_dir))
+
+
+def month_misfits(files: LandedFiles) -> DataFrame:
+    """Parsed, earlier-month and later-month rows of each monthly trip file."""
     headers = files.headers().where(F.col("layout").isNotNull() & F.col("service").isNotNull()) \
         .select("file_path", "has_index", "field_count", "year", "month")
     lines = files.data_with_headers(headers)
