@@ -61,20 +61,23 @@ def plan_backfill(spark: SparkSession, listing: DataFrame, services: Sequence[st
                     F.when(status == "loaded", F.col("source_path")).alias("source_path"))
 
 
-def list_lake(spark: SparkSession, lake_root: str, lake_prefix: str = "lake") -> DataFrame:
-    """Completed copies in a lake folder as listing rows (``path``, ``store``).
+def list_lake(spark: SparkSession, lake_root: str, services: Sequence[str], years: Sequence[int],
+              months: Sequence[int], lake_prefix: str = "lake") -> DataFrame:
+    """Completed copies among the wanted month files, as listing rows (``path``, ``store``).
 
-    A copy is complete when its ``_SUCCESS`` marker exists; only the marker
-    files (empty) are read.
+    A copy is complete once its ``_SUCCESS`` marker exists.  Only the grid's
+    candidate folders are checked - file-system metadata calls on the
+    driver, one per wanted file, never a listing of the whole lake.
     """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = lake_root.rstrip("/")
-    try:
-        markers = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                   .option("pathGlobFilter", "_SUCCESS").load(root).select("path"))
-    except AnalysisException:
-        return spark.createDataFrame([], "path string, store string")
-    rel = F.regexp_extract("path", r"([^/]+/[^/]+)/_SUCCESS$", 1)
-    return markers.select(F.concat_ws("/", F.lit(lake_prefix), rel).alias("path"), F.lit("lake").alias("store"))
+    present = []
+    for row in month_grid(spark, services, years, months).collect():
+        marker = jvm.org.apache.hadoop.fs.Path(f"{root}/{row['service']}/{row['file_name']}/_SUCCESS")
+        if marker.getFileSystem(conf).exists(marker):
+            present.append((f"{lake_prefix}/{row['service']}/{row['file_name']}", "lake"))
+    return spark.createDataFrame(present, "path string, store string")
 
 
 def copy_file(spark: SparkSession, source_path: str, target: str) -> str:
@@ -98,7 +101,8 @@ def backfill(spark: SparkSession, source_listing: DataFrame, lake_root: str,
     ``loaded`` rows are brought to the driver to start one copy job each.
     """
     configure(spark)
-    listing = source_listing.select("path", "store").unionByName(list_lake(spark, lake_root))
+    listing = source_listing.select("path", "store").unionByName(
+        list_lake(spark, lake_root, services, years, months))
     plan = plan_backfill(spark, listing, services, years, months)
     todo = plan.where(F.col("status") == "loaded").select("service", "file_name", "source_path").collect()
     root = lake_root.rstrip("/")

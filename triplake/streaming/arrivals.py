@@ -149,6 +149,13 @@ class LandedLineIngest:
         (joined.where(F.col("header_ok").isNull()).select("file_path", "line_number", "text")
             .write.mode("overwrite").parquet(self._path("pending", batch_id)))
         known.unpersist()
+        # Written last: a batch counts as done only once all its outputs exist.
+        self.spark.createDataFrame([(batch_id,)], "done long").write.mode("overwrite").parquet(
+            self._path("progress", batch_id))
+
+    def last_batch(self) -> int | None:
+        done = self._read("progress", "done long")
+        return done.agg(F.max("batch")).first()[0]
 
     def report(self, last_batch: int) -> DataFrame:
         """Per file: header check, data lines, good and bad rows, over everything consumed."""
@@ -176,8 +183,11 @@ def ingest_landed_lines(spark: SparkSession, folder: str, file_glob: str, checkp
     ingest = LandedLineIngest(spark, out_root)
     stream = read_arrivals(spark, folder, RAW_LINES_SCHEMA, file_glob, files_per_batch)
     run_to_end(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(ingest.process))
-    batches = spark.read.parquet(ingest._path("headers")).agg(F.max("batch")).first()[0]
-    return ingest.report(int(batches))
+    last = ingest.last_batch()
+    if last is None:
+        return spark.createDataFrame([], "file_path string, header_ok boolean, data_lines bigint, "
+                                         "good_rows bigint, bad_rows bigint")
+    return ingest.report(int(last))
 
 
 def stream_daily_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
