@@ -14,7 +14,6 @@ deletes anything it did not create itself.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -68,10 +67,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:") or os.path.isabs(path)
-
-
 def run_database(spark: SparkSession, label: str) -> str:
     """Create a fresh catalog database stored under this run's shared folder.
 
