@@ -189,3 +189,36 @@ def inferred_types(files):
                         break
             out.append((path, i + 1, name if name != "" else f"_c{i}", kind))
     return out
+
+
+def green_rows_that_load(files):
+    """Number of green lines that load: right field count, every present value converts."""
+    types = [f.dataType.simpleString() for f in schemas.service("green").schema.fields]
+
+    def converts(v, kind):
+        if v in ("", "NA", "N/A"):
+            return True
+        if kind == "timestamp":
+            return clock(v) is not None
+        if kind in ("int", "bigint"):
+            limit = 2**31 if kind == "int" else 2**63
+            return re.match(r"^[+-]?\d+$", v) is not None and -limit <= int(v) < limit
+        if kind == "double":
+            return re.match(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$", v) is not None
+        return True
+
+    loaded = 0
+    for path, lines in files.items():
+        if not re.search(r"(^|/)green_tripdata_[^/]*$", path) or 1 not in lines:
+            continue
+        header, has_index, columns = header_facts(lines)
+        if columns != LAYOUTS["green"]:
+            continue
+        o = 1 if has_index else 0
+        for _, text in data(lines):
+            f = split(text)
+            if len(f) != len(header):
+                continue
+            if all(converts(unquote(f[o + i]), k) for i, k in enumerate(types)):
+                loaded += 1
+    return loaded

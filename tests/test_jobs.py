@@ -228,7 +228,7 @@ def test_database_ingest_is_a_full_refresh(spark):
     rejected = spark.read.parquet(f"{folder}/rejects")
     parsed, rejects = database.parse_green_lines(t.raw_csv_lines())
     assert rejected.count() == rejects.count() > 0
-    assert len(first) == parsed.count()
+    assert len(first) == parsed.count() == ref.green_rows_that_load(ref.load_files(path))
 
 
 def test_no_stray_files_in_repository():
