@@ -233,3 +233,23 @@ def test_database_ingest_is_a_full_refresh(spark):
 
 def test_no_stray_files_in_repository():
     assert not glob.glob("spark-warehouse/*")
+
+
+def test_sql_forms_agree_with_dataframe_forms(spark):
+    from triplake.plans import green, highvolume
+    path = data_dir(SF)
+    assert green.max_tip_by_route_sql(spark, path).collect() == green.max_tip_by_route(spark, path).collect()
+    assert (highvolume.trips_started_between_sql(spark, path, "2019-03-01 00:00:00", "2019-03-31 23:59:59")
+            .collect() == highvolume.trips_started_between(spark, path, "2019-03-01 00:00:00",
+                                                           "2019-03-31 23:59:59").collect())
+
+
+def test_csv_round_trip_and_even_files(spark):
+    from triplake.jobs import exports
+    path = data_dir("odd")
+    t = TripTables(spark, path)
+    back = exports.csv_round_trip(spark, t.green_trips(), "green", run_folder(spark, "csv"))
+    assert multiset(back) == multiset(t.green_trips())
+    report = exports.rewrite_even_files(spark, t.hv_trips(), run_folder(spark, "even"), files=12).first()
+    assert report["files"] == 12 and report["rows"] == t.hv_trips().count()
+    assert report["max_file_rows"] - report["min_file_rows"] <= 1

@@ -122,6 +122,28 @@ ORDER BY max_tip DESC NULLS FIRST, dropoff_zone NULLS FIRST
 """
 
 
+def max_tip_by_route_sql(spark: SparkSession, tables_dir: str, pickup_zone: str = "Corwen Flats") -> DataFrame:
+    """``max_tip_by_route`` written as Spark SQL: a CTE names both zone roles, then filters and groups.
+
+    The zone name is a bound parameter; Catalyst inlines the CTE and pushes
+    the zone filter through the join to the zone table.
+    """
+    t = TripTables(spark, tables_dir)
+    t.green_trips().createOrReplaceTempView("green_trips_view")
+    t.zones().createOrReplaceTempView("zones_view")
+    return spark.sql("""
+        WITH routes AS (
+          SELECT pz.Zone AS pickup_zone, dz.Zone AS dropoff_zone, g.tip_amount
+          FROM green_trips_view g
+          JOIN zones_view pz ON g.PULocationID = pz.LocationID
+          JOIN zones_view dz ON g.DOLocationID = dz.LocationID)
+        SELECT pickup_zone, dropoff_zone, max(tip_amount) AS max_tip
+        FROM routes WHERE pickup_zone = :zone
+        GROUP BY pickup_zone, dropoff_zone
+        ORDER BY max_tip DESC NULLS FIRST, dropoff_zone
+    """, args={"zone": pickup_zone})
+
+
 def max_tip_by_zone_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Largest tip for every (pickup zone name, drop-off zone name) pair."""
     t = TripTables(spark, tables_dir)
