@@ -48,6 +48,8 @@ CASES = [
     (services.zone_reference_check, services.ZONE_REFERENCE_CHECK_SQL),
     (services.global_max, services.GLOBAL_MAX_SQL),
     (services.table_shape, services.TABLE_SHAPE_SQL),
+    (services.hourly_pickups_by_service, services.HOURLY_PICKUPS_BY_SERVICE_SQL),
+    (highvolume.monthly_trips_by_base, highvolume.MONTHLY_TRIPS_BY_BASE_SQL),
 ]
 
 ORDERED = {green.max_distance_by_pickup, green.group_max, highvolume.sort_desc_by_base,

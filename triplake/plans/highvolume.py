@@ -7,7 +7,7 @@ size-checked, broadcast zone lookup to those few rows, not to every trip.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triplake.functions import timeparts as tp
@@ -268,3 +268,31 @@ BASE_TRIPS_BY_DAY_SQL = """
 SELECT dispatching_base_num, CAST(timezone('UTC', pickup_datetime) AS DATE) AS pickup_date, count(*) AS trips
 FROM hv_trips GROUP BY 1, 2
 """
+
+
+def monthly_trips_by_base(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per dispatching base and UTC pickup month, with the change from the base's previous month.
+
+    Trips are first aggregated per (base, month) - a partial aggregate, so the
+    hot base collapses inside each task - and the window then runs over those
+    few rows per base (one per month), never over raw trips.
+    ``previous_trips`` and ``change`` are null for a base's first month; a
+    month without trips has no row, so the previous row may be earlier.
+    """
+    hv = _hv(spark, tables_dir)
+    monthly = hv.groupBy(BASE, tp.year_of(PICKUP).alias("year"), tp.month_of(PICKUP).alias("month")).agg(
+        F.count(F.lit(1)).alias("trips"))
+    by_base = Window.partitionBy(BASE).orderBy("year", "month")
+    previous = F.lag("trips").over(by_base)
+    return monthly.select(BASE, "year", "month", "trips", previous.alias("previous_trips"),
+                          (F.col("trips") - previous).alias("change"))
+
+
+MONTHLY_TRIPS_BY_BASE_SQL = """
+WITH m AS (
+  SELECT dispatching_base_num, CAST(year(timezone('UTC', pickup_datetime)) AS INTEGER) AS year,
+         CAST(month(timezone('UTC', pickup_datetime)) AS INTEGER) AS month, count(*) AS trips
+  FROM hv_trips GROUP BY 1, 2, 3)
+SELECT *, lag(trips) OVER w AS previous_trips, trips - lag(trips) OVER w AS change
+FROM m WINDOW w AS (PARTITION BY dispatching_base_num ORDER BY year, month)
+"""

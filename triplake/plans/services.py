@@ -176,3 +176,25 @@ TABLE_SHAPE_SQL = "\nUNION ALL\n".join(
     f"CAST((SELECT count(*) FROM (DESCRIBE {name})) AS INTEGER) AS column_count FROM {name}"
     for name in TRIP_TABLES
 )
+
+
+def hourly_pickups_by_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per service and UTC hour of day of pickup (0-23), for sizing peak capacity."""
+    parts = []
+    for svc, df in _services(spark, tables_dir):
+        parts.append(df.groupBy(F.hour(svc.pickup).alias("pickup_hour"))
+                     .agg(F.count(F.lit(1)).alias("trips"))
+                     .select(F.lit(svc.name).alias("service"), "pickup_hour", "trips"))
+    return agg.union_all(parts)
+
+
+HOURLY_PICKUPS_BY_SERVICE_SQL = """
+SELECT 'fhvhv' AS service, CAST(hour(timezone('UTC', pickup_datetime)) AS INTEGER) AS pickup_hour, count(*) AS trips
+FROM hv_trips GROUP BY 2
+UNION ALL
+SELECT 'fhv', CAST(hour(timezone('UTC', pickup_datetime)) AS INTEGER), count(*) FROM fhv_trips GROUP BY 2
+UNION ALL
+SELECT 'green', CAST(hour(timezone('UTC', lpep_pickup_datetime)) AS INTEGER), count(*) FROM green_trips GROUP BY 2
+UNION ALL
+SELECT 'yellow', CAST(hour(timezone('UTC', tpep_pickup_datetime)) AS INTEGER), count(*) FROM yellow_trips GROUP BY 2
+"""
