@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from triplake import schemas
 from triplake.functions import timeparts as tp
-from triplake.operators.aggregates import union_all
+from triplake.operators.aggregates import rows_and_distinct, union_all
 from triplake.session import configure
 from triplake.sinks.files import IMPORT_TIMESTAMP_FORMAT, write_parquet_files
 from triplake.sinks.tables import create_table_as, save_partitioned_clustered
@@ -69,9 +69,8 @@ def create_external_csv_table(spark: SparkSession, table: str, pattern: str, sch
 
 
 def table_summary(spark: SparkSession, kind: str, table: str, distinct_col: str) -> DataFrame:
-    return spark.table(table).agg(
-        F.count(F.lit(1)).alias("row_count"), F.count_distinct(distinct_col).alias("distinct_bases"),
-    ).select(F.lit(kind).alias("table_kind"), "row_count", "distinct_bases")
+    counts = rows_and_distinct(spark.table(table), [], distinct_col, "row_count", "distinct_bases")
+    return counts.select(F.lit(kind).alias("table_kind"), "row_count", "distinct_bases")
 
 
 def build_year_tables(spark: SparkSession, database: str, pattern: str, schema_name: str = "fhv",

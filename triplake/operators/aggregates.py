@@ -50,6 +50,21 @@ def count_distinct(df: DataFrame, column: str, name: str = "distinct_values") ->
     return df.agg(F.count_distinct(F.col(column)).alias(name))
 
 
+def rows_and_distinct(df: DataFrame, keys: list[str], column: str, rows_name: str,
+                      distinct_name: str) -> DataFrame:
+    """Rows and exact distinct non-null ``column`` values per group (one row when ``keys`` is empty).
+
+    Two aggregation steps: the first groups by (keys, value) - partial inside
+    each task, so a hot value collapses before the shuffle - and the second
+    counts the values per group.  Only (group, value) pairs are shuffled, and
+    no row is duplicated as in the generic distinct-aggregate rewrite.
+    """
+    pairs = df.groupBy(*keys, F.col(column).alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
+    return pairs.groupBy(*keys).agg(
+        F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias(rows_name),
+        F.count("__v").alias(distinct_name))
+
+
 def approx_distinct(column: str, rsd: float = 0.01) -> Column:
     """HyperLogLog++ estimate of distinct non-null values, as a double.
 

@@ -165,11 +165,9 @@ FROM fhv_trips
 
 def active_bases_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct affiliated bases and trips per UTC pickup date."""
-    fhv = _fhv(spark, tables_dir)
-    return fhv.groupBy(tp.calendar_date(PICKUP).alias("pickup_date")).agg(
-        F.count_distinct(AFFILIATED).alias("bases"),
-        F.count(F.lit(1)).alias("trips"),
-    )
+    fhv = _fhv(spark, tables_dir).withColumn("pickup_date", tp.calendar_date(PICKUP))
+    return agg.rows_and_distinct(fhv, ["pickup_date"], AFFILIATED, "trips", "bases").select(
+        "pickup_date", "bases", "trips")
 
 
 ACTIVE_BASES_BY_DAY_SQL = """
