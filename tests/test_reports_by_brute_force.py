@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-import landed_reference as ref
+import landed_rules as ref
 from conftest import data_dir, duck_for
 from triplake.plans import forhire, highvolume, services
 from triplake.session import run_folder
