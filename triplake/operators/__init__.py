@@ -1,0 +1 @@
+"""DataFrame operators: filters, zone joins, aggregates, sorts and top-k."""
