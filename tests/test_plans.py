@@ -80,3 +80,19 @@ def test_row_ordinals_of_one_huge_file_use_many_tasks(spark):
     out = row_ordinals(lines, block_lines=1000)
     assert out.agg(F.min("row_index"), F.max("row_index"), F.count_distinct("row_index")).first() == (0, 19999, 20000)
     assert out.where("row_index != line_number - 1").count() == 0
+
+
+def test_hot_pair_is_split_across_tasks(spark):
+    from triplake.session import run_database
+    from triplake.sinks.tables import save_partitioned_clustered
+    # Made-up trips for the test: one (day, base) pair holds a third of all rows.
+    rows = spark.range(9000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("2019-03-01")).otherwise(
+            F.format_string("2019-03-%02d", (F.col("id") % 27 + 2).cast("int"))).cast("date").alias("pickup_date"),
+        F.when(F.col("id") % 3 == 0, F.lit("B1")).otherwise(F.lit("B2")).alias("base"))
+    table = f"{run_database(spark, 'skew')}.t"
+    save_partitioned_clustered(rows, table, "pickup_date", "base", partitions=8)
+    hot = spark.table(table).where("pickup_date = DATE'2019-03-01'")
+    files = hot.groupBy(F.input_file_name()).count().collect()
+    assert sum(r[1] for r in files) == 3000
+    assert len(files) > 1

@@ -27,11 +27,13 @@ def save_partitioned_clustered(df: DataFrame, table: str, partition_col: str, cl
                                partitions: int | None = None) -> None:
     """Save ``df`` as a table partitioned by ``partition_col``, files sorted by ``cluster_col``.
 
-    Range partitioning on (partition column, cluster column) gives each task a
-    contiguous slice, so a busy partition value is split over several tasks
-    and each output file holds one sorted run of the cluster column.
+    Range partitioning on (partition column, cluster column, row id) gives
+    each task a contiguous slice: a busy partition value is split over
+    several tasks, and so is a single hot (partition, cluster) pair - the
+    row id lets a range boundary fall inside it.  Each output file holds one
+    sorted run of the cluster column.
     """
     keys = [partition_col] + ([cluster_col] if cluster_col else [])
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-       .write.format("parquet").partitionBy(partition_col).saveAsTable(table))
+    ranged = df.repartitionByRange(n, *keys, F.monotonically_increasing_id())
+    ranged.sortWithinPartitions(*keys).write.format("parquet").partitionBy(partition_col).saveAsTable(table)
