@@ -253,3 +253,11 @@ def test_csv_round_trip_and_even_files(spark):
     report = exports.rewrite_even_files(spark, t.hv_trips(), run_folder(spark, "even"), files=12).first()
     assert report["files"] == 12 and report["rows"] == t.hv_trips().count()
     assert report["max_file_rows"] - report["min_file_rows"] <= 1
+
+
+def test_connection_fields_are_required():
+    with pytest.raises(SystemExit):
+        database.main(["--user", "u", "--password", "p"])
+    conn = database.Connection.for_server(host="db", port=5432, database="trips", user="u", password="p")
+    assert conn.url == "jdbc:postgresql://db:5432/trips"
+    assert conn.properties() == {"user": "u", "password": "p"}
