@@ -75,3 +75,43 @@ def test_landed_line_ingest_with_headers_arriving_late(spark):
     assert multiset(got) == normalise(want)
     clean = spark.read.parquet(f"{out}/clean").count()
     assert clean == sum(w[3] for w in want)
+
+
+class CrashOnce(arrivals.LandedLineIngest):
+    """An ingest that fails in the middle of its second batch, once (a simulated crash)."""
+
+    crashed = False
+
+    def process(self, batch, batch_id):
+        if batch_id == 1 and not CrashOnce.crashed:
+            CrashOnce.crashed = True
+            batch.limit(5).write.mode("overwrite").parquet(self._path("quarantine", batch_id))
+            raise RuntimeError("simulated crash in the middle of a batch")
+        super().process(batch, batch_id)
+
+
+def test_landed_line_ingest_recovers_from_a_crash(spark):
+    import pytest
+    path = data_dir("sf0.01")
+    work = run_folder(spark, "stream_crash")
+    raw = TripTables(spark, path).raw_csv_lines()
+    for i in range(3):
+        raw.where(F.col("line_number") % 3 == i).coalesce(1).write.parquet(f"{work}/staged/arrival_{i:02d}")
+    landing, ck, out = f"{work}/landing", f"{work}/ck", f"{work}/out"
+    move_arrivals(spark, f"{work}/staged", landing, [f"arrival_{i:02d}" for i in range(3)])
+
+    def run(ingest):
+        stream = arrivals.read_arrivals(spark, landing, arrivals.RAW_LINES_SCHEMA, "*.parquet", 1)
+        arrivals.run_to_end(stream.writeStream.option("checkpointLocation", ck).foreachBatch(ingest.process))
+
+    with pytest.raises(Exception):
+        run(CrashOnce(spark, out))
+    run(arrivals.LandedLineIngest(spark, out))
+    ingest = arrivals.LandedLineIngest(spark, out)
+    got = ingest.report(ingest.last_batch())
+    want = [(p, ok, d, g, b) for p, _, _, _, ok, d, g, b in ref.validate(ref.load_files(path))]
+    assert multiset(got) == normalise(want)
+    clean = spark.read.parquet(f"{out}/clean")
+    assert clean.count() == clean.select("file_path", "line_number").distinct().count() == sum(w[3] for w in want)
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    assert quarantine.count() == sum(w[4] for w in want)
