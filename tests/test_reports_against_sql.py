@@ -50,6 +50,8 @@ CASES = [
     (services.table_shape, services.TABLE_SHAPE_SQL),
     (services.hourly_pickups_by_service, services.HOURLY_PICKUPS_BY_SERVICE_SQL),
     (highvolume.monthly_trips_by_base, highvolume.MONTHLY_TRIPS_BY_BASE_SQL),
+    (highvolume.zone_pickups_by_hour, highvolume.ZONE_PICKUPS_BY_HOUR_SQL),
+    (services.tip_share_by_payment, services.TIP_SHARE_BY_PAYMENT_SQL),
 ]
 
 ORDERED = {green.max_distance_by_pickup, green.group_max, highvolume.sort_desc_by_base,

@@ -299,3 +299,24 @@ WITH m AS (
 SELECT *, lag(trips) OVER w AS previous_trips, trips - lag(trips) OVER w AS change
 FROM m WINDOW w AS (PARTITION BY dispatching_base_num ORDER BY year, month)
 """
+
+
+def zone_pickups_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickups per zone name and UTC hour of day (0-23), to place vehicles by zone at peak hours.
+
+    Trips are counted per (zone id, hour) first; only those rows (at most
+    zones x 24) meet the broadcast zone lookup.
+    """
+    t = TripTables(spark, tables_dir)
+    per_id = t.hv_trips().groupBy("PULocationID", F.hour(PICKUP).alias("pickup_hour")).agg(
+        F.count(F.lit(1)).alias("__n"))
+    named = joins.join_pickup_zone(per_id, t.zones(), "PULocationID")
+    return named.groupBy("Zone", "pickup_hour").agg(F.sum("__n").cast("long").alias("trips"))
+
+
+ZONE_PICKUPS_BY_HOUR_SQL = """
+SELECT z."Zone" AS "Zone", CAST(hour(timezone('UTC', t.pickup_datetime)) AS INTEGER) AS pickup_hour,
+       count(*) AS trips
+FROM hv_trips t JOIN taxi_zones z ON t."PULocationID" = z."LocationID"
+GROUP BY 1, 2
+"""

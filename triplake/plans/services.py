@@ -198,3 +198,46 @@ SELECT 'green', CAST(hour(timezone('UTC', lpep_pickup_datetime)) AS INTEGER), co
 UNION ALL
 SELECT 'yellow', CAST(hour(timezone('UTC', tpep_pickup_datetime)) AS INTEGER), count(*) FROM yellow_trips GROUP BY 2
 """
+
+
+# Money columns are dollars with cents: summed as decimals, so totals are exact.
+MONEY = "decimal(20,2)"
+
+
+def tip_share_by_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per taxi service, payment type and UTC pickup month: trips, fares, tips and tips per fare dollar.
+
+    ``tip_share`` is total tips over total fares, null when fares sum to zero.
+    """
+    parts = []
+    for name in ("green", "yellow"):
+        svc = schemas.service(name)
+        df = TripTables(spark, tables_dir).service(name)
+        sums = df.groupBy(F.col("payment_type").cast("long").alias("payment_type"),
+                          tp.year_of(svc.pickup).alias("year"), tp.month_of(svc.pickup).alias("month")).agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.sum(F.col("fare_amount").cast(MONEY)).alias("fare_total"),
+            F.sum(F.col("tip_amount").cast(MONEY)).alias("tip_total"))
+        parts.append(sums.select(
+            F.lit(name).alias("service"), "payment_type", "year", "month", "trips", "fare_total", "tip_total",
+            F.when(F.col("fare_total") != 0, (F.col("tip_total") / F.col("fare_total")).cast("double"))
+            .alias("tip_share")))
+    return agg.union_all(parts)
+
+
+def _tip_share_sql(service: str, table: str, pickup: str) -> str:
+    return (f"SELECT '{service}' AS service, CAST(payment_type AS BIGINT) AS payment_type, "
+            f"CAST(year(timezone('UTC', {pickup})) AS INTEGER) AS year, "
+            f"CAST(month(timezone('UTC', {pickup})) AS INTEGER) AS month, count(*) AS trips, "
+            f"sum(CAST(fare_amount AS DECIMAL(20,2))) AS fare_total, "
+            f"sum(CAST(tip_amount AS DECIMAL(20,2))) AS tip_total, "
+            f"CASE WHEN sum(CAST(fare_amount AS DECIMAL(20,2))) <> 0 THEN "
+            f"CAST(sum(CAST(tip_amount AS DECIMAL(20,2))) AS DOUBLE) / "
+            f"CAST(sum(CAST(fare_amount AS DECIMAL(20,2))) AS DOUBLE) END AS tip_share "
+            f"FROM {table} GROUP BY 2, 3, 4")
+
+
+TIP_SHARE_BY_PAYMENT_SQL = "\nUNION ALL\n".join([
+    _tip_share_sql("green", "green_trips", "lpep_pickup_datetime"),
+    _tip_share_sql("yellow", "yellow_trips", "tpep_pickup_datetime"),
+])
