@@ -200,6 +200,12 @@ def test_year_tables_agree_and_prune(spark):
     assert "PartitionFilters: [isnotnull(pickup_date" in plan
     files = {r[0] for r in march.select(F.input_file_name()).distinct().collect()}
     assert all("pickup_date=2019-03-" in f for f in files)
+    # Within every file the rows are ordered by the affiliated base (nulls first).
+    import pyarrow.parquet as pq
+    for f in files:
+        bases = pq.read_table(local(f).replace("file://", "")).column("Affiliated_base_number").to_pylist()
+        keyed = [(b is not None, b or "") for b in bases]
+        assert keyed == sorted(keyed)
 
 
 def test_active_bases_pruned_equals_plain(spark):
