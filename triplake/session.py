@@ -14,6 +14,7 @@ deletes anything it did not create itself.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,18 +39,21 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session has none: a cluster job must not fall back to a
-    machine-local folder.
+    A local-mode session (one machine) without the setting gets a fresh
+    temporary folder, set as its checkpoint directory.  A cluster session
+    without it is an error: jobs must not fall back to a machine-local folder.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an HDFS or object-store folder) before running jobs "
-            "that write work tables"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "(for example an HDFS or object-store folder) before running jobs "
+                "that write work tables"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="triplake-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
