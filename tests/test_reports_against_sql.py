@@ -52,6 +52,9 @@ CASES = [
     (highvolume.monthly_trips_by_base, highvolume.MONTHLY_TRIPS_BY_BASE_SQL),
     (highvolume.zone_pickups_by_hour, highvolume.ZONE_PICKUPS_BY_HOUR_SQL),
     (services.tip_share_by_payment, services.TIP_SHARE_BY_PAYMENT_SQL),
+    (highvolume.count_rows, highvolume.COUNT_ROWS_SQL),
+    (highvolume.parquet_scan, highvolume.PARQUET_SCAN_SQL),
+    (highvolume.project_alias, highvolume.PROJECT_ALIAS_SQL),
 ]
 
 ORDERED = {green.max_distance_by_pickup, green.group_max, highvolume.sort_desc_by_base,

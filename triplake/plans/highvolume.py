@@ -320,3 +320,34 @@ SELECT z."Zone" AS "Zone", CAST(hour(timezone('UTC', t.pickup_datetime)) AS INTE
 FROM hv_trips t JOIN taxi_zones z ON t."PULocationID" = z."LocationID"
 GROUP BY 1, 2
 """
+
+
+def count_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of high-volume trips (repeated rows counted); answered from Parquet footers."""
+    return agg.count_rows(_hv(spark, tables_dir), "rows")
+
+
+COUNT_ROWS_SQL = "SELECT count(*) AS rows FROM hv_trips"
+
+
+def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every high-volume trip as stored in Parquet, all columns."""
+    return _hv(spark, tables_dir)
+
+
+PARQUET_SCAN_SQL = f"SELECT {_HV_TIMES_UTC} FROM hv_trips"
+
+
+def project_alias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """High-volume trips reduced to base, pickup, drop-off and zone ids under short names."""
+    return _hv(spark, tables_dir).select(
+        F.col(BASE).alias("base"), F.col(PICKUP).alias("pickup"), F.col(DROPOFF).alias("dropoff"),
+        F.col("PULocationID").alias("pickup_zone_id"), F.col("DOLocationID").alias("dropoff_zone_id"))
+
+
+PROJECT_ALIAS_SQL = """
+SELECT dispatching_base_num AS base, timezone('UTC', pickup_datetime) AS pickup,
+       timezone('UTC', dropoff_datetime) AS dropoff, "PULocationID" AS pickup_zone_id,
+       "DOLocationID" AS dropoff_zone_id
+FROM hv_trips
+"""
