@@ -220,7 +220,8 @@ def tip_share_by_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.sum(F.col("tip_amount").cast(MONEY)).alias("tip_total"))
         parts.append(sums.select(
             F.lit(name).alias("service"), "payment_type", "year", "month", "trips", "fare_total", "tip_total",
-            F.when(F.col("fare_total") != 0, (F.col("tip_total") / F.col("fare_total")).cast("double"))
+            F.when(F.col("fare_total") != 0,
+                   F.col("tip_total").cast("double") / F.col("fare_total").cast("double"))
             .alias("tip_share")))
     return agg.union_all(parts)
 
