@@ -31,11 +31,10 @@ def land_month(raw_lines: DataFrame, service: str, year: int, month: int, lake_r
     """Copy one service-month to the lake; return one status row per source file."""
     schemas.service(service)
     name = month_file_name(service, year, month)
-    files = LandedFiles(raw_lines)
-    headers = files.headers().where(
-        (F.col("file_path") == F.lit(name)) | F.col("file_path").endswith("/" + name))
-    ok = F.col("columns") == layout_array(service)
-    headers = headers.withColumn("__ok", ok).cache()
+    # Only the month's files are read past this filter.
+    month_lines = raw_lines.where((F.col("file_path") == F.lit(name)) | F.col("file_path").endswith("/" + name))
+    files = LandedFiles(month_lines)
+    headers = files.headers().withColumn("__ok", F.col("columns") == layout_array(service))
     good = headers.where("__ok").select("file_path", "has_index")
     lines = files.data_with_headers(good)
     text = F.when(F.col("has_index"), F.regexp_replace("text", _FIRST_FIELD, "")).otherwise(F.col("text"))

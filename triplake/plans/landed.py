@@ -67,7 +67,8 @@ def read_typed(files: LandedFiles, schema_name: str = "fhv", file_prefix: str =
     """
     schema = schemas.schema_by_name(schema_name)
     names = [f.name for f in schema.fields]
-    headers = files.headers().where(F.col("file_path").rlike(f"(^|/){file_prefix}[^/]*$"))
+    files = files.only_files(f"(^|/){file_prefix}[^/]*$")
+    headers = files.headers()
     wanted = F.array(*[F.lit(n.lower()) for n in names])
     headers = headers.where(F.transform("header", lambda x: F.lower(x)) == wanted).select("file_path")
     lines = files.data_with_headers(headers).where(F.size("fields") == len(names))
