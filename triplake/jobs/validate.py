@@ -36,12 +36,21 @@ def line_problem(header_ok: Column, fields: Column, field_count: Column, has_ind
 
 
 def classify_lines(files: LandedFiles, headers: DataFrame) -> DataFrame:
-    """Every non-empty data line with its file's header facts and its problem (if any)."""
+    """Every line with its file's header facts; data lines also with their problem (if any).
+
+    ``is_data`` marks non-empty lines after the header; header and empty
+    lines are kept (unclassified) so the per-file report needs no second
+    pass over the lines.
+    """
     h = broadcast_if_small(headers.select("file_path", "service", "header_ok", "field_count", "has_index"))
-    lines = files.data_lines().join(h, "file_path", "left")
-    return lines.select("file_path", "line_number", "text", "fields", "service", "has_index",
-                        line_problem(F.col("header_ok"), F.col("fields"), F.col("field_count"),
-                                     F.col("has_index")).alias("problem"))
+    is_data = (F.col("line_number") > 1) & (F.col("text") != "")
+    lines = files.lines.withColumn("is_data", is_data).withColumn(
+        "fields", F.when(F.col("is_data"), csvtext.split_fields("text")))
+    lines = lines.join(h, "file_path", "left")
+    problem = F.when(F.col("is_data"), line_problem(F.col("header_ok"), F.col("fields"), F.col("field_count"),
+                                                    F.col("has_index")))
+    return lines.select("file_path", "line_number", "text", "fields", "service", "has_index", "header_ok",
+                        "is_data", problem.alias("problem"))
 
 
 def typed_rows(good: DataFrame, service: str) -> DataFrame:
@@ -61,20 +70,19 @@ def validate_files(spark: SparkSession, raw_lines: DataFrame, out_root: str) ->
     classify_lines(files, headers).write.mode("overwrite").parquet(f"{out_root}/classified")
     classified = spark.read.parquet(f"{out_root}/classified")
 
-    good = classified.where(F.col("problem").isNull())
+    good = classified.where(F.col("is_data") & F.col("problem").isNull())
     for name in CHECKED_SERVICES:
         typed_rows(good, name).write.mode("overwrite").parquet(f"{out_root}/clean/service={name}")
     (classified.where(F.col("problem").isNotNull())
         .select("file_path", "line_number", F.col("problem").alias("reason"), F.col("text").alias("line"))
         .write.mode("overwrite").parquet(f"{out_root}/quarantine"))
 
-    counts = classified.groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("data_lines"), F.count_if(F.col("problem").isNull()).alias("good_rows"))
-    paths = files.lines.select("file_path").distinct()
-    report = (paths.join(headers.select("file_path", "header_ok"), "file_path", "left")
-              .join(counts, "file_path", "left"))
-    data_lines = F.coalesce(F.col("data_lines"), F.lit(0)).cast("long")
-    good_rows = F.coalesce(F.col("good_rows"), F.lit(0)).cast("long")
+    report = classified.groupBy("file_path").agg(
+        F.count_if(F.col("is_data")).alias("data_lines"),
+        F.count_if(F.col("is_data") & F.col("problem").isNull()).alias("good_rows"),
+        F.max("header_ok").alias("header_ok"))
+    data_lines = F.col("data_lines").cast("long")
+    good_rows = F.col("good_rows").cast("long")
     return report.select(
         "file_path", *name_parts(F.col("file_path")),
         F.coalesce(F.col("header_ok"), F.lit(False)).alias("header_ok"),
