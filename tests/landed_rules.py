@@ -222,3 +222,26 @@ def green_rows_that_load(files):
             if all(converts(unquote(f[o + i]), k) for i, k in enumerate(types)):
                 loaded += 1
     return loaded
+
+
+def typed_fhv_rows(files):
+    """Typed for-hire rows: header names the layout (case ignored), exactly 7 fields."""
+    layout = [c.lower() for c in LAYOUTS["fhv"]]
+    out = []
+    for path, lines in files.items():
+        if not re.search(r"(^|/)fhv_tripdata_[^/]*$", path) or 1 not in lines:
+            continue
+        if [h.lower() for h in split(lines[1])] != layout:
+            continue
+        for n, text in data(lines):
+            f = [unquote(v) for v in split(text)]
+            if len(f) != 7:
+                continue
+            f = [None if v in ("", "NA", "N/A") else v for v in f]
+
+            def whole(v):
+                if v is None or not re.match(r"^[+-]?\d+$", v) or not -2**31 <= int(v) < 2**31:
+                    return None
+                return int(v)
+            out.append((path, n, f[0], clock(f[1]), clock(f[2]), whole(f[3]), whole(f[4]), f[5], f[6]))
+    return out

@@ -81,9 +81,14 @@ def test_trip_lake_counts_every_row_once(spark):
     path = data_dir(SF)
     root = run_folder(spark, "trip_lake")
     got = layout.write_trip_lake(spark, path, root)
-    t = TripTables(spark, path)
-    total = sum(t.service(s).count() for s in schemas.SERVICE_ORDER)
-    assert got.agg(F.sum("rows")).first()[0] == total
+    con = duck_for(path)
+    want = []
+    for name in schemas.SERVICE_ORDER:
+        svc = schemas.service(name)
+        want += con.execute(
+            f"SELECT '{name}', year(timezone('UTC', {svc.pickup})), month(timezone('UTC', {svc.pickup})), "
+            f"count(*) FROM {svc.table} GROUP BY 2, 3").fetchall()
+    assert multiset(got) == normalise(want)
     yellow = layout.read_service(spark, root, "yellow")
     assert dict(yellow.dtypes)["tpep_pickup_datetime"] == "timestamp"
     assert dict(yellow.dtypes)["VendorID"] == "bigint"

@@ -52,6 +52,12 @@ def test_inferred_types(spark, folder):
     assert rows(landed.csv_scan_inferred(spark, path)) == normalise(ref.inferred_types(ref.load_files(path)))
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_typed_scan_matches_the_rules(spark, folder):
+    path = data_dir(folder)
+    assert rows(landed.csv_scan_typed(spark, path)) == normalise(ref.typed_fhv_rows(ref.load_files(path)))
+
+
 def test_typed_scan_keeps_only_well_formed_for_hire_lines(spark):
     path = data_dir("sf0.01")
     files = ref.load_files(path)
