@@ -69,17 +69,34 @@ def test_url_reader_matches_the_lines(spark):
     table = spark.read.text(work).select(F.input_file_name().alias("url"),
                                          F.regexp_extract(F.input_file_name(), "file_key=([^/]+)", 1).alias("k"))
     mapping = {r["k"]: r["url"] for r in table.distinct().collect()}
-    got = urls.read_csv_urls(table.select("url").distinct()).collect()
-    by_url = {}
-    for r in got:
-        by_url.setdefault(r["url"], []).append((r["row_index"], r["fields"]))
-    for p, lines in files.items():
-        url = mapping[p.replace("/", "_")]
-        want = [[None if f == "" else ref.unquote(f) for f in ref.split(t)] for _, t in ref.data(lines)]
-        assert [f for _, f in sorted(by_url.get(url, []))] == want
+    for engine in ("spark", "python"):
+        # A tiny block size makes every file span many numbering blocks.
+        got = urls.read_csv_urls(table.select("url").distinct(), block_lines=5, engine=engine).collect()
+        by_url = {}
+        for r in got:
+            by_url.setdefault(r["url"], []).append((r["row_index"], r["fields"]))
+        for p, lines in files.items():
+            url = mapping[p.replace("/", "_")]
+            want = [[None if f == "" else ref.unquote(f) for f in ref.split(t)] for _, t in ref.data(lines)]
+            assert [f for _, f in sorted(by_url.get(url, []))] == want
 
 
-def test_missing_url_fails(spark):
+@pytest.mark.parametrize("engine", ["spark", "python"])
+def test_missing_url_fails(spark, engine):
     table = spark.createDataFrame([("file:///no/such/file.csv",)], "url string")
     with pytest.raises(Exception):
-        urls.read_csv_urls(table).collect()
+        urls.read_csv_urls(table, engine=engine).collect()
+
+
+def test_large_file_is_split_and_numbered_in_order(spark, tmp_path):
+    # A made-up file for the test: a header and 200,000 numbered lines, read in small splits.
+    path = tmp_path / "big.csv"
+    path.write_text("n,v\n" + "".join(f"{i},x\n" for i in range(200_000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        got = urls.read_csv_urls(spark.createDataFrame([(f"file://{path}",)], "url string"), block_lines=1000)
+        assert spark.read.text(f"file://{path}").rdd.getNumPartitions() > 10
+        bad = got.where(F.col("fields")[0].cast("long") != F.col("row_index")).count()
+        assert bad == 0 and got.count() == 200_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -1,12 +1,13 @@
 """Read CSV files addressed by URL, in parallel, one row per data line.
 
-A table of URLs is spread over tasks (one URL per task slot); each task
-streams its file through Python's URL opener - ``file://``, ``http(s)://``
-and anything else ``urllib`` serves, gzip-decompressed when the name ends
-in ``.gz`` - and yields Arrow batches of bounded size.  This is the one
-reader that runs Python on the executors: Spark's own file sources cannot
-open arbitrary URLs.  A URL that cannot be opened fails its task and so the
-job.
+URLs on file systems Hadoop can open (``file``, ``hdfs``, object stores)
+are read by Spark's text source: uncompressed files are split across
+tasks, and each line's position in its file comes from its split's offset
+plus its place within the split (block-wise prefix counts, so no task holds
+a whole file).  Other URLs (``http(s)`` and anything else ``urllib``
+serves) are spread over tasks, one URL per task slot, and streamed through
+Python's URL opener in bounded Arrow batches - gzip-decompressed when the
+name ends in ``.gz``.  A URL that cannot be opened fails the job.
 """
 
 from __future__ import annotations
@@ -17,9 +18,15 @@ import urllib.request
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from triplake.functions import csvtext
+
+# URL schemes read through Spark's (Hadoop) file systems.
+HADOOP_SCHEMES = ("file", "hdfs", "viewfs", "s3a", "gs", "abfs", "abfss", "wasb", "wasbs")
+
 URL_ROWS_SCHEMA = T.StructType([
     T.StructField("url", T.StringType()),
     T.StructField("row_index", T.LongType()),
@@ -64,13 +71,66 @@ def _read_urls(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield from _read_one(url)
 
 
-def read_csv_urls(urls: DataFrame, url_col: str = "url") -> DataFrame:
+def _read_with_python(urls: DataFrame) -> DataFrame:
+    n = max(1, urls.count())
+    return urls.repartition(n).mapInPandas(_read_urls, URL_ROWS_SCHEMA)
+
+
+def _normal(path_col):
+    """A path without its ``file:`` scheme and with single leading slash, for matching URLs."""
+    return F.regexp_replace(F.regexp_replace(path_col, "^file:", ""), "^/+", "/")
+
+
+def _read_with_spark(urls: DataFrame, paths: list[str], block_lines: int) -> DataFrame:
+    from triplake.plans.landed import row_ordinals
+
+    spark = urls.sparkSession
+    # Split only at line feeds; a carriage return stays with its line.
+    raw = spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("seq"), csvtext.strip_line_end("value").alias("text"))
+    per_split = raw.groupBy("path", "split").agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = per_split.select("path", "split", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__start"))
+    within = Window.partitionBy("path", "split").orderBy("seq")
+    numbered = raw.join(starts, ["path", "split"]).withColumn(
+        "line_index", F.col("__start") + F.row_number().over(within) - 1)
+    data = numbered.where((F.col("line_index") > 0) & (F.col("text") != "")).select("path", "line_index", "text")
+    ranked = row_ordinals(data, key="path", order="line_index", block_lines=block_lines)
+    names = urls.select(F.col("url"), _normal(F.col("url")).alias("__norm"))
+    fields = F.transform(csvtext.split_fields("text"), lambda f: F.nullif(csvtext.unquote(f), F.lit("")))
+    out = ranked.withColumn("__norm", _normal(F.col("path"))).join(names, "__norm")
+    return out.select("url", F.col("row_index").cast("long").alias("row_index"), fields.alias("fields"))
+
+
+def read_csv_urls(urls: DataFrame, url_col: str = "url", block_lines: int = 1_000_000,
+                  engine: str = "auto") -> DataFrame:
     """Data lines of every URL in ``urls``: (url, row_index, fields).
 
     ``row_index`` counts non-empty data lines from 0 within each file;
     fields are split on commas outside quotes, quotes removed, empty fields
-    null.  The URL table is repartitioned so that files are read in parallel.
+    null.  ``engine`` is ``auto`` (Spark for Hadoop file systems, Python
+    otherwise), ``spark`` or ``python``.  The URL list (one entry per file)
+    is read on the driver to plan the scan.
     """
-    n = max(1, urls.count())
-    spread = urls.select(urls[url_col].alias("url")).repartition(n)
-    return spread.mapInPandas(_read_urls, URL_ROWS_SCHEMA)
+    table = urls.select(urls[url_col].alias("url")).distinct()
+    listed = [r[0] for r in table.collect()]
+    scheme = lambda u: u.split(":", 1)[0].lower() if ":" in u else "file"
+    if engine == "python":
+        hadoop = []
+    elif engine == "spark":
+        hadoop = listed
+    else:
+        hadoop = [u for u in listed if scheme(u) in HADOOP_SCHEMES]
+    others = [u for u in listed if u not in set(hadoop)]
+    parts = []
+    if hadoop:
+        parts.append(_read_with_spark(table.where(F.col("url").isin(hadoop)), hadoop, block_lines))
+    if others:
+        parts.append(_read_with_python(table.where(F.col("url").isin(others))))
+    if not parts:
+        return urls.sparkSession.createDataFrame([], URL_ROWS_SCHEMA)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
