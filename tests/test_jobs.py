@@ -127,7 +127,7 @@ def test_backfill_plan_and_copy(spark, tmp_path):
     source.mkdir(parents=True)
     for m in (1, 2, 3):
         (source / f"green_tripdata_2019-{m:02d}.csv.gz").write_bytes(
-            __import__("gzip").compress(f"a,b\n{m},x\n".encode()))
+            __import__("gzip").compress(f"a,b\r\n{m},x\r\n".encode()))
     listing = spark.createDataFrame(
         [(f"file://{source}/green_tripdata_2019-{m:02d}.csv.gz", "source") for m in (1, 2, 3)],
         "path string, store string")
@@ -138,7 +138,8 @@ def test_backfill_plan_and_copy(spark, tmp_path):
     again = backfill.backfill(spark, listing, lake_root, ["green"], [2019], [1, 2, 3, 4]).collect()
     assert {(r["month"], r["status"]) for r in again} == {(1, "skipped"), (2, "skipped"), (3, "skipped"),
                                                        (4, "not_found")}
-    assert spark.read.text(f"{lake_root}/green/green_tripdata_2019-02.csv.gz").count() == 2
+    copied = spark.read.option("lineSep", "\n").text(f"{lake_root}/green/green_tripdata_2019-02.csv.gz")
+    assert sorted(r[0] for r in copied.collect()) == ["2,x\r", "a,b\r"]
 
 
 def test_backfill_plan_follows_the_listing(spark):

@@ -83,12 +83,13 @@ def list_lake(spark: SparkSession, lake_root: str, services: Sequence[str], year
 def copy_file(spark: SparkSession, source_path: str, target: str) -> str:
     """Copy one text file into the lake as gzip text; ``not_found`` when the source is absent."""
     try:
-        lines = spark.read.text(source_path)
+        # Lines end at line feeds only, so carriage returns are copied as they are.
+        lines = spark.read.option("lineSep", "\n").text(source_path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return "not_found"
         raise
-    lines.write.mode("overwrite").option("compression", "gzip").text(target)
+    lines.write.mode("overwrite").option("compression", "gzip").option("lineSep", "\n").text(target)
     return "loaded"
 
 
