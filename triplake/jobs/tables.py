@@ -64,7 +64,7 @@ def create_external_csv_table(spark: SparkSession, table: str, pattern: str, sch
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     schema: T.StructType = schemas.schema_by_name(schema_name)
     spark.catalog.createTable(table, path=pattern, source="csv", schema=schema,
-                              **dict(CSV_READ_OPTIONS, enforceSchema="true"))
+                              **CSV_READ_OPTIONS)
     return spark.table(table)
 
 
