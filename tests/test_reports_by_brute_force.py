@@ -100,3 +100,29 @@ def test_large_file_is_split_and_numbered_in_order(spark, tmp_path):
         assert bad == 0 and got.count() == 200_000
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_airport_durations_are_true_percentiles(spark):
+    import bisect
+    path = data_dir("sf0.01")
+    got = highvolume.airport_trip_durations(spark, path).collect()
+    con = duck_for(path)
+    exact = {}
+    for direction, col in (("from_airport", "PULocationID"), ("to_airport", "DOLocationID")):
+        rows = con.execute(
+            f"SELECT year(timezone('UTC', pickup_datetime)), month(timezone('UTC', pickup_datetime)), "
+            f"CAST(trunc((epoch_us(dropoff_datetime) - epoch_us(pickup_datetime)) / 1000000) AS BIGINT) "
+            f"FROM hv_trips t JOIN taxi_zones z ON t.\"{col}\" = z.\"LocationID\" "
+            f"WHERE z.service_zone = 'Airports' AND dropoff_datetime IS NOT NULL").fetchall()
+        for y, m, s in rows:
+            exact.setdefault((direction, y, m), []).append(s)
+    assert {(r["direction"], r["year"], r["month"]) for r in got} == set(exact)
+    for r in got:
+        values = sorted(exact[(r["direction"], r["year"], r["month"])])
+        assert r["trips"] == len(values)
+        for q, v in ((0.5, r["median_seconds"]), (0.9, r["p90_seconds"])):
+            # The returned value is an element whose rank is within the sketch's error of q.
+            assert v in values
+            lo, hi = bisect.bisect_left(values, v), bisect.bisect_right(values, v)
+            target = q * len(values)
+            assert lo - 1 <= target <= hi + 1

@@ -351,3 +351,36 @@ SELECT dispatching_base_num AS base, timezone('UTC', pickup_datetime) AS pickup,
        "DOLocationID" AS dropoff_zone_id
 FROM hv_trips
 """
+
+
+# Accuracy of the percentile sketch: rank error at most 1/PERCENTILE_ACCURACY of the group.
+PERCENTILE_ACCURACY = 10_000
+
+
+def airport_trip_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips to and from airport zones per UTC pickup month, with median and 90th-percentile duration.
+
+    ``direction`` is ``from_airport`` when the pickup zone is an airport zone
+    (``service_zone`` = Airports) and ``to_airport`` when the drop-off zone is
+    (a trip between airports counts in both). Durations are signed whole
+    seconds; trips without a drop-off are left out. Percentiles come from a
+    mergeable sketch, so each month is summarised without gathering its trips.
+    """
+    t = TripTables(spark, tables_dir)
+    airports = joins.broadcast_if_small(
+        t.zones().where(F.col("service_zone") == "Airports").select(F.col("LocationID").alias("__airport")))
+    hv = t.hv_trips().where(F.col(DROPOFF).isNotNull()).select(
+        "PULocationID", "DOLocationID", tp.year_of(PICKUP).alias("year"), tp.month_of(PICKUP).alias("month"),
+        tp.whole_seconds(PICKUP, DROPOFF).alias("seconds"))
+    legs = [
+        hv.join(airports, hv["PULocationID"] == airports["__airport"], "left_semi")
+          .withColumn("direction", F.lit("from_airport")),
+        hv.join(airports, hv["DOLocationID"] == airports["__airport"], "left_semi")
+          .withColumn("direction", F.lit("to_airport")),
+    ]
+    trips = agg.union_all(legs)
+    q = F.percentile_approx("seconds", [0.5, 0.9], PERCENTILE_ACCURACY)
+    return trips.groupBy("direction", "year", "month").agg(
+        F.count(F.lit(1)).alias("trips"), q.alias("__q")).select(
+        "direction", "year", "month", "trips",
+        F.col("__q")[0].alias("median_seconds"), F.col("__q")[1].alias("p90_seconds"))
