@@ -384,3 +384,20 @@ def airport_trip_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("trips"), q.alias("__q")).select(
         "direction", "year", "month", "trips",
         F.col("__q")[0].alias("median_seconds"), F.col("__q")[1].alias("p90_seconds"))
+
+
+def shared_ride_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dispatching base and UTC pickup month: trips, shared-ride trips (``SR_Flag`` = 1) and their share."""
+    hv = _hv(spark, tables_dir)
+    counts = hv.groupBy(BASE, tp.year_of(PICKUP).alias("year"), tp.month_of(PICKUP).alias("month")).agg(
+        F.count(F.lit(1)).alias("trips"), F.count_if(F.col("SR_Flag") == "1").alias("shared_trips"))
+    return counts.withColumn("shared_share", F.col("shared_trips").cast("double") / F.col("trips"))
+
+
+SHARED_RIDE_RATE_SQL = """
+SELECT dispatching_base_num, CAST(year(timezone('UTC', pickup_datetime)) AS INTEGER) AS year,
+       CAST(month(timezone('UTC', pickup_datetime)) AS INTEGER) AS month, count(*) AS trips,
+       count(*) FILTER (WHERE "SR_Flag" = '1') AS shared_trips,
+       CAST(count(*) FILTER (WHERE "SR_Flag" = '1') AS DOUBLE) / count(*) AS shared_share
+FROM hv_trips GROUP BY 1, 2, 3
+"""
