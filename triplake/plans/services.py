@@ -127,18 +127,36 @@ def zone_reference_check(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("__zid").agg(F.count(F.lit(1)).alias("__copies"), F.max("__unknown").alias("__unknown")))
     parts = []
     for svc, df in _services(spark, tables_dir):
-        for role, column in (("pickup", svc.pickup_zone), ("dropoff", svc.dropoff_zone)):
-            per_id = df.groupBy(F.col(column).cast("long").alias("__id")).agg(F.count(F.lit(1)).alias("__n"))
-            j = per_id.join(dim, per_id["__id"] == dim["__zid"], "left")
-            n = F.col("__n")
-            parts.append(j.agg(
-                F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("rows"),
-                F.coalesce(F.sum(F.when(F.col("__id").isNull(), n)), F.lit(0)).cast("long").alias("null_ids"),
-                F.coalesce(F.sum(F.when(F.col("__id").isNotNull() & F.col("__zid").isNull(), n)),
-                           F.lit(0)).cast("long").alias("unmatched_ids"),
-                F.coalesce(F.sum(F.when(F.col("__unknown"), n)), F.lit(0)).cast("long").alias("unknown_borough"),
-                F.coalesce(F.sum(F.when(F.col("__zid").isNotNull(), n)), F.lit(0)).cast("long").alias("matched"),
-            ).select(F.lit(svc.name).alias("service"), F.lit(role).alias("role"), "*"))
+        # One scan per service: each trip yields its (role, id) pairs, counted per pair.
+        roles = F.array(
+            F.struct(F.lit("pickup").alias("role"), F.col(svc.pickup_zone).cast("long").alias("id")),
+            F.struct(F.lit("dropoff").alias("role"), F.col(svc.dropoff_zone).cast("long").alias("id")))
+        per_id = (df.select(F.explode(roles).alias("r"))
+                  .groupBy(F.col("r.role").alias("role"), F.col("r.id").alias("__id"))
+                  .agg(F.count(F.lit(1)).alias("__n")))
+        j = per_id.join(dim, per_id["__id"] == dim["__zid"], "left")
+        # A global aggregate with one set of counters per role, so both roles
+        # get a row even when the table is empty.
+        counters = {}
+        for role in ("pickup", "dropoff"):
+            n = F.when(F.col("role") == role, F.col("__n"))
+            counters[role] = [
+                F.sum(n).alias(f"{role}_rows"),
+                F.sum(F.when(F.col("__id").isNull(), n)).alias(f"{role}_null"),
+                F.sum(F.when(F.col("__id").isNotNull() & F.col("__zid").isNull(), n)).alias(f"{role}_unmatched"),
+                F.sum(F.when(F.col("__unknown"), n)).alias(f"{role}_unknown"),
+                F.sum(F.when(F.col("__zid").isNotNull(), n)).alias(f"{role}_matched"),
+            ]
+        totals = j.agg(*counters["pickup"], *counters["dropoff"])
+        as_long = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long")
+        rows = F.array(*[F.struct(
+            F.lit(role).alias("role"), as_long(f"{role}_rows").alias("rows"),
+            as_long(f"{role}_null").alias("null_ids"), as_long(f"{role}_unmatched").alias("unmatched_ids"),
+            as_long(f"{role}_unknown").alias("unknown_borough"), as_long(f"{role}_matched").alias("matched"))
+            for role in ("pickup", "dropoff")])
+        parts.append(totals.select(F.explode(rows).alias("r")).select(
+            F.lit(svc.name).alias("service"), "r.role", "r.rows", "r.null_ids", "r.unmatched_ids",
+            "r.unknown_borough", "r.matched"))
     return agg.union_all(parts)
 
 
