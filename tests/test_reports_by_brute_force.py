@@ -32,8 +32,9 @@ def test_top_k_longest_trips(spark, folder):
      "SELECT CAST(timezone('UTC', pickup_datetime) AS DATE), count(DISTINCT \"Affiliated_base_number\") "
      "FROM hv_trips GROUP BY 1"),
 ])
-def test_estimates_within_ten_percent(spark, report, key, exact_sql):
-    path = data_dir("sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_estimates_within_ten_percent(spark, report, key, exact_sql, folder):
+    path = data_dir(folder)
     exact = {tuple(r[:-1]): r[-1] for r in duck_for(path).execute(exact_sql).fetchall()}
     got = report(spark, path).collect()
     assert len(got) == len(exact)
