@@ -273,3 +273,13 @@ def test_connection_fields_are_required():
     conn = database.Connection.for_server(host="db", port=5432, database="trips", user="u", password="p")
     assert conn.url == "jdbc:postgresql://db:5432/trips"
     assert conn.properties() == {"user": "u", "password": "p"}
+
+
+def test_absent_months_and_files_give_nothing(spark):
+    path = data_dir(SF)
+    root = run_folder(spark, "yellow_lake_empty")
+    layout.write_service(TripTables(spark, path).yellow_trips(), "yellow", root)
+    assert lake.scan_months(spark, root, "yellow", 2030, [1, 2]).count() == 0
+    landed = landing.land_service_month(spark, path, "green", 2021, 12, run_folder(spark, "lake_empty"))
+    assert landed.count() == 0
+    assert landed.columns == ["file_path", "status", "rows", "columns"]
