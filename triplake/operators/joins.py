@@ -23,8 +23,17 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The candidate is persisted before it is counted, so the join reuses the
+    rows the check computed instead of deriving them again (for per-file
+    headers that would be another pass over every landed line).
+    """
+    kept = df.persist()
+    if fits_broadcast(kept, max_rows):
+        return F.broadcast(kept)
+    kept.unpersist()
+    return df
 
 
 def join_pickup_zone(trips: DataFrame, zones: DataFrame, pickup_col: str = "PULocationID",
@@ -50,8 +59,10 @@ def join_zone_pair(trips: DataFrame, zones: DataFrame, pickup_col: str = "PULoca
     Both ids must match a zone.  Attributes come out as ``pickup_borough``,
     ``pickup_zone``, ``pickup_service_zone`` and the ``dropoff_`` trio.
     """
-    dim = zones.select("LocationID", "Borough", "Zone", "service_zone")
+    dim = zones.select("LocationID", "Borough", "Zone", "service_zone").persist()
     small = fits_broadcast(dim, max_rows)
+    if not small:
+        dim.unpersist()
     pu = dim.select(F.col("LocationID").alias("__pu_id"),
                     F.col("Borough").alias("pickup_borough"),
                     F.col("Zone").alias("pickup_zone"),
