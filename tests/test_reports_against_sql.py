@@ -56,6 +56,7 @@ CASES = [
     (highvolume.parquet_scan, highvolume.PARQUET_SCAN_SQL),
     (highvolume.project_alias, highvolume.PROJECT_ALIAS_SQL),
     (highvolume.shared_ride_rate, highvolume.SHARED_RIDE_RATE_SQL),
+    (highvolume.base_zone_coverage, highvolume.BASE_ZONE_COVERAGE_SQL),
 ]
 
 ORDERED = {green.max_distance_by_pickup, green.group_max, highvolume.sort_desc_by_base,

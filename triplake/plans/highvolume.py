@@ -401,3 +401,22 @@ SELECT dispatching_base_num, CAST(year(timezone('UTC', pickup_datetime)) AS INTE
        CAST(count(*) FILTER (WHERE "SR_Flag" = '1') AS DOUBLE) / count(*) AS shared_share
 FROM hv_trips GROUP BY 1, 2, 3
 """
+
+
+def base_zone_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dispatching base and UTC pickup month: trips and distinct pickup zone ids served.
+
+    A base serving far more zones than usual may be working outside its
+    area. Distinct zones are counted in two aggregation steps over
+    (base, month, zone) pairs, so the busiest base collapses map-side.
+    """
+    hv = _hv(spark, tables_dir).withColumns({"year": tp.year_of(PICKUP), "month": tp.month_of(PICKUP)})
+    return agg.rows_and_distinct(hv, [BASE, "year", "month"], "PULocationID", "trips", "pickup_zones")
+
+
+BASE_ZONE_COVERAGE_SQL = """
+SELECT dispatching_base_num, CAST(year(timezone('UTC', pickup_datetime)) AS INTEGER) AS year,
+       CAST(month(timezone('UTC', pickup_datetime)) AS INTEGER) AS month, count(*) AS trips,
+       count(DISTINCT "PULocationID") AS pickup_zones
+FROM hv_trips GROUP BY 1, 2, 3
+"""
