@@ -260,3 +260,35 @@ TIP_SHARE_BY_PAYMENT_SQL = "\nUNION ALL\n".join([
     _tip_share_sql("green", "green_trips", "lpep_pickup_datetime"),
     _tip_share_sql("yellow", "yellow_trips", "tpep_pickup_datetime"),
 ])
+
+
+def trip_speed_outliers(spark: SparkSession, tables_dir: str, max_mph: float = 100.0) -> DataFrame:
+    """Per taxi service and UTC pickup month: trips, and trips whose average speed exceeds ``max_mph``.
+
+    Speed is distance (miles) over the signed whole-second duration; only
+    trips with a positive duration and a distance are judged.
+    """
+    parts = []
+    for name in ("green", "yellow"):
+        svc = schemas.service(name)
+        df = TripTables(spark, tables_dir).service(name)
+        seconds = tp.whole_seconds(svc.pickup, svc.dropoff)
+        too_fast = (seconds > 0) & (F.col("trip_distance") * F.lit(3600.0) / seconds > F.lit(float(max_mph)))
+        parts.append(df.groupBy(tp.year_of(svc.pickup).alias("year"), tp.month_of(svc.pickup).alias("month"))
+                     .agg(F.count(F.lit(1)).alias("trips"), F.count_if(too_fast).alias("too_fast"))
+                     .select(F.lit(name).alias("service"), "year", "month", "trips", "too_fast"))
+    return agg.union_all(parts)
+
+
+def _speed_sql(service: str, table: str, p: str, d: str) -> str:
+    secs = f"trunc((epoch_us({d}) - epoch_us({p})) / 1000000)"
+    return (f"SELECT '{service}' AS service, CAST(year(timezone('UTC', {p})) AS INTEGER) AS year, "
+            f"CAST(month(timezone('UTC', {p})) AS INTEGER) AS month, count(*) AS trips, "
+            f"count(*) FILTER (WHERE {secs} > 0 AND trip_distance * 3600.0 / {secs} > 100.0) AS too_fast "
+            f"FROM {table} GROUP BY 2, 3")
+
+
+TRIP_SPEED_OUTLIERS_SQL = "\nUNION ALL\n".join([
+    _speed_sql("green", "green_trips", "lpep_pickup_datetime", "lpep_dropoff_datetime"),
+    _speed_sql("yellow", "yellow_trips", "tpep_pickup_datetime", "tpep_dropoff_datetime"),
+])
