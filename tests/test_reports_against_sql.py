@@ -58,6 +58,7 @@ CASES = [
     (highvolume.shared_ride_rate, highvolume.SHARED_RIDE_RATE_SQL),
     (highvolume.base_zone_coverage, highvolume.BASE_ZONE_COVERAGE_SQL),
     (services.trip_speed_outliers, services.TRIP_SPEED_OUTLIERS_SQL),
+    (services.fare_components_check, services.FARE_COMPONENTS_CHECK_SQL),
 ]
 
 ORDERED = {green.max_distance_by_pickup, green.group_max, highvolume.sort_desc_by_base,

@@ -292,3 +292,47 @@ TRIP_SPEED_OUTLIERS_SQL = "\nUNION ALL\n".join([
     _speed_sql("green", "green_trips", "lpep_pickup_datetime", "lpep_dropoff_datetime"),
     _speed_sql("yellow", "yellow_trips", "tpep_pickup_datetime", "tpep_dropoff_datetime"),
 ])
+
+
+# Charge columns whose sum should equal total_amount, per taxi service (tip included).
+CHARGE_COLUMNS = {
+    "green": ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee",
+              "improvement_surcharge", "congestion_surcharge"],
+    "yellow": ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
+               "congestion_surcharge", "airport_fee"],
+}
+
+
+def fare_components_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per taxi service and UTC pickup month: trips, and trips whose total is off by more than a cent.
+
+    Charges are summed as exact decimals with missing charges taken as zero,
+    and compared with ``total_amount``.
+    """
+    parts = []
+    for name, charges in CHARGE_COLUMNS.items():
+        svc = schemas.service(name)
+        df = TripTables(spark, tables_dir).service(name)
+        summed = None
+        for c in charges:
+            v = F.coalesce(F.col(c).cast(MONEY), F.lit(0).cast(MONEY))
+            summed = v if summed is None else summed + v
+        off = F.abs(F.col("total_amount").cast(MONEY) - summed) > F.lit(0.01).cast(MONEY)
+        parts.append(df.groupBy(tp.year_of(svc.pickup).alias("year"), tp.month_of(svc.pickup).alias("month"))
+                     .agg(F.count(F.lit(1)).alias("trips"), F.count_if(off).alias("mismatched"))
+                     .select(F.lit(name).alias("service"), "year", "month", "trips", "mismatched"))
+    return agg.union_all(parts)
+
+
+def _fare_sql(service: str, table: str, pickup: str) -> str:
+    summed = " + ".join(f"coalesce(CAST({c} AS DECIMAL(20,2)), 0)" for c in CHARGE_COLUMNS[service])
+    return (f"SELECT '{service}' AS service, CAST(year(timezone('UTC', {pickup})) AS INTEGER) AS year, "
+            f"CAST(month(timezone('UTC', {pickup})) AS INTEGER) AS month, count(*) AS trips, "
+            f"count(*) FILTER (WHERE abs(CAST(total_amount AS DECIMAL(20,2)) - ({summed})) > 0.01) AS mismatched "
+            f"FROM {table} GROUP BY 2, 3")
+
+
+FARE_COMPONENTS_CHECK_SQL = "\nUNION ALL\n".join([
+    _fare_sql("green", "green_trips", "lpep_pickup_datetime"),
+    _fare_sql("yellow", "yellow_trips", "tpep_pickup_datetime"),
+])
