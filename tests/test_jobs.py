@@ -268,6 +268,7 @@ def test_csv_round_trip_and_even_files(spark):
 
 
 def test_connection_fields_are_required():
+    # Made-up connection fields for the test; no database is contacted.
     with pytest.raises(SystemExit):
         database.main(["--user", "u", "--password", "p"])
     conn = database.Connection.for_server(host="db", port=5432, database="trips", user="u", password="p")
