@@ -107,7 +107,16 @@ def active_bases_pruned(spark: SparkSession, tables_dir: str, first_day="2019-03
     configure(spark)
     target = table or f"{run_database(spark, 'tables')}.fhv_by_pickup_date"
     build_date_partitioned(_fhv(spark, tables_dir), target)
-    in_range = read_date_range(spark, target, first_day, last_day)
+    return active_bases_in_table(spark, target, first_day, last_day)
+
+
+def active_bases_in_table(spark: SparkSession, table: str, first_day, last_day) -> DataFrame:
+    """Distinct affiliated bases over a date range of an existing date-partitioned copy.
+
+    Build the copy once with :func:`build_date_partitioned`; each question
+    then lists and reads only the partitions of its range.
+    """
+    in_range = read_date_range(spark, table, first_day, last_day)
     return agg.count_distinct(in_range, AFFILIATED, "distinct_aff_base_num")
 
 
