@@ -15,12 +15,10 @@ def multiset(df):
     return normalise([tuple(r) for r in df.collect()])
 
 
-def split_into_arrivals(df, folder: str, parts: int, order_col: str) -> None:
-    """Write ``df`` as ``parts`` files that arrive one after the other."""
-    ranked = df.withColumn("__part", F.ntile(parts).over(
-        __import__("pyspark.sql.window", fromlist=["Window"]).Window.orderBy(F.rand(7))))
-    for i in range(1, parts + 1):
-        ranked.where(F.col("__part") == i).drop("__part").coalesce(1).write.parquet(f"{folder}/arrival_{i:02d}")
+def split_into_arrivals(df, folder: str, parts: int) -> None:
+    """Write ``df`` as ``parts`` files that arrive one after the other (every row in one of them)."""
+    for i, piece in enumerate(df.randomSplit([1.0] * parts, seed=7), start=1):
+        piece.coalesce(1).write.parquet(f"{folder}/arrival_{i:02d}")
 
 
 def move_arrivals(spark, src: str, dst: str, names) -> None:
@@ -37,7 +35,7 @@ def test_daily_pickups_survive_a_restart(spark):
     path = data_dir("sf0.01")
     work = run_folder(spark, "stream_test")
     hv = TripTables(spark, path).hv_trips()
-    split_into_arrivals(hv, f"{work}/staged", 4, "pickup_datetime")
+    split_into_arrivals(hv, f"{work}/staged", 4)
     names = [f"arrival_{i:02d}" for i in range(1, 5)]
     landing = f"{work}/landing"
     move_arrivals(spark, f"{work}/staged", landing, names[:2])
