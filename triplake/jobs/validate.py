@@ -49,7 +49,9 @@ def classify_lines(files: LandedFiles, headers: DataFrame) -> DataFrame:
     lines = lines.join(h, "file_path", "left")
     problem = F.when(F.col("is_data"), line_problem(F.col("header_ok"), F.col("fields"), F.col("field_count"),
                                                     F.col("has_index")))
-    return lines.select("file_path", "line_number", "text", "fields", "service", "has_index", "header_ok",
+    # The split fields are not kept: re-splitting the good lines later is
+    # cheaper than storing every line twice.
+    return lines.select("file_path", "line_number", "text", "service", "has_index", "header_ok",
                         "is_data", problem.alias("problem"))
 
 
@@ -58,6 +60,8 @@ def typed_rows(good: DataFrame, service: str) -> DataFrame:
     schema = schemas.service(service).schema
     keep = ("file_path", "line_number")
     rows = good.where(F.col("service") == service)
+    if "fields" not in rows.columns:
+        rows = rows.withColumn("fields", csvtext.split_fields("text"))
     texts = with_field_texts(rows, len(schema.fields), offset(F.col("has_index")) + 1, keep)
     return typed_fields(texts, schema, keep)
 
