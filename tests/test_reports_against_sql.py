@@ -59,6 +59,8 @@ CASES = [
     (highvolume.base_zone_coverage, highvolume.BASE_ZONE_COVERAGE_SQL),
     (services.trip_speed_outliers, services.TRIP_SPEED_OUTLIERS_SQL),
     (services.fare_components_check, services.FARE_COMPONENTS_CHECK_SQL),
+    (highvolume.borough_flows_by_month, highvolume.BOROUGH_FLOWS_BY_MONTH_SQL),
+    (highvolume.base_active_days, highvolume.BASE_ACTIVE_DAYS_SQL),
 ]
 
 ORDERED = {green.max_distance_by_pickup, green.group_max, highvolume.sort_desc_by_base,

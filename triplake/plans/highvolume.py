@@ -420,3 +420,44 @@ SELECT dispatching_base_num, CAST(year(timezone('UTC', pickup_datetime)) AS INTE
        count(DISTINCT "PULocationID") AS pickup_zones
 FROM hv_trips GROUP BY 1, 2, 3
 """
+
+
+def borough_flows_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """High-volume trips between pickup and drop-off boroughs per UTC month.
+
+    Both ids must match a zone. Trips are counted per (pickup id, drop-off
+    id, month) first, so only those rows meet the broadcast zone lookup.
+    """
+    t = TripTables(spark, tables_dir)
+    per_ids = t.hv_trips().groupBy(
+        "PULocationID", "DOLocationID", tp.year_of(PICKUP).alias("year"), tp.month_of(PICKUP).alias("month"),
+    ).agg(F.count(F.lit(1)).alias("__n"))
+    named = joins.join_zone_pair(per_ids, t.zones())
+    return named.groupBy("pickup_borough", "dropoff_borough", "year", "month").agg(
+        F.sum("__n").cast("long").alias("trips"))
+
+
+BOROUGH_FLOWS_BY_MONTH_SQL = """
+SELECT pz."Borough" AS pickup_borough, dz."Borough" AS dropoff_borough,
+       CAST(year(timezone('UTC', t.pickup_datetime)) AS INTEGER) AS year,
+       CAST(month(timezone('UTC', t.pickup_datetime)) AS INTEGER) AS month, count(*) AS trips
+FROM hv_trips t
+JOIN taxi_zones pz ON t."PULocationID" = pz."LocationID"
+JOIN taxi_zones dz ON t."DOLocationID" = dz."LocationID"
+GROUP BY 1, 2, 3, 4
+"""
+
+
+def base_active_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dispatching base and UTC month: trips and the number of days with at least one pickup."""
+    hv = _hv(spark, tables_dir).withColumns({
+        "year": tp.year_of(PICKUP), "month": tp.month_of(PICKUP), "pickup_date": tp.calendar_date(PICKUP)})
+    return agg.rows_and_distinct(hv, [BASE, "year", "month"], "pickup_date", "trips", "active_days")
+
+
+BASE_ACTIVE_DAYS_SQL = """
+SELECT dispatching_base_num, CAST(year(timezone('UTC', pickup_datetime)) AS INTEGER) AS year,
+       CAST(month(timezone('UTC', pickup_datetime)) AS INTEGER) AS month, count(*) AS trips,
+       count(DISTINCT CAST(timezone('UTC', pickup_datetime) AS DATE)) AS active_days
+FROM hv_trips GROUP BY 1, 2, 3
+"""
