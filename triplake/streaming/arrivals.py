@@ -21,7 +21,7 @@ from triplake import schemas
 from triplake.functions import csvtext
 from triplake.functions import timeparts as tp
 from triplake.jobs.validate import line_problem, typed_rows
-from triplake.operators.joins import broadcast_if_small
+from triplake.operators.joins import broadcast_if_small, fits_broadcast
 from triplake.session import configure, run_folder
 from triplake.sources.landed import CHECKED_SERVICES, LandedFiles
 from triplake.sources.tables import TripTables
@@ -132,27 +132,38 @@ class LandedLineIngest:
         arrived = files.data_lines().select("file_path", "line_number", "text")
         lines = arrived.unionByName(waiting)
         lines = lines.withColumn("fields", csvtext.split_fields("text"))
-        joined = lines.join(broadcast_if_small(headers), "file_path", "left")
-        known = joined.where(F.col("header_ok").isNotNull())
-        known = known.withColumn("problem", line_problem(F.col("header_ok"), F.col("fields"),
-                                                         F.col("field_count"), F.col("has_index")))
-        known.persist()
-        good = known.where(F.col("problem").isNull())
-        for name in CHECKED_SERVICES:
-            typed_rows(good, name).write.mode("overwrite").parquet(self._path(f"clean/service={name}", batch_id))
-        (known.where(F.col("problem").isNotNull())
-            .select("file_path", "line_number", F.col("problem").alias("reason"), F.col("text").alias("line"))
-            .write.mode("overwrite").parquet(self._path("quarantine", batch_id)))
-        (known.groupBy("file_path").agg(F.count(F.lit(1)).alias("data_lines"),
-                                        F.count_if(F.col("problem").isNull()).alias("good_rows"))
-            .write.mode("overwrite").parquet(self._path("counts", batch_id)))
-        (joined.where(F.col("header_ok").isNull()).select("file_path", "line_number", "text")
-            .write.mode("overwrite").parquet(self._path("pending", batch_id)))
-        known.unpersist()
+        # Headers are one row per file: cached for this batch only, broadcast when small.
+        headers = headers.persist()
+        try:
+            self._sort_lines(lines, headers, batch_id)
+        finally:
+            headers.unpersist()
         # Written last: a batch counts as done only once all its outputs exist.
         self.spark.createDataFrame([(batch_id,)], "done long").write.mode("overwrite").parquet(
             self._path("progress", batch_id))
 
+    def _sort_lines(self, lines: DataFrame, headers: DataFrame, batch_id: int) -> None:
+        """Write this batch's clean, quarantine, count and pending outputs."""
+        joined = lines.join(F.broadcast(headers) if fits_broadcast(headers) else headers, "file_path", "left")
+        known = joined.where(F.col("header_ok").isNotNull())
+        known = known.withColumn("problem", line_problem(F.col("header_ok"), F.col("fields"),
+                                                         F.col("field_count"), F.col("has_index"))).persist()
+        try:
+            good = known.where(F.col("problem").isNull())
+            for name in CHECKED_SERVICES:
+                typed_rows(good, name).write.mode("overwrite").parquet(
+                    self._path(f"clean/service={name}", batch_id))
+            (known.where(F.col("problem").isNotNull())
+                .select("file_path", "line_number", F.col("problem").alias("reason"), F.col("text").alias("line"))
+                .write.mode("overwrite").parquet(self._path("quarantine", batch_id)))
+            (known.groupBy("file_path").agg(F.count(F.lit(1)).alias("data_lines"),
+                                            F.count_if(F.col("problem").isNull()).alias("good_rows"))
+                .write.mode("overwrite").parquet(self._path("counts", batch_id)))
+            (joined.where(F.col("header_ok").isNull()).select("file_path", "line_number", "text")
+                .write.mode("overwrite").parquet(self._path("pending", batch_id)))
+        finally:
+            known.unpersist()
+
     def last_batch(self) -> int | None:
         done = self._read("progress", "done long")
         return done.agg(F.max("batch")).first()[0]
