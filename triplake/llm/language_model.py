@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from triplake.llm.common import read_table, staged
 from triplake.llm.hashing import hash_words, mix
-from triplake.llm.packs import Pack, bucket_count, buckets_of, open_packs, pack_texts, with_answers
+from triplake.llm.packs import PACK_COLUMNS, Pack, bucket_count, buckets_of, open_packs, pack_texts, with_answers
 
 END = np.uint64(0x6A09E667F3BCC909)
 """Stands for the end of a text among the word hashes."""
@@ -195,7 +195,7 @@ def score_texts(docs: DataFrame, folds: int = 10, key: str = "doc_id", text: str
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            for pack, answers in zip(open_packs(batch), batch.column(5).to_pylist(), strict=True):
+            for pack, answers in zip(open_packs(batch), batch.column(6).to_pylist(), strict=True):
                 tokens, sizes = tokens_of(pack)
                 words, inverse = np.unique(tokens, return_inverse=True)
                 answers = sorted((a["bucket"], a["payload"]) for a in answers)
@@ -219,7 +219,7 @@ def score_texts(docs: DataFrame, folds: int = 10, key: str = "doc_id", text: str
 
     names = [key, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     return with_answers(packs, counted.where("pack IS NOT NULL")).select(
-        "pack", "keys", "sizes", "n_bytes", "texts", "answers").mapInArrow(
+        *PACK_COLUMNS, "answers").mapInArrow(
         score, f"{key} bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
                "base_score double, score double")
 

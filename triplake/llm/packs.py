@@ -13,13 +13,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplake.llm.common import staged
 
 PACK_BYTES = 4 << 20
-PACK_SCHEMA = "pack bigint, keys array<bigint>, sizes array<bigint>, n_bytes bigint, texts binary"
+PACK_SCHEMA = "pack bigint, keys array<bigint>, sizes array<bigint>, n_bytes bigint, texts binary, notes array<string>"
+PACK_COLUMNS = ["pack", "keys", "sizes", "n_bytes", "texts", "notes"]
 
 
 @dataclass
@@ -30,10 +31,14 @@ class Pack:
     keys: list[int | None]
     sizes: np.ndarray
     data: bytes
+    notes: list[str | None]
 
 
-def pack_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Write all texts (null: empty) as packs of about ``PACK_BYTES``; a longer text has its own pack."""
+def pack_texts(docs: DataFrame, key: str, text: str, note: Column | None = None) -> DataFrame:
+    """Write all texts (null: empty) as packs of about ``PACK_BYTES``; a longer text closes its pack.
+
+    ``note`` is a short string that stays with its text.
+    """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, rows, size = TaskContext.get().partitionId() << 32, [], 0
@@ -44,12 +49,13 @@ def pack_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
             return pa.RecordBatch.from_arrays([
                 pa.array([number]), pa.array([[row[0] for row in rows]], pa.list_(pa.int64())),
                 pa.array([[len(row[1]) for row in rows]], pa.list_(pa.int64())), pa.array([len(data)]),
-                pa.array([pa.compress(data, codec="zstd", asbytes=True)])],
-                names=["pack", "keys", "sizes", "n_bytes", "texts"])
+                pa.array([pa.compress(data, codec="zstd", asbytes=True)]),
+                pa.array([[row[2] for row in rows]], pa.list_(pa.string()))], names=PACK_COLUMNS)
 
         for batch in batches:
-            for key_value, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                rows.append((key_value, (value.as_py() or "").encode()))
+            for key_value, value, about in zip(batch.column(0).to_pylist(), batch.column(1),
+                                               batch.column(2).to_pylist(), strict=True):
+                rows.append((key_value, (value.as_py() or "").encode(), about))
                 size += len(rows[-1][1])
                 if size >= PACK_BYTES:
                     yield full()
@@ -57,7 +63,8 @@ def pack_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
         if rows:
             yield full()
 
-    return staged(docs.select(docs[key].cast("long"), docs[text]).mapInArrow(packed, PACK_SCHEMA), "packs")
+    about = F.lit(None).cast("string") if note is None else note
+    return staged(docs.select(docs[key].cast("long"), docs[text], about).mapInArrow(packed, PACK_SCHEMA), "packs")
 
 
 def open_packs(batch: pa.RecordBatch) -> Iterator[Pack]:
@@ -65,7 +72,8 @@ def open_packs(batch: pa.RecordBatch) -> Iterator[Pack]:
     for i in range(batch.num_rows):
         number, keys, sizes, n_bytes, texts = (batch.column(c)[i] for c in range(5))
         data = pa.decompress(texts.as_buffer(), decompressed_size=n_bytes.as_py(), codec="zstd", asbytes=True)
-        yield Pack(number.as_py(), keys.as_py(), np.array(sizes.as_py(), dtype=np.int64), data)
+        yield Pack(number.as_py(), keys.as_py(), np.array(sizes.as_py(), dtype=np.int64), data,
+                   batch.column(5)[i].as_py())
 
 
 def bucket_count(packs: DataFrame) -> int:

@@ -7,7 +7,7 @@ or loses too much of its text with those lines.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,8 @@ MAX_SHOUT_PERCENT = 10
 MAX_LOST_PERCENT = 30
 """A document that loses a larger share of its characters is rejected."""
 
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+
 BOILERPLATE = (r"(?i)^\s*(released|licensed|distributed) under\b|\ball rights reserved\b|^\s*(copyright|©|\(c\))"
                r"|\b(accept|use|uses) (all )?cookies\b|^\s*(terms of (use|service)|privacy policy)\s*$"
                r"|^\s*(share|tweet|print|login|log in|sign up|subscribe|read more|next page|home)\s*$")
@@ -71,21 +73,24 @@ def sound_line(line: Column) -> Column:
             & ~((size < 120) & line.rlike(BOILERPLATE)))
 
 
-def apply_quality_rules(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def apply_quality_rules(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                        carry: Sequence[str] = ()) -> DataFrame:
     """Measure and clean each text and decide whether to keep the document.
 
     Returns the key, ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines``, ``n_repeat_words``, ``base_failed`` (too short or too
     repetitive), ``clean_text`` (the lines that pass, blank lines included)
     and ``kept``.  A null text has no words and is rejected.  Repeated rows
-    are judged alike; other columns are not read.
+    are judged alike.  Columns named in ``carry`` follow unchanged, others are
+    not read.
     """
-    lines = docs.select(docs[key].alias(key), F.coalesce(docs[text], F.lit("")).alias("whole")).select(
-        key, "whole", F.split("whole", "\n").alias("lines"),
+    rest = F.struct(*(docs[name] for name in carry)) if carry else F.lit(None)
+    lines = docs.select(docs[key].alias(key), rest.alias("rest"), F.coalesce(docs[text], F.lit("")).alias("whole")).select(
+        key, "rest", "whole", F.split("whole", "\n").alias("lines"),
         F.expr(f"split(btrim(whole, '{BLANKS}'), '[\\\\x20\\\\x09-\\\\x0D]+')").alias("words"))
     worded = F.filter("lines", lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     measured = lines.select(
-        key, "whole",
+        key, "rest", "whole",
         F.when(F.get("words", F.lit(0)) == "", 0).otherwise(F.size("words")).cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.length("whole") - F.length(F.regexp_replace("whole", SYMBOLS, ""))).cast("long").alias("n_symbols"),
@@ -95,7 +100,8 @@ def apply_quality_rules(docs: DataFrame, key: str = "doc_id", text: str = "text"
     failed = ((F.col("n_words") < MIN_WORDS)
               | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEAT_PERCENT))
     lost = (F.length("whole") - F.length("clean_text")) * 100 > F.length("whole") * MAX_LOST_PERCENT
-    return (measured.withColumn("base_failed", failed).withColumn("kept", ~failed & ~lost).drop("whole"))
+    return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & ~lost).select(
+        key, *MEASURES, "base_failed", "clean_text", "kept", *(F.col("rest")[name].alias(name) for name in carry))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,12 +23,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.llm.common import read_table, staged
 from triplake.llm.hashing import RangeHasher, mix
-from triplake.llm.packs import Pack, bucket_count, buckets_of, open_packs, pack_texts, with_answers
+from triplake.llm.packs import PACK_COLUMNS, Pack, bucket_count, buckets_of, open_packs, pack_texts, with_answers
 
 PIECE = 32
 """Bytes of an anchor."""
@@ -200,25 +200,27 @@ def _interval_tree(suffixes: list[tuple[bytes, int, int]], texts: list[bytes]
             stack.append((shared, first))
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text: str = "text",
+                   note: Column | None = None) -> DataFrame:
     """Drop every byte that lies in a run of ``length`` bytes that also starts earlier in the corpus.
 
-    Returns the key, ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed``
-    and ``n_spans`` (removed runs).  Null texts are empty.  Rows with a null
+    Returns the key, ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed``,
+    ``n_spans`` (removed runs) and ``note``, a string column that stays with its
+    text.  Null texts are empty.  Rows with a null
     key come after all others; of rows with equal keys and texts one stays.
     ``length`` must be over 32 bytes.
     """
-    return _remove(docs, length, key, text, "kept binary", lambda kept: kept)
+    return _remove(docs, length, key, text, "kept binary", lambda kept: kept, note)
 
 
-def _remove(docs, length, key, text, column, result) -> DataFrame:
-    packs = pack_texts(docs, key, text)
+def _remove(docs, length, key, text, column, result, note=None) -> DataFrame:
+    packs = pack_texts(docs, key, text, note)
     buckets = bucket_count(packs)
 
     def settle_packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Ranges that copy whole snippets, and the text of snippets to look into."""
         for batch in batches:
-            for pack, answers in zip(open_packs(batch), batch.column(5).to_pylist(), strict=True):
+            for pack, answers in zip(open_packs(batch), batch.column(6).to_pylist(), strict=True):
                 anchor, whole, start, stop, doc = snippets(pack, length)
                 copied, varied = (np.frombuffer(b"".join(a["payload"][kind] for a in answers or []), np.uint64)
                                   for kind in ("copied", "varied"))
@@ -254,7 +256,7 @@ def _remove(docs, length, key, text, column, result) -> DataFrame:
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for pack, answers in zip(open_packs(batch), batch.column(5).to_pylist(), strict=True):
+            for pack, answers in zip(open_packs(batch), batch.column(6).to_pylist(), strict=True):
                 ranges = [np.frombuffer(a["payload"], "<i8").reshape(2, -1) for a in answers or []]
                 start, stop = merge_ranges(*np.concatenate([np.zeros((2, 0), np.int64), *ranges], axis=1))
                 rows, begin = [], 0
@@ -268,20 +270,21 @@ def _remove(docs, length, key, text, column, result) -> DataFrame:
                     rows.append((result(kept), end - begin, end - begin - len(kept), len(cuts)))
                     begin = end
                 yield pa.RecordBatch.from_arrays([pa.array(pack.keys, pa.int64()),
-                                                  *map(pa.array, zip(*rows, strict=True))], names=names)
+                                                  *map(pa.array, zip(*rows, strict=True)),
+                                                  pa.array(pack.notes, pa.string())], names=names)
 
-    names = [key, column.split()[0], "n_bytes", "n_removed", "n_spans"]
-    columns = ["pack", "keys", "sizes", "n_bytes", "texts", "answers"]
+    names = [key, column.split()[0], "n_bytes", "n_removed", "n_spans", "note"]
+    columns = [*PACK_COLUMNS, "answers"]
     settled = staged(with_answers(packs, compare_snippets(packs, length, buckets)).select(*columns).mapInArrow(
         settle_packs, "pack bigint, bucket int, start bigint, key bigint, payload binary"), "repeats")
     edges = settled.where("bucket IS NOT NULL").groupBy("bucket").applyInArrow(
         look_into, "pack bigint, bucket int, payload binary")
     ranges = settled.where("bucket IS NULL").select("pack", "bucket", "payload").union(edges)
     return with_answers(packs, ranges).select(*columns).mapInArrow(
-        finish, f"{key} bigint, {column}, n_bytes bigint, n_removed bigint, n_spans bigint")
+        finish, f"{key} bigint, {column}, n_bytes bigint, n_removed bigint, n_spans bigint, note string")
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of every document once passages of 100 bytes or more that repeat earlier text are gone."""
     return _remove(read_table(spark, tables_dir, "documents"), 100, "doc_id", "text", "kept_sha256 string",
-                   lambda kept: hashlib.sha256(kept).hexdigest())
+                   lambda kept: hashlib.sha256(kept).hexdigest()).drop("note")

@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -146,12 +146,14 @@ def fit_passage_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id", t
     return model
 
 
-def score_toxicity(docs: DataFrame, model: PassageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_toxicity(docs: DataFrame, model: PassageModel, key: str = "doc_id", text: str = "text",
+                   carry: Sequence[str] = ()) -> DataFrame:
     """Score each text and list its toxic passages.
 
     Returns the key, ``score`` (0 to 1) and ``passages`` (array of first word,
     end word and score).  Null and empty texts have no passages and a low
-    score.  Repeated rows are kept; other columns are not read.
+    score.  Repeated rows are kept.  Columns named in ``carry`` follow unchanged,
+    others are not read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the training sample
 
@@ -164,12 +166,14 @@ def score_toxicity(docs: DataFrame, model: PassageModel, key: str = "doc_id", te
                 scores.append(fitted.score(n_words, segments))
                 passages.append([{"first": a, "end": b, "worth": w} for a, b, w in segments])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64()),
-                                              pa.array(passages, kind)], names=[key, "score", "passages"])
+                                              pa.array(passages, kind), *batch.columns[2:]],
+                                             names=[key, "score", "passages", *carry])
 
     kind = pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32()), ("worth", pa.float64())]))
-    narrow = docs.select(docs[key].alias(key), docs[text].alias("text"))
-    return narrow.mapInArrow(scored, f"{key} {narrow.schema[key].dataType.simpleString()}, score double, "
-                                     "passages array<struct<first: int, end: int, worth: double>>")
+    kinds = [f"{name} {docs.schema[name].dataType.simpleString()}" for name in (key, *carry)]
+    return docs.select(docs[key], docs[text], *(docs[name].alias(f"carried_{name}") for name in carry)).mapInArrow(
+        scored, ", ".join([kinds[0], "score double", "passages array<struct<first: int, end: int, worth: double>>",
+                           *kinds[1:]]))
 
 
 def learned_model(spark: SparkSession, tables_dir: str) -> PassageModel:
