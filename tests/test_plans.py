@@ -89,9 +89,15 @@ def test_hot_pair_is_split_across_tasks(spark):
     rows = spark.range(9000).select(
         F.when(F.col("id") % 3 == 0, F.lit("2019-03-01")).otherwise(
             F.format_string("2019-03-%02d", (F.col("id") % 27 + 2).cast("int"))).cast("date").alias("pickup_date"),
-        F.when(F.col("id") % 3 == 0, F.lit("B1")).otherwise(F.lit("B2")).alias("base"))
+        F.when(F.col("id") % 3 == 0, F.lit("B1")).otherwise(F.lit("B2")).alias("base"),
+        F.sha2(F.col("id").cast("string"), 256).alias("note"))
     table = f"{run_database(spark, 'skew')}.t"
-    save_partitioned_clustered(rows, table, "pickup_date", "base", partitions=8)
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "16k")  # as small for these rows as the usual size is for a large table
+    try:
+        save_partitioned_clustered(rows.repartition(16), table, "pickup_date", "base")
+    finally:
+        spark.conf.unset(size)
     hot = spark.table(table).where("pickup_date = DATE'2019-03-01'")
     files = hot.groupBy(F.input_file_name()).count().collect()
     assert sum(r[1] for r in files) == 3000

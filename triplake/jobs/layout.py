@@ -1,13 +1,11 @@
 """Write every trip service into one lake laid out as service=/year=/month=.
 
 Each service keeps its own columns and types under its own ``service=``
-folder.  Year and month come from the UTC pickup time.  Rows are written
-without a shuffle when the input has enough splits: each task sorts its
-rows by (year, month, pickup) and writes one file per month it holds,
-capped at ``max_records_per_file`` rows, so a busy month is written by many
-tasks in parallel and every file is ordered by pickup time (tight row-group
-statistics for time filters).  An input with fewer splits than the
-cluster has task slots is first range-partitioned by time.
+folder.  Year and month come from the UTC pickup time.  Rows are first
+rebalanced by month: the number of files follows the amount of data, not the
+number of input splits, and a busy month is written by many tasks in
+parallel.  Every file is ordered by pickup time (tight row-group statistics
+for time filters) and capped at ``max_records_per_file`` rows.
 """
 
 from __future__ import annotations
@@ -30,12 +28,7 @@ def write_service(trips: DataFrame, service: str, lake_root: str,
     pickup = schemas.service(service).pickup
     path = f"{lake_root.rstrip('/')}/service={service}"
     out = trips.withColumns({"year": tp.year_of(pickup), "month": tp.month_of(pickup)})
-    slots = trips.sparkSession.sparkContext.defaultParallelism
-    if trips.rdd.getNumPartitions() < slots:
-        # Too few input splits to keep the cluster busy (for example one large
-        # row group): spread the rows by time range so every slot writes.
-        out = out.repartitionByRange(slots, "year", "month", pickup)
-    (out.sortWithinPartitions("year", "month", pickup).write.mode("overwrite")
+    (out.hint("rebalance", "year", "month").sortWithinPartitions("year", "month", pickup).write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("year", "month").parquet(path))
     return path

@@ -28,7 +28,7 @@ def load_months(trips: DataFrame, pickup_col: str, path: str, months: Iterable[t
         cond = c if cond is None else cond | c
     chosen = trips.where(cond if cond is not None else F.lit(False))
     out = chosen.withColumns({"pickup_year": tp.year_of(pickup_col), "pickup_month": tp.month_of(pickup_col)})
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (out.hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS).parquet(path))
 
 

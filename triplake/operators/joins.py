@@ -10,30 +10,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a dimension may have to be broadcast to every task.
+# Largest number of rows, and of bytes written as JSON, that a dimension may have to be broadcast.
 BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 128 << 20
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                   max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and about ``max_bytes`` bytes.
 
     The check reads at most ``max_rows + 1`` rows, so its cost is bounded.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    size = F.octet_length(F.to_json(F.struct("*")))
+    rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(size)).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+    """Mark ``df`` for broadcast when it is small enough.
 
-    The candidate is persisted before it is counted, so the join reuses the
-    rows the check computed instead of deriving them again (for per-file
-    headers that would be another pass over every landed line).
+    Nothing is cached: Spark would answer later reads of the same files from
+    the cache, and rows that arrived in between would be missing.
     """
-    kept = df.persist()
-    if fits_broadcast(kept, max_rows):
-        return F.broadcast(kept)
-    kept.unpersist()
-    return df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def join_pickup_zone(trips: DataFrame, zones: DataFrame, pickup_col: str = "PULocationID",
@@ -59,10 +58,8 @@ def join_zone_pair(trips: DataFrame, zones: DataFrame, pickup_col: str = "PULoca
     Both ids must match a zone.  Attributes come out as ``pickup_borough``,
     ``pickup_zone``, ``pickup_service_zone`` and the ``dropoff_`` trio.
     """
-    dim = zones.select("LocationID", "Borough", "Zone", "service_zone").persist()
+    dim = zones.select("LocationID", "Borough", "Zone", "service_zone")
     small = fits_broadcast(dim, max_rows)
-    if not small:
-        dim.unpersist()
     pu = dim.select(F.col("LocationID").alias("__pu_id"),
                     F.col("Borough").alias("pickup_borough"),
                     F.col("Zone").alias("pickup_zone"),

@@ -6,7 +6,7 @@ keeps only its own best ``k`` rows, so a top-k never sorts the whole input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -24,15 +24,8 @@ def top_k(df: DataFrame, measure: str, k: int, *keys: str) -> DataFrame:
 def top_k_with_ties(df: DataFrame, measure: str, k: int, *keys: str) -> DataFrame:
     """Every row whose ``measure`` is at least the ``k``-th largest value.
 
-    The threshold comes from a distributed top-k (``k`` values reach the
-    driver, never the data); rows tied at the cut are all kept.
+    Ranks up to ``k`` are kept, ties included.  Spark drops higher ranks in
+    every task before the shuffle, so one task sees only candidates.
     """
-    if k <= 0:
-        return df.limit(0)
-    best = df.where(F.col(measure).isNotNull()).orderBy(F.col(measure).desc()).limit(k)
-    values = [r[0] for r in best.select(measure).collect()]
-    if len(values) < k:
-        kept = df
-    else:
-        kept = df.where(F.col(measure) >= F.lit(values[-1]))
-    return sort_desc(kept, measure, *keys)
+    rank = F.rank().over(Window.orderBy(F.col(measure).desc_nulls_last()))
+    return sort_desc(df.withColumn("__rank", rank).where(F.col("__rank") <= k).drop("__rank"), measure, *keys)

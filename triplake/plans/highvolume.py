@@ -168,9 +168,6 @@ def busiest_routes(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFra
     per_ids = t.hv_trips().groupBy("PULocationID", "DOLocationID").agg(F.count(F.lit(1)).alias("__n"))
     named = joins.join_zone_pair(per_ids, t.zones())
     pairs = named.groupBy("pickup_zone", "dropoff_zone").agg(F.sum("__n").cast("long").alias("trips"))
-    # At most one row per pair of zone names: kept in memory so that finding
-    # the k-th count and selecting the pairs read the trips only once.
-    pairs = pairs.persist()
     return top_k_with_ties(pairs, "trips", k, "pickup_zone", "dropoff_zone")
 
 

@@ -23,17 +23,13 @@ def create_table_as(spark: SparkSession, table: str, source: str) -> DataFrame:
     return spark.table(table)
 
 
-def save_partitioned_clustered(df: DataFrame, table: str, partition_col: str, cluster_col: str | None,
-                               partitions: int | None = None) -> None:
+def save_partitioned_clustered(df: DataFrame, table: str, partition_col: str, cluster_col: str | None) -> None:
     """Save ``df`` as a table partitioned by ``partition_col``, files sorted by ``cluster_col``.
 
-    Range partitioning on (partition column, cluster column, row id) gives
-    each task a contiguous slice: a busy partition value is split over
-    several tasks, and so is a single hot (partition, cluster) pair - the
-    row id lets a range boundary fall inside it.  Each output file holds one
-    sorted run of the cluster column.
+    Rows are rebalanced by the partition column, so tasks and files follow the
+    amount of data, and a busy partition value is split over several tasks.
+    Each output file holds one sorted run of the cluster column.
     """
     keys = [partition_col] + ([cluster_col] if cluster_col else [])
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *keys, F.monotonically_increasing_id())
-    ranged.sortWithinPartitions(*keys).write.format("parquet").partitionBy(partition_col).saveAsTable(table)
+    balanced = df.hint("rebalance", partition_col)
+    balanced.sortWithinPartitions(*keys).write.format("parquet").partitionBy(partition_col).saveAsTable(table)

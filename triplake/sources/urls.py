@@ -12,13 +12,12 @@ name ends in ``.gz``.  A URL that cannot be opened fails the job.
 
 from __future__ import annotations
 
-import csv
 import gzip
 import urllib.request
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,12 +40,6 @@ def _open_bytes(url: str):
     return gzip.GzipFile(fileobj=raw) if url.endswith(".gz") else raw
 
 
-def _split_line(line: str) -> list[str | None]:
-    line = line[:-1] if line.endswith("\r") else line
-    fields = next(csv.reader([line]))
-    return [f if f != "" else None for f in fields]
-
-
 def _read_one(url: str) -> Iterator[pd.DataFrame]:
     rows: list[tuple[str, int, list]] = []
     index = 0
@@ -56,13 +49,13 @@ def _read_one(url: str) -> Iterator[pd.DataFrame]:
             line = raw_line.decode("utf-8").removesuffix("\n")
             if number == 0 or line.removesuffix("\r") == "":
                 continue
-            rows.append((url, index, _split_line(line)))
+            rows.append((url, index, line.removesuffix("\r")))
             index += 1
             if len(rows) >= BATCH_ROWS:
-                yield pd.DataFrame(rows, columns=["url", "row_index", "fields"])
+                yield pd.DataFrame(rows, columns=["url", "row_index", "text"])
                 rows = []
     if rows:
-        yield pd.DataFrame(rows, columns=["url", "row_index", "fields"])
+        yield pd.DataFrame(rows, columns=["url", "row_index", "text"])
 
 
 def _read_urls(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -73,7 +66,13 @@ def _read_urls(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _read_with_python(urls: DataFrame) -> DataFrame:
     n = max(1, urls.count())
-    return urls.repartition(n).mapInPandas(_read_urls, URL_ROWS_SCHEMA)
+    lines = urls.repartition(n).mapInPandas(_read_urls, "url string, row_index long, text string")
+    return lines.select("url", "row_index", _clean_fields("text").alias("fields"))
+
+
+def _clean_fields(text: str) -> Column:
+    """The fields of a line without their quotes, empty ones null."""
+    return F.transform(csvtext.split_fields(text), lambda f: F.nullif(csvtext.unquote(f), F.lit("")))
 
 
 def _normal(path_col):
@@ -98,9 +97,8 @@ def _read_with_spark(urls: DataFrame, paths: list[str], block_lines: int) -> Dat
     data = numbered.where((F.col("line_index") > 0) & (F.col("text") != "")).select("path", "line_index", "text")
     ranked = row_ordinals(data, key="path", order="line_index", block_lines=block_lines)
     names = urls.select(F.col("url"), _normal(F.col("url")).alias("__norm"))
-    fields = F.transform(csvtext.split_fields("text"), lambda f: F.nullif(csvtext.unquote(f), F.lit("")))
     out = ranked.withColumn("__norm", _normal(F.col("path"))).join(names, "__norm")
-    return out.select("url", F.col("row_index").cast("long").alias("row_index"), fields.alias("fields"))
+    return out.select("url", F.col("row_index").cast("long").alias("row_index"), _clean_fields("text").alias("fields"))
 
 
 def read_csv_urls(urls: DataFrame, url_col: str = "url", block_lines: int = 1_000_000,

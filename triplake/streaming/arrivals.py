@@ -42,6 +42,20 @@ def read_arrivals(spark: SparkSession, folder: str, schema: T.StructType, file_g
     return reader.parquet(folder)
 
 
+def arrivals_of(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """Where the files of a table arrive, as (folder, file pattern).
+
+    A table is a folder of files or a single file; Spark streams folders, so a
+    single file is taken from the folder around it.
+    """
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(place).isDirectory():
+        return path, "*.parquet"
+    return tables_dir, f"{name}.parquet"
+
+
 def _overwrite_to(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)
@@ -113,7 +127,9 @@ class LandedLineIngest:
     def _read(self, name: str, schema: str, upto: int | None = None, only: int | None = None) -> DataFrame:
         try:
             df = self.spark.read.parquet(self._path(name))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema + ", batch int")
         if only is not None:
             return df.where(F.col("batch") == only)
@@ -204,17 +220,20 @@ def ingest_landed_lines(spark: SparkSession, folder: str, file_glob: str, checkp
 def stream_daily_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips per day kept current from the high-volume trips arriving in ``tables_dir``."""
     work = run_folder(spark, "stream_daily_pickups")
-    return keep_daily_pickups(spark, tables_dir, "hv_trips.parquet", f"{work}/checkpoint", f"{work}/result")
+    place = arrivals_of(spark, tables_dir, "hv_trips")
+    return keep_daily_pickups(spark, *place, f"{work}/checkpoint", f"{work}/result")
 
 
 def stream_busiest_pickup_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pickups per zone name kept current from the high-volume trips arriving in ``tables_dir``."""
     work = run_folder(spark, "stream_zone_pickups")
     zones = TripTables(spark, tables_dir).zones()
-    return keep_zone_pickups(spark, tables_dir, "hv_trips.parquet", zones, f"{work}/checkpoint", f"{work}/result")
+    place = arrivals_of(spark, tables_dir, "hv_trips")
+    return keep_zone_pickups(spark, *place, zones, f"{work}/checkpoint", f"{work}/result")
 
 
 def stream_ingest_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate and ingest the landed lines arriving in ``tables_dir``; report per file."""
     work = run_folder(spark, "stream_ingest")
-    return ingest_landed_lines(spark, tables_dir, "raw_csv_lines.parquet", f"{work}/checkpoint", f"{work}/out")
+    place = arrivals_of(spark, tables_dir, "raw_csv_lines")
+    return ingest_landed_lines(spark, *place, f"{work}/checkpoint", f"{work}/out")
