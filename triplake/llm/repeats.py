@@ -36,6 +36,9 @@ PIECE = 32
 SEGMENT = 1 << 19
 """Window starts that are handled at once."""
 
+SNIPPETS = 4000
+"""Snippets that one suffix array takes, about."""
+
 LAST = np.iinfo(np.int64).max
 """Orders rows without a key after all others."""
 
@@ -71,10 +74,10 @@ def snippets(pack: Pack, length: int) -> tuple[np.ndarray, ...]:
         last = np.append(first[1:], len(anchor)) - 1
         keep = inside[first]
         first, last = first[keep], last[keep]
-        at = anchor[first]
+        at = anchor[first]  # their hashes are small ones: mixed again, they spread over all buckets
         whole = mix(hasher(first, last + length) + (at - first).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
                     + (last - first).astype(np.uint64))
-        found.append((pieces[at], whole, first + base, last + length + base, doc[first]))
+        found.append((mix(pieces[at]), whole, first + base, last + length + base, doc[first]))
     if not found:
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64), *(np.zeros(0, np.int64) for _ in range(3))
     return tuple(np.concatenate(column) for column in zip(*found, strict=True))
@@ -140,21 +143,30 @@ def merge_ranges(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.nd
     return start[new], reach[np.append(np.flatnonzero(new)[1:] - 1, len(start) - 1)]
 
 
+def merge_by_pack(found: list[np.ndarray]) -> np.ndarray:
+    """The union of the ranges of each pack, as rows of pack, start and end."""
+    pack, start, stop = np.concatenate([np.zeros((3, 0), dtype=np.int64), *found], axis=1)
+    parts = [np.stack([np.full(len(a), p), a, b]) for p in np.unique(pack)
+             for a, b in [merge_ranges(start[pack == p], stop[pack == p])]]
+    return np.concatenate([np.zeros((3, 0), dtype=np.int64), *parts], axis=1)
+
+
 def maximal_repeats(texts: list[bytes], length: int) -> Iterator[tuple[int, list[tuple[int, int]]]]:
     """Every maximal repeat of at least ``length`` bytes: its length, and all (text, start) where it occurs."""
     sizes = np.array([max(0, len(text) - length + 1) for text in texts])
     data = np.frombuffer(b"".join(texts) or b"\0", np.uint8)
     base = np.cumsum([0, *map(len, texts)])[:-1]
-    text = np.repeat(np.arange(len(texts)), sizes)
-    start = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    text = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
     if not len(text):
         return
-    # suffix array by the first ``length`` bytes: only suffixes that agree on them can repeat
-    heads = np.lib.stride_tricks.sliding_window_view(data, length)[base[text] + start]
-    codes = np.ascontiguousarray(heads).view(f"S{length}").ravel()
-    order = np.argsort(codes, kind="stable")
-    same = np.append(codes[order[1:]] == codes[order[:-1]], False)
-    left = np.where(start > 0, data[base[text] + start - 1].astype(int), -1 - text)[order]
+    place = np.arange(len(text)) + np.repeat(base - (np.cumsum(sizes) - sizes), sizes)
+    # only suffixes that agree on their first ``length`` bytes can repeat: the others need no sorting by text
+    codes = RangeHasher(data).windows(length)[place]
+    order = np.argsort(codes, kind="stable").astype(np.int32)
+    codes = codes[order]
+    same = np.append(codes[1:] == codes[:-1], False)
+    del codes
+    left = np.where(place > base[text], data[place - 1].astype(np.int32), -1 - text)[order]
     group = np.cumsum(np.append(True, ~same[:-1])) - 1
     # if all have one character to their left, the interval one place further left says the same
     bounds = np.flatnonzero(np.append(True, ~same[:-1]))
@@ -162,8 +174,10 @@ def maximal_repeats(texts: list[bytes], length: int) -> Iterator[tuple[int, list
     chosen = several[group]
     members = np.split(order[chosen], np.flatnonzero(np.diff(group[chosen])) + 1) if chosen.any() else []
     for group_members in members:
-        suffixes = sorted((texts[text[m]][start[m]:], int(text[m]), int(start[m])) for m in group_members)
-        yield from _interval_tree(suffixes, texts)
+        own = text[group_members]
+        starts = (place[group_members] - base[own]).tolist()
+        suffixes = sorted((texts[t][at:], t, at) for t, at in zip(own.tolist(), starts, strict=True))
+        yield from (found for found in _interval_tree(suffixes, texts) if found[0] >= length)
 
 
 def common_prefix(a: bytes, b: bytes) -> int:
@@ -233,22 +247,27 @@ def _remove(docs, length, key, text, column, result, note=None) -> DataFrame:
                 n = len(look)
                 yield pa.RecordBatch.from_arrays([
                     pa.array([pack.number] * (n + 1)),
-                    pa.array([None, *buckets_of(anchor[look], buckets).astype(int).tolist()], pa.int32()),
+                    pa.array([None, *anchor[look].view(np.int64).tolist()], pa.int64()),
                     pa.array([0, *start[look].tolist()]), pa.array([0, *keys[doc[look]].tolist()]),
                     pa.array([np.concatenate(ranges).astype("<i8").tobytes(),
                               *(pack.data[a:b] for a, b in zip(start[look], stop[look], strict=True))], pa.binary())],
-                    names=["pack", "bucket", "start", "key", "payload"])
+                    names=["pack", "anchor", "start", "key", "payload"])
 
     def look_into(group: pa.Table) -> pa.Table:
         texts = group["payload"].to_pylist()
         packs_, starts, keys = (group[name].to_numpy() for name in ("pack", "start", "key"))
-        found: dict[int, list[int]] = {}
+        found: list[np.ndarray] = []  # rows of pack, start and end
+        waiting = 0
         for size, occurrences in maximal_repeats(texts, length):
-            earliest = min(occurrences, key=lambda o: (keys[o[0]], packs_[o[0]], starts[o[0]] + o[1]))
-            for t, at in occurrences:
-                if (t, at) != earliest:
-                    found.setdefault(int(packs_[t]), []).extend((int(starts[t]) + at, int(starts[t]) + at + size))
-        merged = {p: merge_ranges(*np.array(r, dtype=np.int64).reshape(-1, 2).T) for p, r in found.items()}
+            text, at = np.array(occurrences, dtype=np.int64).T
+            begin = starts[text] + at
+            later = np.lexsort((begin, packs_[text], keys[text]))[1:]
+            found.append(np.stack([packs_[text], begin, begin + size])[:, later])
+            waiting += len(later)
+            if waiting > 1_000_000:  # nested repeats cover the same bytes again and again
+                found, waiting = [merge_by_pack(found)], 0
+        ranges = merge_by_pack(found)
+        merged = {int(p): ranges[1:, ranges[0] == p] for p in np.unique(ranges[0])}
         return pa.table({"pack": pa.array(list(merged), pa.int64()),
                          "bucket": pa.array([group["bucket"][0].as_py()] * len(merged), pa.int32()),
                          "payload": pa.array([np.concatenate(r).astype("<i8").tobytes() for r in merged.values()],
@@ -276,10 +295,12 @@ def _remove(docs, length, key, text, column, result, note=None) -> DataFrame:
     names = [key, column.split()[0], "n_bytes", "n_removed", "n_spans", "note"]
     columns = [*PACK_COLUMNS, "answers"]
     settled = staged(with_answers(packs, compare_snippets(packs, length, buckets)).select(*columns).mapInArrow(
-        settle_packs, "pack bigint, bucket int, start bigint, key bigint, payload binary"), "repeats")
-    edges = settled.where("bucket IS NOT NULL").groupBy("bucket").applyInArrow(
+        settle_packs, "pack bigint, anchor bigint, start bigint, key bigint, payload binary"), "repeats")
+    varied = settled.where("anchor IS NOT NULL")
+    groups = max(buckets, varied.count() // SNIPPETS)
+    edges = varied.withColumn("bucket", F.pmod("anchor", F.lit(groups)).cast("int")).groupBy("bucket").applyInArrow(
         look_into, "pack bigint, bucket int, payload binary")
-    ranges = settled.where("bucket IS NULL").select("pack", "bucket", "payload").union(edges)
+    ranges = settled.where("anchor IS NULL").select("pack", F.lit(0).alias("bucket"), "payload").union(edges)
     return with_answers(packs, ranges).select(*columns).mapInArrow(
         finish, f"{key} bigint, {column}, n_bytes bigint, n_removed bigint, n_spans bigint, note string")
 
