@@ -15,10 +15,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.llm.common import read_table, staged
+from triplake.llm.common import let, read_table, staged
 from triplake.llm.components import connected_components
 
 SHARDS = 6
@@ -212,15 +212,22 @@ def link_vectors(rows: DataFrame, threshold: float = 0.9, key: str = "vec_id", v
     non-finite vectors and vectors with null parts link with nothing; vectors
     of different lengths do not link.  Keys should be unique and not null.
     """
-    parts = F.transform(F.col("vector"), lambda x: x / F.col("norm"))
     valid = F.coalesce(F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))),
                        F.lit(False))
-    largest = F.array_max(F.transform("vector", F.abs))  # scaled first, so that squares neither vanish nor overflow
-    scaled = (rows.select(rows[key].cast("long").alias("key"), rows[vector].cast("array<double>").alias("vector"))
-              .where(valid & (F.size("vector") > 0)).where(largest > 0)
-              .withColumn("vector", F.transform("vector", lambda x: x / largest)))
-    unit = scaled.withColumn("norm", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))).select(
-        "key", parts.alias("vector"))
+
+    def largest(v: Column) -> Column:
+        return F.array_max(F.transform(v, F.abs))
+
+    def length(v: Column) -> Column:
+        return F.sqrt(F.aggregate(v, F.lit(0.0), lambda total, x: total + x * x))
+
+    def divided(v: Column, size) -> Column:
+        return let(size(v), lambda n: F.transform(v, lambda x: x / n))
+
+    # scaled by the largest part first, so that squares neither vanish nor overflow
+    unit = (rows.select(rows[key].cast("long").alias("key"), rows[vector].cast("array<double>").alias("vector"))
+            .where(valid & (F.size("vector") > 0)).where(largest(F.col("vector")) > 0)
+            .select("key", let(divided(F.col("vector"), largest), lambda v: divided(v, length)).alias("vector")))
     nodes = staged(unit.groupBy("vector").agg(F.min("key").alias("id"), F.count("*").alias("copies")), "vectors")
     shards = max(SHARDS, -(-nodes.count() // SHARD_ROWS))
     dealt = nodes.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")).withColumn(

@@ -7,12 +7,12 @@ or loses too much of its text with those lines.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.llm.common import read_table
+from triplake.llm.common import let, read_table
 
 BLANKS = " \t\n\x0b\f\r"
 SYMBOLS = r"[#*$%&|<>]+"
@@ -34,11 +34,6 @@ BOILERPLATE = (r"(?i)^\s*(released|licensed|distributed) under\b|\ball rights re
 """Short standing lines: licence notices, cookie banners, menu entries."""
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, also where ``body`` uses it for each array element."""
-    return F.transform(F.array(value), body)[0]
-
-
 def repeated_words(words: Column) -> Column:
     """Words inside three-word windows that occur at least twice in the array.
 
