@@ -30,7 +30,7 @@ from triplake.llm.common import read_table, tokenizer_file
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 """How the vocabulary's tokenizer splits lower-cased text into words."""
 
-MAX_CACHED = 600_000
+MAX_CACHED = 1_200_000
 """Words and token pairs that one worker remembers before it starts afresh."""
 
 
@@ -41,12 +41,9 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-def longest_by_ending(tokens: Iterable[bytes]) -> dict[bytes, int]:
-    """Length of the longest token for each last two bytes, so that no longer one is looked up."""
-    longest: dict[bytes, int] = {}
-    for token in tokens:
-        longest[token[-2:]] = max(longest.get(token[-2:], 1), len(token))
-    return longest
+Ending = tuple[bytes, list[tuple[int, int]], list[tuple[int, int]]]
+"""The longest end of a text that starts some token, and the tokens (id, length)
+that end the text there: those inside a word, and those that end one."""
 
 
 class PrefixEncoder:
@@ -77,7 +74,8 @@ class PrefixEncoder:
             left, right = pair if isinstance(pair, list) else pair.split(" ")
             self.rank[vocab[left], vocab[right]] = rank
             self.parts[vocab[left + right]] = (rank, vocab[left], vocab[right])
-        self.reach = [longest_by_ending(self.inner), longest_by_ending(self.final)]
+        self.starts = {token[:size] for token in [*self.inner, *self.final] for size in range(len(token) + 1)}
+        self.endings: dict[bytes, Ending] = {}
         self.follows: dict[tuple[int, int], bool] = {}
         self.words: dict[str, bytes] = {}
 
@@ -101,44 +99,63 @@ class PrefixEncoder:
             else:  # among equal merges the leftmost runs first, so the border pair goes ahead
                 before, right = b[0] + 1, b[1]
 
+    def _ending(self, text: bytes) -> Ending:
+        end = text
+        while end not in self.starts:
+            end = end[1:]
+        tails = [end[start:] for start in range(len(end))]
+        found = self.endings[text] = (end, *([(table[tail], len(tail)) for tail in tails if tail in table]
+                                             for table in (self.inner, self.final)))
+        return found
+
     def encode_words(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, bytes]]:
         """Token ids of distinct non-empty words, in a depth-first walk of their trie."""
-        last, previous = [-1], b""  # last[i]: the token that ends the first i bytes
+        last, ends, previous = [-1], [self._ending(b"")], b""  # last[i]: the token that ends the first i bytes
+        endings, follows, length, packed = self.endings, self.follows, self.length, self.packed
         for word in sorted(words):
-            shared, most = 0, min(len(last), len(word)) - 1
+            size = len(word)
+            shared, most = 0, min(len(last), size) - 1
             while shared < most and word[shared] == previous[shared]:
                 shared += 1
-            del last[shared + 1:]
-            for stop in range(shared + 1, len(word)):
-                last.append(self._last_token(word[:stop], last, self.inner, self.reach[0]))
-            token = self._last_token(word, last, self.final, self.reach[1])
-            ids, at = [token], len(word) - self.length[token]
+            del last[shared + 1:], ends[shared + 1:]
+            for stop in range(shared + 1, size + 1):
+                text = ends[-1][0] + word[stop - 1:stop]
+                end = endings.get(text) or self._ending(text)
+                for token, width in end[1 if stop < size else 2]:
+                    if width == stop:
+                        break
+                    pair = last[stop - width], token
+                    fits = follows.get(pair)
+                    if self.may_follow(*pair) if fits is None else fits:
+                        break
+                else:
+                    raise ValueError(f"the vocabulary has no token for byte {word[stop - 1]}")
+                if stop < size:
+                    last.append(token)
+                    ends.append(end)
+            ids, at = packed[token], size - length[token]
             while at:
-                ids.append(last[at])
-                at -= self.length[last[at]]
-            yield word, b"".join([self.packed[token] for token in reversed(ids)])
+                ids = packed[last[at]] + ids
+                at -= length[last[at]]
+            yield word, ids
             previous = word
 
-    def _last_token(self, prefix: bytes, last: list[int], table: dict[bytes, int], reach: dict[bytes, int]) -> int:
-        stop = len(prefix)
-        for start in range(max(0, stop - reach.get(prefix[-2:], 1)), stop):
-            token = table.get(prefix[start:])
-            if token is not None and (not start or self.may_follow(last[start], token)):
-                return token
-        raise ValueError(f"the vocabulary has no token for byte {prefix[-1]}")
-
     def _learn(self, chunks: set[str]) -> None:
         """Encode unseen blank-free chunks of text into ``self.words``."""
-        if len(self.words) > MAX_CACHED:
-            self.words.clear()
-        if len(self.follows) > MAX_CACHED:
-            self.follows.clear()
-        pieces = {}
-        for chunk in itertools.filterfalse(self.words.__contains__, chunks):  # capital sigma is lower-cased alone, without its word-final form
+        for known in (self.words, self.follows, self.endings):
+            if len(known) > MAX_CACHED:
+                known.clear()
+        plain, pieces = {}, {}
+        for chunk in itertools.filterfalse(self.words.__contains__, chunks):
+            if chunk.isascii() and chunk.isalpha():
+                plain[chunk] = chunk.lower().encode()
+                continue
+            # capital sigma is lower-cased alone, without its word-final form
             lowered = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
-            pieces[chunk] = [lowered.encode()] if lowered.isascii() and lowered.isalpha() else [
-                p.encode() for p in PIECES.findall(lowered)]
-        ids = dict(self.encode_words({p for parts in pieces.values() for p in parts}))
+            pieces[chunk] = tuple(p.encode() for p in PIECES.findall(lowered))
+        ids = dict(self.encode_words({*plain.values(), *itertools.chain.from_iterable(pieces.values())}))
+        for chunk, piece in plain.items():
+            self.words[chunk] = ids[piece]
         for chunk, parts in pieces.items():
             self.words[chunk] = b"".join([ids[p] for p in parts])
 
@@ -154,8 +171,11 @@ class PrefixEncoder:
                             self.encode(part) for part in self.special_pattern.split(text))
         # str.split also breaks at the four separator controls, which are symbols to the vocabulary
         chunks = regex.split(r"\s+", text) if re.search("[\x1c-\x1f]", text) else text.split()
-        self._learn(set(chunks))
-        return b"".join(map(self.words.__getitem__, chunks))
+        try:
+            return b"".join(map(self.words.__getitem__, chunks))
+        except KeyError:  # not taken up with the batch
+            self._learn(set(chunks))
+            return b"".join(map(self.words.__getitem__, chunks))
 
     def decode(self, ids: bytes) -> bytes:
         """The tokens of ``encode``'s ids as shown by the vocabulary, joined by spaces, in UTF-8."""
