@@ -121,6 +121,23 @@ def test_validation_matches_the_rules(spark):
         assert set(quarantined.columns) == {"file_path", "line_number", "reason", "line"}
 
 
+def test_validation_writes_clean_rows_for_every_layout(spark):
+    # Made-up landed files for the test: one good and one bad line for each service.
+    lines = []
+    for name, service in schemas.SERVICES.items():
+        path = f"landing/{name}_tripdata_2020-01.csv.gz"
+        good = ["1", "2020-01-02 03:04:05", "2020-01-02 03:14:05"] + ["1"] * (len(service.columns) - 3)
+        lines += [(path, 1, ",".join(service.columns)), (path, 2, ",".join(good)), (path, 3, "1,never")]
+    raw = spark.createDataFrame(lines, "file_path string, line_number long, line string")
+    out = run_folder(spark, "validated")
+    report = validate.validate_files(spark, raw, out).collect()
+    assert {(r["service"], r["good_rows"], r["bad_rows"]) for r in report} == {(s, 1, 1) for s in schemas.SERVICES}
+    for name, service in schemas.SERVICES.items():
+        row = spark.read.parquet(f"{out}/clean/service={name}").first()
+        assert row[service.pickup].isoformat() == "2020-01-02T03:04:05"
+    assert spark.read.parquet(f"{out}/quarantine").count() == len(schemas.SERVICES)
+
+
 def test_backfill_plan_and_copy(spark, tmp_path):
     # Made-up source files for the test: three monthly files of one line each.
     source = tmp_path / "source" / "green"

@@ -4,9 +4,9 @@ A data line is good when its file's header (minus an unnamed index column)
 matches the service's layout, it has the header's field count, its pickup
 is a real ``yyyy-MM-dd HH:mm:ss`` time and its drop-off is empty or such a
 time.  Classified lines are written once to a work table (cutting the
-lineage), and the clean table (typed per service), the quarantine table
-(bad lines with file, line number and reason) and the per-file report are
-all read from it.
+lineage), laid out by service and outcome.  The clean table (typed per
+service), the quarantine table (bad lines with file, line number and reason)
+and the per-file report each read only their part of it.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from triplake import schemas
 from triplake.functions import csvtext
 from triplake.operators.joins import broadcast_if_small
 from triplake.session import configure, run_folder
-from triplake.sources.landed import (CHECKED_SERVICES, LandedFiles, field, name_parts, offset, typed_fields,
+from triplake.sources.landed import (LAYOUT_SERVICES, LandedFiles, field, name_parts, offset, typed_fields,
                                      with_field_texts)
 from triplake.sources.tables import TripTables
 
@@ -71,19 +71,21 @@ def validate_files(spark: SparkSession, raw_lines: DataFrame, out_root: str) ->
     out_root = out_root.rstrip("/")
     files = LandedFiles(raw_lines)
     headers = files.headers()
-    classify_lines(files, headers).write.mode("overwrite").parquet(f"{out_root}/classified")
-    classified = spark.read.parquet(f"{out_root}/classified")
+    outcome = (F.when(F.col("problem").isNotNull(), "bad").when(F.col("is_data"), "good").otherwise("no data"))
+    lines = classify_lines(files, headers).withColumn("outcome", outcome)
+    lines.write.mode("overwrite").partitionBy("outcome", "service").parquet(f"{out_root}/classified")
+    classified = spark.read.schema(lines.schema).parquet(f"{out_root}/classified")
 
-    good = classified.where(F.col("is_data") & F.col("problem").isNull())
-    for name in CHECKED_SERVICES:
+    good = classified.where(F.col("outcome") == "good")
+    for name in LAYOUT_SERVICES:
         typed_rows(good, name).write.mode("overwrite").parquet(f"{out_root}/clean/service={name}")
-    (classified.where(F.col("problem").isNotNull())
+    (classified.where(F.col("outcome") == "bad")
         .select("file_path", "line_number", F.col("problem").alias("reason"), F.col("text").alias("line"))
         .write.mode("overwrite").parquet(f"{out_root}/quarantine"))
 
     report = classified.groupBy("file_path").agg(
         F.count_if(F.col("is_data")).alias("data_lines"),
-        F.count_if(F.col("is_data") & F.col("problem").isNull()).alias("good_rows"),
+        F.count_if(F.col("outcome") == "good").alias("good_rows"),
         F.max("header_ok").alias("header_ok"))
     data_lines = F.col("data_lines").cast("long")
     good_rows = F.col("good_rows").cast("long")
