@@ -8,12 +8,10 @@ import re
 import zlib
 from collections import Counter
 
-import numpy as np
 import pytest
 
-from triplake.llm import language_model
 from triplake.llm.common import WORD_PATTERN, read_table
-from triplake.llm.language_model import build_automaton, score_texts, text_likelihoods
+from triplake.llm.language_model import PAIR_PRIOR, TRIGRAM_PRIOR, score_texts, text_likelihoods
 
 
 def tokens(text):
@@ -44,17 +42,42 @@ def test_documents(spark):
     assert sum(r.score for r in held) > 0.9 * sum(r.base_score for r in held)
 
 
+def plain_model(docs):
+    """The probability of a token after those before it, from counts of all n-grams of the training texts."""
+    grams = Counter()
+    for d, text in docs:
+        if zlib.crc32(str(d).encode()) % 10:
+            own = tokens(text)
+            grams.update(tuple(own[i:i + k]) for k in (1, 2, 3) for i in range(len(own) - k + 1))
+    words = [c for gram, c in grams.items() if len(gram) == 1]
+    n, once, twice = sum(words), words.count(1), words.count(2)
+    discount = once / (once + 2 * twice) if once else 0.5
+
+    def chance(*gram):
+        if len(gram) == 1:
+            return (grams[gram] - discount) / n if grams[gram] else discount * len(words) / n
+        prior = PAIR_PRIOR if len(gram) == 2 else TRIGRAM_PRIOR
+        return (grams[gram] + prior * chance(*gram[1:])) / (grams[gram[:-1]] + prior)
+
+    return grams, chance
+
+
 def test_probabilities_add_up_to_one():
-    states = np.array([1, 2, 3], dtype=np.uint64)
-    counts, plain = np.array([10.0, 6.0, 4.0]), np.array([0.45, 0.25, 0.2])
-    model = build_automaton(states, counts, [(0 * 3 + 1, 5), (0 * 3 + 2, 2), (2 * 3 + 0, 4)], plain)
-    arcs = dict(zip(model.arcs.tolist(), np.exp(model.arc_scores).tolist(), strict=True))
-    for at, state in enumerate(states):
-        total = 0.0
-        for word, own in zip(states, plain, strict=True):
-            arc = int(language_model.pair_hashes(np.array([state, word]))[0])
-            total += arcs.get(arc, math.exp(model.backoff[at]) * own)
-        assert total + math.exp(model.backoff[at]) * (1 - plain.sum()) == pytest.approx(1)
+    grams, chance = plain_model([(i, f"a b {'cde'[i % 3]} a c b") for i in range(40)] + [(41, "f"), (42, "g g")])
+    vocabulary = [gram[0] for gram in grams if len(gram) == 1] + ["unseen"]
+    for context in ((), ("a",), ("a", "b"), ("c", "b"), ("unseen", "a"), ("b", "unseen")):
+        assert sum(chance(*context, word) for word in vocabulary) == pytest.approx(1)
+
+
+def test_every_n_gram_counts(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    docs = [(r.doc_id, r.text) for r in read_table(spark, folder, "documents").collect()]
+    _, chance = plain_model(docs)
+    texts = dict(docs)
+    for r in text_likelihoods(spark, folder).collect():
+        own = tokens(texts[r.doc_id])
+        want = sum(math.log10(chance(*own[max(0, i - 2):i + 1])) for i in range(len(own)))
+        assert r.score == pytest.approx(want, rel=1e-9)
 
 
 def test_odd_rows(spark):

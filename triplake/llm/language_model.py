@@ -1,22 +1,19 @@
-"""Train a backoff n-gram model on documents and score every text with it.
-
-The model is a weighted automaton.  Its states are the empty context and each
-frequent word; an arc from a state carries the probability of a word that
-often follows, and any other word takes the failure arc: a backoff weight, and
-then the word's own probability in the empty context.  A text is read once from
-left to right, carrying the state.
-
-Word counts cover the whole corpus and are exact.  They are summed by hash
-bucket, and each pack of documents gets the counts of its own words back, so
-no task or broadcast ever holds the whole vocabulary.  Arcs are kept by their
-share of all tokens, which bounds the automaton for a corpus of any size.
+"""Train a backoff trigram model on documents and score every text with it.
+
+The probability of a token after two others joins their trigram's count with
+the token's probability after the last one alone, and that one joins the pair's
+count with the plain word count.  A trigram or pair never seen so falls back to
+the shorter context, weighted by how often the longer one was seen.
+
+Every word, pair and trigram of the corpus counts, however rare.  Counts are
+summed by hash bucket, and each pack of documents gets those of its own
+n-grams back, so no task or broadcast ever holds the whole model.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,26 +27,16 @@ from triplake.llm.packs import PACK_COLUMNS, Pack, bucket_count, buckets_of, ope
 END = np.uint64(0x6A09E667F3BCC909)
 """Stands for the end of a text among the word hashes."""
 
-STATE_SHARE = 1e-4
-"""A word has a state of its own if at least this share of all tokens are that word: 10,000 states at most."""
+LONGER = np.uint64(1 << 8)
+"""Set in the hashes of pairs and trigrams, not in those of words.  The 8 bits below are free."""
 
-ARC_SHARE = 2e-6
-"""A pair of such words has an arc if at least this share of all tokens are that pair: 500,000 arcs at most."""
+PAIR_PRIOR, TRIGRAM_PRIOR = 500, 5
+"""Occurrences of a context that weigh as much as what the shorter context says."""
 
 PSEUDO_COUNT = 0.1
 """Added to every count in the plain model that ``base_score`` uses."""
 
 
-@dataclass
-class Automaton:
-    """States and arcs in ascending order of hash; natural logarithms."""
-
-    states: np.ndarray
-    backoff: np.ndarray
-    arcs: np.ndarray
-    arc_scores: np.ndarray
-
-
 def tokens_of(pack: Pack) -> tuple[np.ndarray, np.ndarray]:
     """Token hashes of all texts of a pack, each text closed by END, and each text's token count."""
     words, counts = hash_words(pack.data, pack.sizes)
@@ -61,104 +48,76 @@ def fold_of(keys: list[int | None], folds: int) -> np.ndarray:
     return np.array([-1 if key is None else zlib.crc32(str(key).encode()) % folds for key in keys])
 
 
-def pair_hashes(tokens: np.ndarray) -> np.ndarray:
-    """A hash for each token and the one before it."""
-    return mix(tokens[:-1] * np.uint64(3) + tokens[1:])
+def n_grams(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all tokens, pairs and trigrams within texts; and the last token's place of each pair and trigram."""
+    follows = np.append(False, tokens[:-1] != END)
+    pairs = np.flatnonzero(follows)
+    trigrams = pairs[follows[pairs - 1]]
+    coupled = np.append(np.uint64(0), mix(tokens[:-1] * np.uint64(3) + tokens[1:]))
+    longer = np.concatenate([coupled[pairs], mix(coupled[trigrams - 1] * np.uint64(5) + tokens[trigrams])])
+    low = np.uint64(0x1FF)
+    return np.concatenate([tokens & ~low, longer & ~low | LONGER]), pairs, trigrams
+
 
+def squeeze(numbers: np.ndarray) -> bytes:
+    """Small 64-bit numbers in few bytes: their first bytes together, then their second ones, and so on."""
+    planes = np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
-def lookup(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Place of each wanted hash in an ascending table, and whether it is there."""
-    if not len(table):
-        return np.zeros(len(wanted), dtype=np.int64), np.zeros(len(wanted), dtype=bool)
-    at = np.minimum(np.searchsorted(table, wanted), len(table) - 1)
-    return at, table[at] == wanted
 
+def expand(data: bytes) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    planes = pa.decompress(data[8:], decompressed_size=8 * size, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, size).T).view("<u8").ravel()
 
-def count_words(packs: DataFrame, folds: int) -> DataFrame:
-    """Corpus counts of the words of each pack, and summaries of the training counts by bucket.
+
+def count_n_grams(packs: DataFrame, folds: int) -> DataFrame:
+    """Training counts of the n-grams of each pack, and word statistics by bucket.
 
     Rows with a pack hold, for one bucket, the counts of the pack's distinct
-    words in ascending order of hash.  Rows without hold statistics and the
-    bucket's frequent words.
+    n-grams in ascending order of hash.  Rows without hold statistics.
     """
-    buckets = bucket_count(packs)
+    buckets = 2 * bucket_count(packs)
+    step = np.uint64(8)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for pack in open_packs(batch):
                 tokens, sizes = tokens_of(pack)
                 learned = np.repeat(fold_of(pack.keys, folds) != 0, sizes)
-                words, inverse = np.unique(tokens, return_inverse=True)
-                counts = np.bincount(inverse[learned], minlength=len(words)).astype("<i4")
-                cuts = np.searchsorted(buckets_of(words, buckets), np.arange(buckets + 1))
+                grams, pairs, trigrams = n_grams(tokens)
+                grams |= np.concatenate([learned, learned[pairs], learned[trigrams]])
+                grams.sort()
+                own = grams >> step
+                first = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+                counts = np.add.reduceat(grams & np.uint64(1), first)
+                own = own[first]
+                cuts = np.searchsorted(buckets_of(own << step, buckets), np.arange(buckets + 1))
                 full = np.flatnonzero(np.diff(cuts))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(full.astype(np.int32)), pa.array([pack.number] * len(full), pa.int64()),
-                    pa.array([words[cuts[b]:cuts[b + 1]].tobytes() for b in full], pa.binary()),
-                    pa.array([counts[cuts[b]:cuts[b + 1]].tobytes() for b in full], pa.binary())],
-                    names=["bucket", "pack", "words", "counts"])
+                    pa.array([squeeze(np.diff(own[cuts[b]:cuts[b + 1]], prepend=np.uint64(0))) for b in full],
+                             pa.binary()),
+                    pa.array([squeeze(counts[cuts[b]:cuts[b + 1]]) for b in full], pa.binary())],
+                    names=["bucket", "pack", "steps", "counts"])
 
     def total(group: pa.Table) -> pa.Table:
-        words = [np.frombuffer(w.as_buffer(), np.uint64) for w in group["words"]]
-        counts = np.concatenate([np.frombuffer(c.as_buffer(), "<i4") for c in group["counts"]])
-        known, inverse = np.unique(np.concatenate(words), return_inverse=True)
+        grams = [np.cumsum(expand(s.as_py())) << step for s in group["steps"]]
+        counts = np.concatenate([expand(c.as_py()) for c in group["counts"]])
+        known, inverse = np.unique(np.concatenate(grams), return_inverse=True)
         totals = np.bincount(inverse, weights=counts, minlength=len(known)).astype("<i8")
-        answers = np.split(totals[inverse], np.cumsum([len(w) for w in words])[:-1])
-        seen = totals[totals > 0]
-        often = totals >= max(2, STATE_SHARE * seen.sum())  # a superset: the share of all tokens is not yet known
-        statistics = np.array([seen.sum(), len(seen), (seen == 1).sum(), (seen == 2).sum()], "<i8")
-        n = len(answers)
+        answers = np.split(totals[inverse], np.cumsum([len(g) for g in grams])[:-1])
+        seen = totals[(totals > 0) & (known & LONGER == 0)]
+        statistics = [int(x) for x in (seen.sum(), len(seen), (seen == 1).sum(), (seen == 2).sum())]
         return pa.table({
             "pack": pa.array([*group["pack"].to_pylist(), None], pa.int64()),
             "bucket": pa.array(group["bucket"].to_pylist() + [group["bucket"][0].as_py()], pa.int32()),
-            "payload": pa.array([a.tobytes() for a in answers] + [None], pa.binary()),
-            "statistics": pa.array([None] * n + [statistics.tolist()], pa.list_(pa.int64())),
-            "often": pa.array([None] * n + [known[often].view(np.int64).tolist()], pa.list_(pa.int64())),
-            "often_counts": pa.array([None] * n + [totals[often].tolist()], pa.list_(pa.int64()))})
+            "payload": pa.array([squeeze(a) for a in answers] + [None], pa.binary()),
+            "statistics": pa.array([None] * len(answers) + [statistics], pa.list_(pa.int64()))})
 
-    sent = packs.mapInArrow(summarise, "bucket int, pack bigint, words binary, counts binary")
+    sent = packs.mapInArrow(summarise, "bucket int, pack bigint, steps binary, counts binary")
     return staged(sent.groupBy("bucket").applyInArrow(
-        total, "pack bigint, bucket int, payload binary, statistics array<bigint>, "
-               "often array<bigint>, often_counts array<bigint>"), "word-counts")
-
-
-def count_pairs(packs: DataFrame, states: np.ndarray, folds: int, least: float) -> DataFrame:
-    """Training counts of neighbouring frequent words: (before, after, n), from ``least`` up."""
-    shared = packs.sparkSession.sparkContext.broadcast(states)  # at most 1 / STATE_SHARE words
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        for batch in batches:
-            for pack in open_packs(batch):
-                tokens, sizes = tokens_of(pack)
-                learned = np.repeat(fold_of(pack.keys, folds) != 0, sizes)
-                at, found = lookup(known, tokens)
-                found &= learned
-                both = found[:-1] & found[1:] & (tokens[:-1] != END)
-                codes, counts = np.unique(at[:-1][both] * len(known) + at[1:][both], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(codes, pa.int64()), pa.array(counts, pa.int64())],
-                                                 names=["code", "n"])
-
-    return (packs.mapInArrow(pairs, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= least))
-
-
-def build_automaton(states: np.ndarray, counts: np.ndarray, pairs: list[tuple[int, int]],
-                    plain: np.ndarray) -> Automaton:
-    """Discounted arc probabilities, and backoff weights that make each state's words add up to one.
-
-    ``plain`` has the states' probabilities in the empty context.
-    """
-    codes = np.array([p[0] for p in pairs], dtype=np.int64)
-    n = np.array([p[1] for p in pairs], dtype=float)
-    before, after = codes // max(1, len(states)), codes % max(1, len(states))
-    share = np.maximum(n - 0.75, 0.1) / counts[before] if len(codes) else n
-    taken = np.bincount(before, weights=share, minlength=len(states))
-    freed = np.bincount(before, weights=plain[after] if len(codes) else n, minlength=len(states))
-    backoff = np.log(np.maximum(1 - taken, 1e-9) / np.maximum(1 - freed, 1e-9))
-    arcs = mix(states[before] * np.uint64(3) + states[after]) if len(codes) else np.zeros(0, np.uint64)
-    order = np.argsort(arcs)
-    return Automaton(states, backoff, arcs[order], np.log(share)[order])
+        total, "pack bigint, bucket int, payload binary, statistics array<bigint>"), "n-gram-counts")
 
 
 def score_texts(docs: DataFrame, folds: int = 10, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -166,56 +125,40 @@ def score_texts(docs: DataFrame, folds: int = 10, key: str = "doc_id", text: str
 
     Returns the key, ``held_out``, ``n_tokens`` (words and one end),
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score``
-    (word counts with a pseudo-count) and ``score`` (the automaton), both as
+    (word counts with a pseudo-count) and ``score`` (the trigram model), both as
     log10 probabilities.  All unseen words together count as one more word of
     the vocabulary.  A null text is empty: its only token is the end.  Repeated
     rows are scored and learned as often as they occur.
     """
     packs = pack_texts(docs, key, text)
-    counted = count_words(packs, folds)
-    summary = counted.where("pack IS NULL")
-    n, distinct, once, twice = (int(x or 0) for x in summary.agg(
+    counted = count_n_grams(packs, folds)
+    n, distinct, once, twice = (int(x or 0) for x in counted.where("pack IS NULL").agg(
         *(F.sum(F.get("statistics", F.lit(i))) for i in range(4))).first())
-    often = summary.select(F.explode(F.arrays_zip("often", "often_counts")).alias("w")).select("w.*").where(
-        F.col("often_counts") >= max(2, STATE_SHARE * n)).collect()
-    often = sorted((np.int64(r["often"]).view(np.uint64), r["often_counts"]) for r in often)
-    states = np.array([w for w, _ in often], dtype=np.uint64)
-    counts = np.array([c for _, c in often], dtype=float)
     discount = once / (once + 2 * twice) if once else 0.5
     unseen = max(discount * distinct, 0.5) / max(n, 1)  # mass that discounting frees for unseen words
 
-    def plain(c: np.ndarray) -> np.ndarray:
-        return np.where(c > 0, (c - discount) / max(n, 1) if distinct else 0.0, unseen)
-
-    least = max(2, ARC_SHARE * n)
-    pairs = [(r["code"], r["n"]) for r in count_pairs(packs, states, folds, least).collect()]
-    automaton = build_automaton(states, counts, pairs, plain(counts))
-    shared = packs.sparkSession.sparkContext.broadcast(automaton)
-
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in batches:
             for pack, answers in zip(open_packs(batch), batch.column(6).to_pylist(), strict=True):
                 tokens, sizes = tokens_of(pack)
-                words, inverse = np.unique(tokens, return_inverse=True)
+                grams, pairs, trigrams = n_grams(tokens)
+                inverse = np.unique(grams, return_inverse=True)[1]
                 answers = sorted((a["bucket"], a["payload"]) for a in answers)
-                c = np.concatenate([np.frombuffer(a, "<i8") for _, a in answers])
+                counts = np.concatenate([expand(a) for _, a in answers])[inverse].astype(float)
+                c, of_pairs, of_trigrams = np.split(counts, [len(tokens), len(tokens) + len(pairs)])
                 base = np.log10((c + PSEUDO_COUNT) / (n + PSEUDO_COUNT * (distinct + 1)))
-                worth = np.log(np.maximum(plain(c), 1e-300))[inverse]
-                at, is_state = lookup(model.states, tokens[:-1])
-                is_state &= tokens[:-1] != END
-                arc, has_arc = lookup(model.arcs, pair_hashes(tokens))
-                has_arc &= is_state
-                if len(model.states):
-                    worth[1:] += np.where(is_state, model.backoff[at], 0.0)
-                if len(model.arcs):
-                    worth[1:] = np.where(has_arc, model.arc_scores[arc], worth[1:])
+                worth = np.maximum(np.where(c > 0, (c - discount) / max(n, 1), unseen), 1e-300)
+                worth[pairs] = (of_pairs + PAIR_PRIOR * worth[pairs]) / (c[pairs - 1] + PAIR_PRIOR)
+                context = np.zeros(len(tokens))
+                context[pairs] = of_pairs
+                worth[trigrams] = (of_trigrams + TRIGRAM_PRIOR * worth[trigrams]) / (
+                    context[trigrams - 1] + TRIGRAM_PRIOR)
                 starts = np.cumsum(sizes) - sizes
                 yield pa.RecordBatch.from_arrays([
                     pa.array(pack.keys, pa.int64()), pa.array(fold_of(pack.keys, folds) == 0), pa.array(sizes),
-                    pa.array(np.add.reduceat((c > 0)[inverse].astype(np.int64), starts)),
-                    pa.array(np.full(len(sizes), n)), pa.array(np.add.reduceat(base[inverse], starts)),
-                    pa.array(np.add.reduceat(worth, starts) / np.log(10))], names=names)
+                    pa.array(np.add.reduceat((c > 0).astype(np.int64), starts)),
+                    pa.array(np.full(len(sizes), n)), pa.array(np.add.reduceat(base, starts)),
+                    pa.array(np.add.reduceat(np.log10(worth), starts))], names=names)
 
     names = [key, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     return with_answers(packs, counted.where("pack IS NOT NULL")).select(
@@ -225,5 +168,5 @@ def score_texts(docs: DataFrame, folds: int = 10, key: str = "doc_id", text: str
 
 
 def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Log-probabilities of every document under the backoff model; a tenth of the ids is held out."""
+    """Log-probabilities of every document under the trigram model; a tenth of the ids is held out."""
     return score_texts(read_table(spark, tables_dir, "documents"))
