@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 
+from triplake.llm import repeats
 from triplake.llm.common import read_table
 from triplake.llm.repeats import maximal_repeats, remove_repeats, repeated_passages
 
@@ -47,6 +48,24 @@ def test_random_texts_with_shared_and_periodic_passages(spark):
     assert got == want
 
 
+def test_passage_in_most_documents_is_spread_over_tasks(spark, monkeypatch):
+    pick = random.Random(3)
+
+    def words(size):
+        return "".join(pick.choice("abcdefgh ") for _ in range(size))
+
+    def bounded(texts, length):
+        assert len(texts) <= 1000
+        return maximal_repeats(texts, length)
+
+    passage = words(150)
+    docs = [(i, words(90) + passage[i % 7:] + words(90)) for i in range(3000)]
+    monkeypatch.setattr(repeats, "maximal_repeats", bounded)
+    df = spark.createDataFrame(docs, "doc_id long, text string").repartition(5)
+    got = {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in remove_repeats(df, 100).collect()}
+    assert got == brute_force(docs, 100)
+
+
 def test_repeated_rows_and_null_keys(spark):
     text = "".join(chr(97 + i * i % 26) + str(i) for i in range(80))
     df = spark.createDataFrame([(7, text), (7, text), (None, text)], "doc_id long, text string").repartition(3)

@@ -22,7 +22,17 @@ from pyspark.sql import functions as F
 
 from triplake.llm.common import read_table, staged
 from triplake.llm.hashing import hash_words, mix
-from triplake.llm.packs import PACK_COLUMNS, Pack, bucket_count, buckets_of, open_packs, pack_texts, with_answers
+from triplake.llm.packs import (
+    PACK_COLUMNS,
+    Pack,
+    bucket_count,
+    buckets_of,
+    expand,
+    open_packs,
+    pack_texts,
+    squeeze,
+    with_answers,
+)
 
 END = np.uint64(0x6A09E667F3BCC909)
 """Stands for the end of a text among the word hashes."""
@@ -59,18 +69,6 @@ def n_grams(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate([tokens & ~low, longer & ~low | LONGER]), pairs, trigrams
 
 
-def squeeze(numbers: np.ndarray) -> bytes:
-    """Small 64-bit numbers in few bytes: their first bytes together, then their second ones, and so on."""
-    planes = np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T)
-    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
-
-
-def expand(data: bytes) -> np.ndarray:
-    size = int.from_bytes(data[:8], "little")
-    planes = pa.decompress(data[8:], decompressed_size=8 * size, codec="zstd", asbytes=True)
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, size).T).view("<u8").ravel()
-
-
 def count_n_grams(packs: DataFrame, folds: int) -> DataFrame:
     """Training counts of the n-grams of each pack, and word statistics by bucket.
 

@@ -5,15 +5,18 @@ earlier: in a document with a smaller key, or earlier in the same one.
 
 Every window of ``length`` bytes is assigned to an *anchor*, the short piece
 inside it with the smallest hash, so equal windows have equal anchors.  Runs of
-windows with one anchor form a *snippet*.  Three steps find all repeats:
+windows with one anchor form a *snippet*.  These steps find all repeats:
 
-1. Snippets are compared by hash, in buckets by anchor.  Whole copies of an
-   earlier snippet are settled there.
+1. Snippets are compared by hash.  Whole copies of an earlier snippet are
+   settled there.
 2. Snippets that share an anchor but differ, at the edges of a shared passage,
    go through an enhanced suffix array.  A stack scan over the common-prefix
    lengths walks its interval tree; an interval whose occurrences differ in
    the character to their left is a maximal repeat, with all its occurrences.
-3. Each pack of documents gets its repeated ranges back and drops them.
+3. Where very many snippets share an anchor, at the edges of a passage that
+   stands in a large part of the corpus, their windows are compared by hash
+   instead, in buckets by window, so that no task takes them all.
+4. Each pack of documents gets its repeated ranges back and drops them.
 """
 
 from __future__ import annotations
@@ -28,7 +31,17 @@ from pyspark.sql import functions as F
 
 from triplake.llm.common import read_table, staged
 from triplake.llm.hashing import RangeHasher, mix
-from triplake.llm.packs import PACK_COLUMNS, Pack, bucket_count, buckets_of, open_packs, pack_texts, with_answers
+from triplake.llm.packs import (
+    PACK_COLUMNS,
+    Pack,
+    bucket_count,
+    buckets_of,
+    expand,
+    open_packs,
+    pack_texts,
+    squeeze,
+    with_answers,
+)
 
 PIECE = 32
 """Bytes of an anchor."""
@@ -39,6 +52,12 @@ SEGMENT = 1 << 19
 SNIPPETS = 4000
 """Snippets that one suffix array takes, about."""
 
+CROWD = 1000
+"""Snippets of one anchor that a suffix array takes at most."""
+
+COPIED, VARIED, CROWDED = 1, 1, 2
+"""Answers for a snippet, and for an anchor; 0 if there is nothing to do."""
+
 LAST = np.iinfo(np.int64).max
 """Orders rows without a key after all others."""
 
@@ -87,50 +106,94 @@ def order_keys(pack: Pack) -> np.ndarray:
     return np.array([LAST if key is None else key for key in pack.keys], dtype=np.int64)
 
 
+def by_bucket(hashes: np.ndarray, buckets: int) -> list[tuple[int, slice]]:
+    """The buckets that ascending hashes fall into, and where each one's hashes are."""
+    cuts = np.searchsorted(buckets_of(hashes, buckets), np.arange(buckets + 1)).tolist()
+    return [(b, slice(cuts[b], cuts[b + 1])) for b in range(buckets) if cuts[b] < cuts[b + 1]]
+
+
+def steps(ascending: np.ndarray) -> bytes:
+    return squeeze(np.diff(ascending, prepend=np.uint64(0)))
+
+
+def joined(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of a column of squeezed lists, and the row of each."""
+    lists = [expand(value.as_py()) for value in column]
+    return np.concatenate(lists), np.repeat(np.arange(len(lists)), [len(x) for x in lists])
+
+
+def joined_hashes(column: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.cumsum(expand(value.as_py())) for value in column])
+
+
+def repeated(hashes: np.ndarray, keys: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Whether the same hash also comes with a smaller key, or with the same key in a pack of smaller number."""
+    order = np.lexsort((numbers, keys, hashes))
+    found = np.zeros(len(hashes), dtype=bool)
+    found[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
+    return found
+
+
 def compare_snippets(packs: DataFrame, length: int, buckets: int) -> DataFrame:
-    """For each pack and bucket: hashes of snippets that repeat an earlier pack's, and of those to look into."""
+    """Answers for the distinct snippets of each pack, and after them for its distinct anchors, by ascending hash.
+
+    Snippets have the first ``buckets`` buckets and anchors as many after
+    these.  A pack sends one entry for an anchor, however many of its snippets share it.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for pack in open_packs(batch):
                 anchor, whole, _, _, doc = snippets(pack, length)
-                _, first = np.unique(whole, return_index=True)  # a pack speaks for its first occurrence only
-                first = first[np.argsort(anchor[first], kind="stable")]
-                cuts = np.searchsorted(buckets_of(anchor[first], buckets), np.arange(buckets + 1))
-                full = np.flatnonzero(np.diff(cuts))
+                wholes, first = np.unique(whole, return_index=True)  # a pack speaks for its first occurrence only
                 keys = order_keys(pack)[doc[first]]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(full.astype(np.int32)), pa.array([pack.number] * len(full), pa.int64()),
-                    *(pa.array([column[cuts[b]:cuts[b + 1]].tobytes() for b in full], pa.binary())
-                      for column in (anchor[first], whole[first], keys))],
-                    names=["bucket", "pack", "anchors", "wholes", "keys"])
+                anchors, example, sizes = np.unique(anchor[first], return_index=True, return_counts=True)
+                some = wholes[example] >> np.uint64(16)  # the smallest: enough to tell whether packs differ
+                rows = [(b, steps(wholes[at]), squeeze(keys[at]), None) for b, at in by_bucket(wholes, buckets)]
+                rows += [(b + buckets, steps(anchors[at]), squeeze(some[at]), squeeze(sizes[at]))
+                         for b, at in by_bucket(anchors, buckets)]
+                if rows:
+                    bucket, *columns = zip(*rows, strict=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(bucket, pa.int32()), pa.array([pack.number] * len(rows), pa.int64()),
+                         *(pa.array(column, pa.binary()) for column in columns)],
+                        names=["bucket", "pack", "hashes", "marks", "sizes"])
 
     def settle(group: pa.Table) -> pa.Table:
-        anchor, whole, key = (np.concatenate([np.frombuffer(v.as_buffer(), kind) for v in group[name]])
-                              for name, kind in (("anchors", np.uint64), ("wholes", np.uint64), ("keys", np.int64)))
-        numbers = group["pack"].to_numpy()
-        source = np.repeat(np.arange(len(numbers)), [len(v.as_buffer()) // 8 for v in group["anchors"]])
-        order = np.lexsort((numbers[source], key, whole, anchor))
-        anchor, whole, source = anchor[order], whole[order], source[order]
-        new_anchor = np.append(True, anchor[1:] != anchor[:-1])
-        new_whole = new_anchor | np.append(True, whole[1:] != whole[:-1])
-        family = np.cumsum(new_anchor) - 1
-        varied = np.bincount(family, weights=new_whole)[family] > 1
-        payloads = []
-        for chosen in (~new_whole, new_whole & varied):
-            by_source = np.argsort(source[chosen], kind="stable")
-            parts = np.split(whole[chosen][by_source],
-                             np.searchsorted(source[chosen][by_source], np.arange(1, len(numbers))))
-            payloads.append([part.tobytes() for part in parts])
-        rows = [i for i in range(len(numbers)) if payloads[0][i] or payloads[1][i]]
-        return pa.table({
-            "pack": pa.array(numbers[rows], pa.int64()), "bucket": group["bucket"].take(pa.array(rows, pa.int64())),
-            "payload": pa.array([{"copied": payloads[0][i], "varied": payloads[1][i]} for i in rows],
-                                pa.struct([("copied", pa.binary()), ("varied", pa.binary())]))})
-
-    sent = packs.mapInArrow(send, "bucket int, pack bigint, anchors binary, wholes binary, keys binary")
-    return sent.groupBy("bucket").applyInArrow(
-        settle, "pack bigint, bucket int, payload struct<copied: binary, varied: binary>")
+        hashes = joined_hashes(group["hashes"])
+        marks, source = joined(group["marks"])
+        if group["bucket"][0].as_py() < buckets:
+            answers = repeated(hashes, marks.view(np.int64), group["pack"].to_numpy()[source]) * COPIED
+        else:
+            sizes, _ = joined(group["sizes"])
+            order = np.argsort(hashes, kind="stable")
+            first = np.flatnonzero(np.append(True, hashes[order[1:]] != hashes[order[:-1]]))
+            varied = ((np.minimum.reduceat(marks[order], first) != np.maximum.reduceat(marks[order], first))
+                      | (np.maximum.reduceat(sizes[order], first) > 1))
+            many = np.add.reduceat(sizes[order], first) > CROWD
+            answers = np.zeros(len(hashes), dtype=np.int64)
+            answers[order] = np.repeat(np.where(varied, np.where(many, CROWDED, VARIED), 0),
+                                       np.diff(np.append(first, len(order))))
+        parts = np.split(answers, np.flatnonzero(np.diff(source)) + 1)
+        return pa.table({"pack": group["pack"], "bucket": group["bucket"],
+                         "payload": pa.array([squeeze(part) for part in parts], pa.binary())})
+
+    sent = packs.mapInArrow(send, "bucket int, pack bigint, hashes binary, marks binary, sizes binary")
+    return sent.groupBy("bucket").applyInArrow(settle, "pack bigint, bucket int, payload binary")
+
+
+def windows_of(pack: Pack, start: np.ndarray, stop: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first byte of every window inside the given snippets of a pack."""
+    hashes, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for part in range(0, len(start), 2000):
+        first, last = start[part:part + 2000], stop[part:part + 2000]
+        sizes, counts = last - first, last - first - length + 1
+        inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        at = inside + np.repeat(np.cumsum(sizes) - sizes, counts)
+        text = b"".join([pack.data[a:b] for a, b in zip(first.tolist(), last.tolist(), strict=True)])
+        hashes.append(RangeHasher(np.frombuffer(text, np.uint8))(at, at + length))
+        places.append(inside + np.repeat(first, counts))
+    return np.concatenate(hashes), np.concatenate(places)
 
 
 def merge_ranges(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -232,26 +295,53 @@ def _remove(docs, length, key, text, column, result, note=None) -> DataFrame:
     buckets = bucket_count(packs)
 
     def settle_packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Ranges that copy whole snippets, and the text of snippets to look into."""
+        """Ranges that copy whole snippets, the text of snippets to look into, and the windows of crowded ones."""
         for batch in batches:
             for pack, answers in zip(open_packs(batch), batch.column(6).to_pylist(), strict=True):
                 anchor, whole, start, stop, doc = snippets(pack, length)
-                copied, varied = (np.frombuffer(b"".join(a["payload"][kind] for a in answers or []), np.uint64)
-                                  for kind in ("copied", "varied"))
+                wholes, first, which = np.unique(whole, return_index=True, return_inverse=True)
+                answers = sorted((a["bucket"], a["payload"]) for a in answers or [])
+                found = np.concatenate([np.zeros(0, np.uint64), *(expand(a) for _, a in answers)])
+                gone = found[:len(wholes)][which] == COPIED
                 later = np.ones(len(whole), dtype=bool)
-                later[np.unique(whole, return_index=True)[1]] = False
-                gone = later | np.isin(whole, copied)
-                ranges = merge_ranges(start[gone], stop[gone])
-                look = np.flatnonzero(~later & np.isin(whole, varied))
+                later[first] = False
+                gone |= later
+                state = found[len(wholes):][np.unique(anchor, return_inverse=True)[1]]
+                look, crowd = (np.flatnonzero(~gone & (state == kind)) for kind in (VARIED, CROWDED))
                 keys = order_keys(pack)
+                hashes, places = windows_of(pack, start[crowd], stop[crowd], length)
+                hashes, once = np.unique(hashes, return_index=True)
+                again = np.delete(places, once)
+                places = places[once]
+                ranges = merge_ranges(np.append(start[gone], again), np.append(stop[gone], again + length))
                 n = len(look)
+                nothing = [None] * (n + 1)
                 yield pa.RecordBatch.from_arrays([
                     pa.array([pack.number] * (n + 1)),
                     pa.array([None, *anchor[look].view(np.int64).tolist()], pa.int64()),
                     pa.array([0, *start[look].tolist()]), pa.array([0, *keys[doc[look]].tolist()]),
                     pa.array([np.concatenate(ranges).astype("<i8").tobytes(),
-                              *(pack.data[a:b] for a, b in zip(start[look], stop[look], strict=True))], pa.binary())],
-                    names=["pack", "anchor", "start", "key", "payload"])
+                              *(pack.data[a:b] for a, b in zip(start[look], stop[look], strict=True))], pa.binary()),
+                    pa.array(nothing, pa.int32()), *(pa.array(nothing, pa.binary()) for _ in range(3))], names=fields)
+                if len(hashes):
+                    owners = keys[np.searchsorted(np.cumsum(pack.sizes), places, "right")]
+                    parts = by_bucket(hashes, 4 * buckets)
+                    nothing = [None] * len(parts)
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array([pack.number] * len(parts)), *(pa.array(nothing, pa.int64()) for _ in range(3)),
+                        pa.array(nothing, pa.binary()), pa.array([b for b, _ in parts], pa.int32()),
+                        pa.array([steps(hashes[at]) for _, at in parts], pa.binary()),
+                        pa.array([squeeze(owners[at]) for _, at in parts], pa.binary()),
+                        pa.array([squeeze(places[at]) for _, at in parts], pa.binary())], names=fields)
+
+    def compare_windows(group: pa.Table) -> pa.Table:
+        owners, source = joined(group["owners"])
+        places = joined(group["places"])[0].view(np.int64)
+        again = repeated(joined_hashes(group["windows"]), owners.view(np.int64), group["pack"].to_numpy()[source])
+        parts = np.split(places[again], np.searchsorted(source[again], np.arange(1, len(group))))
+        return pa.table({"pack": group["pack"], "bucket": group["bucket"],
+                         "payload": pa.array([np.concatenate(merge_ranges(part, part + length)).astype("<i8").tobytes()
+                                              for part in parts], pa.binary())})
 
     def look_into(group: pa.Table) -> pa.Table:
         texts = group["payload"].to_pylist()
@@ -292,15 +382,20 @@ def _remove(docs, length, key, text, column, result, note=None) -> DataFrame:
                                                   *map(pa.array, zip(*rows, strict=True)),
                                                   pa.array(pack.notes, pa.string())], names=names)
 
+    fields = ["pack", "anchor", "start", "key", "payload", "bucket", "windows", "owners", "places"]
     names = [key, column.split()[0], "n_bytes", "n_removed", "n_spans", "note"]
     columns = [*PACK_COLUMNS, "answers"]
     settled = staged(with_answers(packs, compare_snippets(packs, length, buckets)).select(*columns).mapInArrow(
-        settle_packs, "pack bigint, anchor bigint, start bigint, key bigint, payload binary"), "repeats")
+        settle_packs, "pack bigint, anchor bigint, start bigint, key bigint, payload binary, "
+                      "bucket int, windows binary, owners binary, places binary"), "repeats")
     varied = settled.where("anchor IS NOT NULL")
     groups = max(buckets, varied.count() // SNIPPETS)
-    edges = varied.withColumn("bucket", F.pmod("anchor", F.lit(groups)).cast("int")).groupBy("bucket").applyInArrow(
+    edges = varied.select("pack", "anchor", "start", "key", "payload").withColumn("bucket", F.pmod("anchor", F.lit(groups)).cast("int")).groupBy("bucket").applyInArrow(
         look_into, "pack bigint, bucket int, payload binary")
-    ranges = settled.where("anchor IS NULL").select("pack", F.lit(0).alias("bucket"), "payload").union(edges)
+    crowded = settled.where("windows IS NOT NULL").select("pack", "bucket", "windows", "owners", "places").groupBy(
+        "bucket").applyInArrow(compare_windows, "pack bigint, bucket int, payload binary")
+    ranges = settled.where("anchor IS NULL AND windows IS NULL").select(
+        "pack", F.lit(0).alias("bucket"), "payload").union(edges).union(crowded)
     return with_answers(packs, ranges).select(*columns).mapInArrow(
         finish, f"{key} bigint, {column}, n_bytes bigint, n_removed bigint, n_spans bigint, note string")
 
