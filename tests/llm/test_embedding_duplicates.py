@@ -7,7 +7,7 @@ import os
 import numpy as np
 
 from triplake.llm.common import read_table
-from triplake.llm.embedding_duplicates import SmallWorld, link_vectors, near_duplicate_vectors
+from triplake.llm.embedding_duplicates import SmallWorld, count_links, link_vectors, near_duplicate_vectors
 from test_near_duplicates import plain_components
 
 
@@ -38,8 +38,26 @@ def test_graph_finds_links_in_crowds():
     vectors = np.concatenate([crowd, pick.normal(size=(4000, 32))])
     vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True))[pick.permutation(len(vectors))].astype("f4")
     true = int((vectors @ vectors.T >= 0.9).sum())
-    found = SmallWorld(vectors).audited(vectors, 0.9)
-    assert 0.99 * true <= len(found[0]) <= true
+    found = sum(len(q) for q, _, _ in SmallWorld(vectors).audited(vectors, 0.9))
+    assert 0.99 * true <= found <= true
+
+
+def test_crowd_is_counted_in_blocks():
+    pick = np.random.default_rng(8)
+    vectors = np.concatenate([pick.normal(size=16) + 0.05 * pick.normal(size=(5000, 16)), pick.normal(size=(3000, 16))])
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True))[pick.permutation(len(vectors))]
+    linked = vectors @ vectors.T >= 0.9
+    np.fill_diagonal(linked, False)
+    graph = SmallWorld(vectors.astype("f4"))
+    assert max(len(q) for q, _, _ in graph.audited(vectors.astype("f4"), 0.9)) < linked.sum() / 4
+    copies = np.ones(len(vectors), dtype=int)
+    n, low = count_links(graph, vectors, vectors, np.arange(len(vectors)), copies, 0.9)
+    assert (n <= linked.sum(axis=1)).all() and n.sum() >= 0.999 * linked.sum()
+    crowd = np.flatnonzero(linked.sum(axis=1) > 1000)
+    assert (low[crowd] == low[crowd[0]]).all() and low[crowd[0]] <= crowd[0]
+    n, _ = count_links(graph, vectors, vectors[:500], None, np.ones(len(vectors) + 500, dtype=int), 0.9)
+    true = vectors[:500] @ vectors.T >= 0.9
+    assert 0.999 * true.sum() <= n[len(vectors):].sum() == n[:len(vectors)].sum() <= true.sum()
 
 
 def test_odd_rows(spark):

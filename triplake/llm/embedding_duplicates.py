@@ -2,17 +2,20 @@
 
 Vectors are dealt to shards, and each shard builds a hierarchical navigable
 small-world graph once.  Every shard then answers the vectors of every shard:
-a beam descends the graph towards each query.  A beam that is full of links
-widens until it reaches past them, and a sample of queries is checked against
-all vectors of the shard; while it misses links, every beam widens.  Links are
-confirmed in double precision.
+a beam descends the graph towards each query.  A query whose beam is full of
+links is compared with all vectors of the shard instead.  A sample of queries
+is checked so too; while it misses links, every beam widens.  Links near the
+threshold are confirmed in double precision.
 
 Equal vectors are one node from the start.  A task returns how many links each
-vector has and which component it belongs to there, never its pairs.
+vector has and which component it belongs to there, never its pairs, and it
+counts them block by block: a crowd of similar vectors has too many to hold.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +35,9 @@ NEIGHBOURS = 16
 
 BUILD_BEAM = 48
 FIRST_BEAM = 32
+LAST_BEAM = 128
+"""If this beam still misses links, all queries are compared with all vectors."""
+
 AUDITED = 64
 """Queries of each search that are also answered exhaustively."""
 
@@ -174,31 +180,87 @@ class SmallWorld:
         return beam_search(queries, self.vectors, self.levels[0], self._enter(queries, 0, len(self.vectors)),
                            min(beam, len(self.vectors)))
 
-    def within(self, queries: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """All (query, node) pairs of at least this similarity that beams find; full beams widen."""
-        pairs, todo = [], np.arange(len(queries))
-        while len(todo):
-            step, wider = max(1, min(1024, (1 << 25) // len(self.vectors), (1 << 21) // beam)), []
+    def within(self, queries: np.ndarray, least: float, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Blocks of (query, node) pairs of at least this similarity, and the queries that are compared with every node.
+
+        Queries with fewer links than ``beam`` come first, while that list is still empty.
+        """
+        todo, size = np.arange(len(queries)), len(self.vectors)
+        if beam < size and beam <= LAST_BEAM:
+            step, crowded = max(1, min(1024, (1 << 25) // size)), [todo[:0]]
             for part in range(0, len(todo), step):
                 rows = todo[part:part + step]
                 found, scores = self.search(queries[rows], beam)
-                full = (scores[:, -1] >= least) & (found.shape[1] < len(self.vectors))
-                wider.append(rows[full])
+                full = (scores >= least).sum(axis=1) >= beam
+                crowded.append(rows[full])
                 q, k = np.nonzero((scores >= least) & ~full[:, None])
-                pairs.append((rows[q], found[q, k]))
-            todo, beam = np.concatenate(wider), beam * 4
-        return tuple(np.concatenate(column) for column in zip(*pairs, strict=True)) if pairs else (
-            np.zeros(0, np.int64), np.zeros(0, np.int64))
-
-    def audited(self, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+                yield rows[q], found[q, k], todo[:0]
+            todo = np.concatenate(crowded)
+        step = max(1, (1 << 22) // max(1, size))
+        for part in range(0, len(todo), step):
+            rows = todo[part:part + step]
+            q, node = np.nonzero(queries[rows] @ self.vectors.T >= least)
+            yield rows[q], node, todo
+
+    def audited(self, queries: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """As ``within``, with beams wide enough that a sample of queries misses almost no link."""
         beam, sample = FIRST_BEAM, np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
         true = int((queries[sample] @ self.vectors.T >= least).sum())
-        while beam < len(self.vectors) and len(self.within(queries[sample], least, beam)[0]) < AUDIT_RECALL * true:
+        while beam <= LAST_BEAM and sum(len(q) for q, _, _ in self.within(queries[sample], least, beam)
+                                        ) < AUDIT_RECALL * true:
             beam *= 2
         return self.within(queries, least, beam)
 
 
+def join_groups(low: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``low`` has the smallest member of each node's group; the same after joining the groups of each pair."""
+    while True:
+        x, y = low[a], low[b]
+        apart = x != y
+        if not apart.any():
+            return low
+        a, b, x, y = a[apart], b[apart], x[apart], y[apart]
+        np.minimum.at(low, np.maximum(x, y), np.minimum(x, y))
+        while (low[low] != low).any():
+            low = low[low]
+
+
+def count_links(graph: SmallWorld, exact: np.ndarray, wanted: np.ndarray, own: np.ndarray | None,
+                copies: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links of each node and query, weighted by ``copies``, and the smallest member of its group.
+
+    Nodes come first, then queries.  If the queries are the nodes themselves,
+    ``own`` has the node of each, and a link found from either side counts once for both.
+    """
+    size = len(exact)
+    n, low = np.zeros(len(copies)), np.arange(len(copies))
+    place = np.arange(size, len(copies)) if own is None else own
+    complete = np.zeros(len(copies), dtype=bool)
+    few: list[np.ndarray] = []  # pairs of nodes with few links, to be counted once
+    for q, node, crowded in graph.audited(wanted.astype(np.float32), threshold - 1e-5):
+        sure = np.ones(len(q), dtype=bool)
+        for i in range(0, len(q), 65536):
+            part = slice(i, i + 65536)
+            sure[part] = np.einsum("nd,nd->n", wanted[q[part]], exact[node[part]]) >= threshold
+        if own is not None:
+            complete[place[crowded]] = True
+            sure &= place[q] != node
+        a, b = place[q[sure]], node[sure]
+        low = join_groups(low, a, b)
+        if own is None:
+            n += np.bincount(a, copies[b], len(n)) + np.bincount(b, copies[a], len(n))
+        elif len(crowded):
+            n += np.bincount(a, copies[b], len(n))
+            few.append((b * size + a)[~complete[b]])
+        else:
+            few += [a * size + b, b * size + a]
+    if few:
+        codes = np.unique(np.concatenate(few))
+        a, b = codes // size, codes % size
+        n += np.bincount(a, np.where(complete[a], 0, copies[b]), len(n))
+    return n.astype(np.int64), low
+
+
 def unit_rows(table: pa.Table) -> np.ndarray:
     width = len(table["vector"][0])
     return table["vector"].combine_chunks().flatten().to_numpy().reshape(-1, width)
@@ -266,32 +328,17 @@ def link_vectors(rows: DataFrame, threshold: float = 0.9, key: str = "vec_id", v
                                               "<i4").reshape(size, width).astype(np.int64))
             offset += 4 * width
         ids, own_ids = queries["id"].to_numpy(), index["id"].to_numpy()
-        q, node = graph.audited(wanted.astype(np.float32), threshold - 1e-5)
-        sure = np.concatenate([np.einsum("nd,nd->n", wanted[q[i:i + 65536]], exact[node[i:i + 65536]]) >= threshold
-                               for i in range(0, len(q), 65536)] or [np.zeros(0, dtype=bool)])
-        q, node = q[sure], node[sure]
-        a, b = ids[q], own_ids[node]
-        if index["shard"][0].as_py() == queries["other"][0].as_py():  # found from either side
-            both = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)])[:, a != b], axis=1)
-            a, b = both
-        if not len(a):
-            return empty
-        everyone = np.unique(np.concatenate([a, b]))
-        copies = dict(zip(np.concatenate([ids, own_ids]).tolist(),
-                          np.concatenate([queries["copies"].to_numpy(), index["copies"].to_numpy()]).tolist()))
-        weight = np.array([copies[i] for i in everyone.tolist()])
-        a, b = np.searchsorted(everyone, a), np.searchsorted(everyone, b)
-        n = (np.bincount(a, weights=weight[b], minlength=len(everyone))
-             + np.bincount(b, weights=weight[a], minlength=len(everyone)))
-        low = np.arange(len(everyone))
-        while True:  # smallest member by repeated relabelling
-            before = low.copy()
-            np.minimum.at(low, a, low[b])
-            np.minimum.at(low, b, low[a])
-            low = low[low]
-            if (low == before).all():
-                break
-        return pa.table({"id": everyone, "n": n.astype(np.int64), "low": everyone[low]})
+        own = None
+        if index["shard"][0].as_py() == queries["other"][0].as_py():
+            order = np.argsort(own_ids)
+            own = order[np.searchsorted(own_ids[order], ids)]
+            everyone, copies = own_ids, index["copies"].to_numpy()
+        else:
+            everyone = np.concatenate([own_ids, ids])
+            copies = np.concatenate([index["copies"].to_numpy(), queries["copies"].to_numpy()])
+        n, low = count_links(graph, exact, wanted, own, copies, threshold)
+        linked = n > 0
+        return pa.table({"id": everyone[linked], "n": n[linked], "low": everyone[low[linked]]})
 
     links = staged(asked.groupBy("width", "shard", "other").cogroup(asking.groupBy("width", "shard", "other"))
                    .applyInArrow(answer, "id bigint, n bigint, low bigint"), "vector-links")
