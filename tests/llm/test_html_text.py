@@ -21,6 +21,12 @@ PAGES = {
               "Name     No\nAl       1   x\nBarbara  20\n\nz"),
     "pre": ("<pre>a  b\n  c</pre>d &amp; &lt;e&gt; &eacute;", "a  b\n  c\n\nd & <e> é"),
     "nested table": ("<table><tr><td><table><tr><td>a<td>b</table><td>c</table>", "a  b  c"),
+    "open head": ("<html><head><title>T</title><p>Hello", "Hello"),
+    "text after open head": ("<head><meta charset=utf-8> <style>p{}</style>Hello <b>you</b>", "Hello you"),
+    "form in row": ("<table><tr><td>a</td><form><td>b</td></form><td>c</td></tr></table>", "a  b  c"),
+    "text beside cells": ("<table><tr><td>a</td><div>b</div></tr></table>", "a  b"),
+    "shown": ("<p>a<span aria-hidden=true>b</span> <textarea>c</textarea> <math><mi>x</mi></math> "
+              "<select><option>d<option>e</select> f</p>", "ab c x\nd\ne\nf"),
     "stray": ("</p></div>a<td>b</td></table>c", "a\nb\nc"),
 }
 

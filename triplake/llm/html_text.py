@@ -19,12 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from triplake.llm.common import read_table
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("audio canvas datalist head iframe math noscript object script select style svg template "
-                   "textarea title video".split())
+HIDDEN = frozenset("annotation annotation-xml audio canvas datalist head iframe noscript object script style svg "
+                   "template title video".split())
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
+"""What can stand in a head; anything else ends it."""
 PARAGRAPHS = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
 """Blocks with a blank line before and after."""
 BLOCKS = PARAGRAPHS | frozenset("address article aside body caption center dd details div dt fieldset figcaption footer "
-                                "form header hgroup html li main menu nav section summary "
+                                "form header hgroup html li main menu nav optgroup option section summary "
                                 "tbody td tfoot th thead tr".split())
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
           "tr": ({"tr", "td", "th", "caption"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
@@ -56,10 +58,10 @@ class Renderer(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         top = self.open[-1]
-        if tag == "body" and any(e.tag == "head" for e in self.open):
+        if (top.tag == "head" and tag not in IN_HEAD) or (tag == "body" and any(e.tag == "head" for e in self.open)):
             self._close_through({"head"}, set())
             top = self.open[-1]
-        if tag in BLOCKS and tag not in ("td", "th", "tr", "li"):
+        if tag in BLOCKS and tag not in ("td", "th", "tr", "li", "option", "optgroup"):
             self._close_through({"p"}, {"td", "th", "table", "li", "div", "button"})
         if tag in CLOSES:
             closed, stop = CLOSES[tag]
@@ -75,7 +77,7 @@ class Renderer(HTMLParser):
                 top.parts.append(([], 1))
             return
         given = dict(attrs) if attrs else {}
-        hidden = (top.hidden or tag in HIDDEN or "hidden" in given or given.get("aria-hidden") == "true"
+        hidden = (top.hidden or tag in HIDDEN or "hidden" in given
                   or bool(given.get("style") and UNSEEN_STYLE.search(given["style"])))
         start = given.get("start") or ""
         self.open.append(Element(tag, hidden, top.pre or tag == "pre",
@@ -92,6 +94,8 @@ class Renderer(HTMLParser):
                                                                                   "tfoot", "body", "html") else set())
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip():
+            self._close_through({"head"}, set())
         if not self.open[-1].hidden:
             self.open[-1].parts.append(data)
 
@@ -116,11 +120,12 @@ class Renderer(HTMLParser):
             return
         lines = layout(element.parts, element.pre)
         if tag in ("td", "th"):
-            if parent.tag == "tr":
-                parent.cells.append(lines)
+            row = next((e for e in reversed(self.open) if e.tag in ("tr", "td", "th", "table")), parent)
+            if row.tag == "tr":  # a form may stand between them
+                row.cells.append(lines)
                 return
         elif tag == "tr":
-            row = element.cells or ([lines] if lines else [])
+            row = element.cells + ([lines] if lines else [])
             table = next((e for e in reversed(self.open) if e.tag == "table"), None)
             if table is not None:
                 table.cells.append(row)
