@@ -1,26 +1,14 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the test tables."""
+"""One local Spark session for all tests."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
-import os
 import tempfile
-from decimal import Decimal
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 from triplake.session import configure
 
-TABLES = ["hv_trips", "fhv_trips", "green_trips", "yellow_trips", "taxi_zones",
-          "raw_csv_lines", "file_listing"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -35,51 +23,3 @@ def spark():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="triplake-ckpt-"))
     configure(session)
     yield session
-
-
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return ("t", v.isoformat())
-    if isinstance(v, dt.date):
-        return ("d", v.isoformat())
-    if isinstance(v, Decimal):
-        v = float(v)
-    if isinstance(v, bool):
-        return ("b", v)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("f", "nan")
-        return ("f", round(v, 6))
-    if isinstance(v, int):
-        return ("f", float(v))
-    if isinstance(v, (list, tuple)):
-        return ("l", tuple(_norm(x) for x in v))
-    if v is None:
-        return ("n", "")
-    return ("s", str(v))
-
-
-def normalise(rows) -> list[tuple]:
-    return sorted(tuple(_norm(v) for v in r) for r in rows)
-
-
-def assert_same_rows(df, con, sql: str, ordered: bool = False):
-    got = [tuple(r) for r in df.collect()]
-    want = con.execute(sql).fetchall()
-    assert len(df.columns) == len(con.execute(sql).description)
-    if ordered:
-        assert [tuple(_norm(v) for v in r) for r in got] == [tuple(_norm(v) for v in r) for r in want]
-    else:
-        assert normalise(got) == normalise(want)

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from support import data_dir
 from triplake.functions import csvtext
 from triplake.plans import highvolume, landed
 from triplake.session import local_path, run_folder

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import landed_rules as ref
-from conftest import data_dir, duck_for, normalise
+from support import data_dir, duck_for, normalise
 from triplake import schemas
 from triplake.jobs import backfill, database, landing, layout, reload, tables, validate, warehouse
 from triplake.plans import forhire

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import landed_rules as ref
-from conftest import data_dir, normalise
+from support import data_dir, normalise
 from triplake.plans import landed
 from triplake.sources.landed import LandedFiles
 

@@ -8,7 +8,7 @@ import io
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from support import data_dir
 from triplake.operators import joins
 from triplake.plans import forhire, green, highvolume
 from triplake.plans.landed import row_ordinals

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck_for
+from support import assert_same_rows, data_dir, duck_for
 from triplake.plans import forhire, green, highvolume, services
 
 CASES = [

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import landed_rules as ref
-from conftest import data_dir, duck_for
+from support import data_dir, duck_for
 from triplake.plans import forhire, highvolume, services
 from triplake.session import run_folder
 from triplake.sources import urls

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 import landed_rules as ref
-from conftest import data_dir, normalise
+from support import data_dir, normalise
 from triplake.session import local_path, run_folder
 from triplake.sources.tables import TripTables
 from triplake.streaming import arrivals
