@@ -46,6 +46,39 @@ Ending = tuple[bytes, list[tuple[int, int]], list[tuple[int, int]]]
 that end the text there: those inside a word, and those that end one."""
 
 
+class MergeRules:
+    """Tells which tokens can stand side by side; ``vocab`` and ``merges`` are those of a tokenizer file."""
+
+    def __init__(self, vocab: dict[str, int], merges: list[str] | list[list[str]]):
+        self.rank: dict[tuple[int, int], int] = {}
+        self.parts: dict[int, tuple[int, int, int]] = {}
+        for rank, pair in enumerate(merges):
+            left, right = pair if isinstance(pair, list) else pair.split(" ")
+            self.rank[vocab[left], vocab[right]] = rank
+            self.parts[vocab[left + right]] = (rank, vocab[left], vocab[right])
+        self.known: dict[tuple[int, int], bool] = {}
+
+    def may_follow(self, left: int, right: int) -> bool:
+        """Whether the tokens stand side by side in the encoding of their joined text."""
+        known = self.known.get((left, right))
+        if known is None:
+            known = self.known[left, right] = self._never_merge(left, right)
+        return known
+
+    def _never_merge(self, left: int, right: int) -> bool:
+        before = len(self.rank)  # the border symbols stand side by side until a merge of this rank
+        while True:
+            if self.rank.get((left, right), before) < before:
+                return False
+            a, b = self.parts.get(left), self.parts.get(right)
+            if a is None and b is None:
+                return True
+            if b is None or a is not None and a[0] > b[0]:
+                before, left = a[0], a[2]
+            else:  # among equal merges the leftmost runs first, so the border pair goes ahead
+                before, right = b[0] + 1, b[1]
+
+
 class PrefixEncoder:
     """Encodes text with a vocabulary given as the JSON text of its tokenizer file."""
 
@@ -68,37 +101,11 @@ class PrefixEncoder:
             raw = bytes(symbols[c] for c in (token.removesuffix(end) if ends else token))
             (self.final if ends else self.inner)[raw] = number
             self.length[number] = len(raw)
-        self.rank: dict[tuple[int, int], int] = {}
-        self.parts: dict[int, tuple[int, int, int]] = {}
-        for rank, pair in enumerate(spec["model"]["merges"]):
-            left, right = pair if isinstance(pair, list) else pair.split(" ")
-            self.rank[vocab[left], vocab[right]] = rank
-            self.parts[vocab[left + right]] = (rank, vocab[left], vocab[right])
+        self.rules = MergeRules(vocab, spec["model"]["merges"])
         self.starts = {token[:size] for token in [*self.inner, *self.final] for size in range(len(token) + 1)}
         self.endings: dict[bytes, Ending] = {}
-        self.follows: dict[tuple[int, int], bool] = {}
         self.words: dict[str, bytes] = {}
 
-    def may_follow(self, left: int, right: int) -> bool:
-        """Whether the tokens stand side by side in the encoding of their joined text."""
-        known = self.follows.get((left, right))
-        if known is None:
-            known = self.follows[left, right] = self._never_merge(left, right)
-        return known
-
-    def _never_merge(self, left: int, right: int) -> bool:
-        before = len(self.rank)  # the border symbols stand side by side until a merge of this rank
-        while True:
-            if self.rank.get((left, right), before) < before:
-                return False
-            a, b = self.parts.get(left), self.parts.get(right)
-            if a is None and b is None:
-                return True
-            if b is None or a is not None and a[0] > b[0]:
-                before, left = a[0], a[2]
-            else:  # among equal merges the leftmost runs first, so the border pair goes ahead
-                before, right = b[0] + 1, b[1]
-
     def _ending(self, text: bytes) -> Ending:
         end = text
         while end not in self.starts:
@@ -111,7 +118,7 @@ class PrefixEncoder:
     def encode_words(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, bytes]]:
         """Token ids of distinct non-empty words, in a depth-first walk of their trie."""
         last, ends, previous = [-1], [self._ending(b"")], b""  # last[i]: the token that ends the first i bytes
-        endings, follows, length, packed = self.endings, self.follows, self.length, self.packed
+        endings, follows, length, packed = self.endings, self.rules.known, self.length, self.packed
         for word in sorted(words):
             size = len(word)
             shared, most = 0, min(len(last), size) - 1
@@ -126,23 +133,24 @@ class PrefixEncoder:
                         break
                     pair = last[stop - width], token
                     fits = follows.get(pair)
-                    if self.may_follow(*pair) if fits is None else fits:
+                    if self.rules.may_follow(*pair) if fits is None else fits:
                         break
                 else:
                     raise ValueError(f"the vocabulary has no token for byte {word[stop - 1]}")
                 if stop < size:
                     last.append(token)
                     ends.append(end)
-            ids, at = packed[token], size - length[token]
+            ids, at = [packed[token]], size - length[token]
             while at:
-                ids = packed[last[at]] + ids
+                ids.append(packed[last[at]])
                 at -= length[last[at]]
-            yield word, ids
+            ids.reverse()
+            yield word, b"".join(ids)
             previous = word
 
     def _learn(self, chunks: set[str]) -> None:
         """Encode unseen blank-free chunks of text into ``self.words``."""
-        for known in (self.words, self.follows, self.endings):
+        for known in (self.words, self.rules.known, self.endings):
             if len(known) > MAX_CACHED:
                 known.clear()
         plain, pieces = {}, {}
