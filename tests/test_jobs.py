@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import gzip
 import os
 
 import pytest
@@ -138,30 +139,60 @@ def test_validation_writes_clean_rows_for_every_layout(spark):
     assert spark.read.parquet(f"{out}/quarantine").count() == len(schemas.SERVICES)
 
 
-def test_backfill_plan_and_copy(spark, tmp_path):
-    # Made-up source files for the test: three monthly files of one line each.
-    source = tmp_path / "source" / "green"
-    source.mkdir(parents=True)
-    for m in (1, 2, 3):
-        (source / f"green_tripdata_2019-{m:02d}.csv.gz").write_bytes(
-            __import__("gzip").compress(f"a,b\r\n{m},x\r\n".encode()))
-    listing = spark.createDataFrame(
-        [(f"file://{source}/green_tripdata_2019-{m:02d}.csv.gz", "source") for m in (1, 2, 3)],
-        "path string, store string")
+# Source text made up for the tests: a byte-order mark, carriage returns, blank and repeated lines, spaces.
+SOURCE_LINES = ["\ufeffa,b\r", "", "1,x \r", "1,x \r", ' "q,\u00e9" ', "\ufeff", ""]
+
+
+def source_listing(spark, folder, months):
+    folder.mkdir(parents=True)
+    for m in months:
+        text = "".join(f"{line}\n" for line in [*SOURCE_LINES, str(m)])
+        (folder / f"green_tripdata_2019-{m:02d}.csv.gz").write_bytes(gzip.compress(text.encode()))
+    return spark.createDataFrame(
+        [(f"file://{folder}/green_tripdata_2019-{m:02d}.csv.gz", "source") for m in months], "path string, store string")
+
+
+def test_backfill_copies_missing_files_unchanged(spark, tmp_path):
+    listing = source_listing(spark, tmp_path / "source" / "green", [1, 2, 3])
+    gone = spark.createDataFrame([(f"file://{tmp_path}/none/green/green_tripdata_2019-05.csv.gz", "source")], listing.schema)
+    recorded = spark.createDataFrame([("lake/green/green_tripdata_2019-03.csv.gz", "lake")], listing.schema)
+    grid = (["green"], [2019], [1, 2, 3, 4, 5])
     lake_root = str(tmp_path / "lake")
-    layout_ok = backfill.backfill(spark, listing, lake_root, ["green"], [2019], [1, 2, 3, 4]).collect()
-    assert {(r["month"], r["status"]) for r in layout_ok} == {(1, "loaded"), (2, "loaded"), (3, "loaded"),
-                                                           (4, "not_found")}
-    again = backfill.backfill(spark, listing, lake_root, ["green"], [2019], [1, 2, 3, 4]).collect()
-    assert {(r["month"], r["status"]) for r in again} == {(1, "skipped"), (2, "skipped"), (3, "skipped"),
-                                                       (4, "not_found")}
-    copied = spark.read.option("lineSep", "\n").text(f"{lake_root}/green/green_tripdata_2019-02.csv.gz")
-    assert sorted(r[0] for r in copied.collect()) == ["2,x\r", "a,b\r"]
+    first = backfill.backfill(spark, listing.union(gone).union(recorded), lake_root, *grid)
+    assert {(r.month, r.status) for r in first.collect()} == {
+        (1, "loaded"), (2, "loaded"), (3, "skipped"), (4, "not_found"), (5, "not_found")}
+    got = backfill.copied_lines(spark, first, lake_root).collect()
+    assert sorted(tuple(r) for r in got) == [
+        (f"lake/green/green_tripdata_2019-0{m}.csv.gz", i, line)
+        for m in (1, 2) for i, line in enumerate([*SOURCE_LINES, str(m)], 1)]
+    copy = tmp_path / "lake" / "green" / "green_tripdata_2019-02.csv.gz"
+    assert gzip.decompress(copy.read_bytes()).decode() == "".join(f"{line}\n" for line in [*SOURCE_LINES, "2"])
+
+
+def test_backfill_resumes_after_a_stop(spark, tmp_path):
+    listing = source_listing(spark, tmp_path / "source" / "green", [1, 2, 3])
+    broken = tmp_path / "source" / "green" / "green_tripdata_2019-02.csv.gz"
+    whole = broken.read_bytes()
+    broken.write_bytes(b"not gzip")
+    lake_root = tmp_path / "lake"
+    grid = (["green"], [2019], [1, 2, 3])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        backfill.backfill(spark, listing, str(lake_root), *grid, parallel_copies=1)
+    first = lake_root / "green" / "green_tripdata_2019-01.csv.gz"
+    assert first.exists() and not (lake_root / "green" / broken.name).exists()
+    written = first.stat().st_mtime_ns
+    broken.write_bytes(whole)
+    again = {r.month: r.status for r in backfill.backfill(spark, listing, str(lake_root), *grid).collect()}
+    assert again[1] == "skipped" and again[2] == "loaded"
+    assert first.stat().st_mtime_ns == written
+    third = {r.status for r in backfill.backfill(spark, listing, str(lake_root), *grid).collect()}
+    assert third == {"skipped"}
 
 
 def test_backfill_plan_follows_the_listing(spark):
     path = data_dir(SF)
-    got = {(r[0], r[1], r[2]): r[3] for r in backfill.backfill_missing_months(spark, path).collect()}
+    rows = backfill.plan_backfill(spark, TripTables(spark, path).file_listing()).collect()
+    got = {(r.service, r.year, r.month): r.status for r in rows}
     assert len(got) == 108
     listing = duck_for(path).execute("SELECT path, store FROM file_listing").fetchall()
     lake_paths = {p for p, s in listing if s == "lake"}

@@ -3,15 +3,17 @@
 The wanted files form a grid of services x years x months.  A file counts
 as present when the lake listing holds exactly ``<lake>/<service>/<name>``;
 otherwise it is loaded when the source listing has a path ending in
-``/<service>/<name>``, and reported ``not_found`` when it has none.  Copying
-reads each source file with Spark's file sources (any Hadoop file system)
-and writes it into the lake as gzip text; files are copied by concurrent
-Spark jobs, and a copy only counts as present once its ``_SUCCESS`` marker
-exists, so a rerun after a stop copies exactly what is still missing.
+``/<service>/<name>``, and reported ``not_found`` when it has none.
+
+Every file is copied by its own small Spark job, several at a time: one task
+streams the gzip text from the source into a hidden folder of the lake, and
+the finished file then gets its name there in one step.  A file under its name
+is therefore complete, and a rerun after a stop copies exactly what is missing.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -20,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.session import configure
-from triplake.sources.tables import TripTables
+from triplake.sources.filesystem import FileSystem
+from triplake.sources.textfiles import read_gzip_lines
 
 DEFAULT_SERVICES = ("fhv", "yellow", "green")
 
@@ -41,93 +44,94 @@ def plan_backfill(spark: SparkSession, listing: DataFrame, services: Sequence[st
                   lake_prefix: str = "lake") -> DataFrame:
     """Status of every wanted month file: ``skipped``, ``loaded`` or ``not_found``.
 
-    ``listing`` has ``path`` and ``store`` (``lake`` or ``source``) columns.
+    ``listing`` has ``path`` and ``store`` (``lake`` or ``source``) columns, and
+    may have ``location``: where a source file can be read if not at its path.
+    Of several source files for one month the first path by code point counts.
     """
+    if "location" not in listing.columns:
+        listing = listing.withColumn("location", F.lit(None).cast("string"))
     grid = month_grid(spark, services, years, months)
     lake = (listing.where(F.col("store") == "lake").select(F.col("path").alias("__lake_path"))
             .distinct().withColumn("__present", F.lit(True)))
     source = (listing.where(F.col("store") == "source")
-              .select(F.regexp_extract("path", r"([^/]+/[^/]+)$", 1).alias("__key"), F.col("path"))
-              .groupBy("__key").agg(F.min("path").alias("source_path")))
+              .select(F.regexp_extract("path", r"([^/]+/[^/]+)$", 1).alias("__key"), "path", "location")
+              .groupBy("__key").agg(F.min(F.struct("path", "location")).alias("__source")))
     g = grid.withColumns({
         "__lake_path": F.concat_ws("/", F.lit(lake_prefix.rstrip("/")), F.col("service"), F.col("file_name")),
         "__key": F.concat_ws("/", F.col("service"), F.col("file_name")),
     })
     j = g.join(lake, "__lake_path", "left").join(source, "__key", "left")
     status = (F.when(F.col("__present"), F.lit("skipped"))
-              .when(F.col("source_path").isNotNull(), F.lit("loaded"))
+              .when(F.col("__source").isNotNull(), F.lit("loaded"))
               .otherwise(F.lit("not_found")))
     return j.select("service", "year", "month", "file_name", status.alias("status"),
-                    F.when(status == "loaded", F.col("source_path")).alias("source_path"))
+                    F.when(status == "loaded", F.coalesce("__source.location", "__source.path")).alias("source_path"))
 
 
 def list_lake(spark: SparkSession, lake_root: str, services: Sequence[str], years: Sequence[int],
               months: Sequence[int], lake_prefix: str = "lake") -> DataFrame:
-    """Completed copies among the wanted month files, as listing rows (``path``, ``store``).
-
-    A copy is complete once its ``_SUCCESS`` marker exists.  Only the grid's
-    candidate folders are checked - file-system metadata calls on the
-    driver, one per wanted file, never a listing of the whole lake.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = lake_root.rstrip("/")
-    present = []
-    for row in month_grid(spark, services, years, months).collect():
-        marker = jvm.org.apache.hadoop.fs.Path(f"{root}/{row['service']}/{row['file_name']}/_SUCCESS")
-        if marker.getFileSystem(conf).exists(marker):
-            present.append((f"{lake_prefix}/{row['service']}/{row['file_name']}", "lake"))
+    """The wanted month files that the lake holds, as listing rows (``path``, ``store``)."""
+    files, root = FileSystem(spark), lake_root.rstrip("/")
+    wanted = [f"{r.service}/{r.file_name}" for r in month_grid(spark, services, years, months).collect()]
+    present = [(f"{lake_prefix}/{name}", "lake") for name in wanted if files.exists(f"{root}/{name}")]
     return spark.createDataFrame(present, "path string, store string")
 
 
-def copy_file(spark: SparkSession, source_path: str, target: str) -> str:
-    """Copy one text file into the lake as gzip text; ``not_found`` when the source is absent."""
+def copy_file(spark: SparkSession, source_path: str, lake_root: str, name: str) -> str:
+    """Copy one gzip text file to ``<lake_root>/<name>``; ``not_found`` when the source is absent.
+
+    The text stays as it is, character for character; a last line without a
+    line feed gets one.
+    """
+    files = FileSystem(spark)
     try:
-        # Lines end at line feeds only, so carriage returns are copied as they are.
-        lines = spark.read.option("lineSep", "\n").text(source_path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return "not_found"
-        raise
-    lines.write.mode("overwrite").option("compression", "gzip").option("lineSep", "\n").text(target)
+        lines = read_gzip_lines(spark, [source_path]) if files.exists(source_path) else None
+    except AnalysisException as error:  # the file went away in between
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        lines = None
+    if lines is None:
+        return "not_found"
+    work = f"{lake_root}/_copying/{uuid.uuid4().hex}"
+    lines.select("line").write.option("compression", "gzip").option("lineSep", "\n").text(work)
+    part, = (path for path in files.names(work) if path.rsplit("/", 1)[-1].startswith("part-"))
+    files.move(part, f"{lake_root}/{name}")
+    files.remove(work)
     return "loaded"
 
 
-def backfill(spark: SparkSession, source_listing: DataFrame, lake_root: str,
+def backfill(spark: SparkSession, listing: DataFrame, lake_root: str,
              services: Sequence[str] = DEFAULT_SERVICES, years: Sequence[int] = (2019, 2020, 2021),
              months: Sequence[int] = tuple(range(1, 13)), parallel_copies: int = 8) -> DataFrame:
-    """Copy every missing month file from the source into ``lake_root``; report each month.
+    """Copy every missing month file into ``lake_root``; report each month.
 
-    The plan is bounded by the grid (one row per wanted file), so its
-    ``loaded`` rows are brought to the driver to start one copy job each.
+    ``listing``: as for :func:`plan_backfill`; files found under ``lake_root``
+    count as present besides its lake rows.  The plan is bounded by the grid
+    (one row per wanted file), so its ``loaded`` rows are brought to the driver
+    to start one copy job each.  Any error but an absent source file fails the
+    run; files copied until then stay.
     """
     configure(spark)
-    listing = source_listing.select("path", "store").unionByName(
-        list_lake(spark, lake_root, services, years, months))
-    plan = plan_backfill(spark, listing, services, years, months)
-    todo = plan.where(F.col("status") == "loaded").select("service", "file_name", "source_path").collect()
     root = lake_root.rstrip("/")
+    here = list_lake(spark, root, services, years, months)
+    plan = plan_backfill(spark, listing.unionByName(here, allowMissingColumns=True), services, years, months)
+    rows = plan.collect()
 
-    def run(row):
-        return row["service"], row["file_name"], copy_file(spark, row["source_path"],
-                                                           f"{root}/{row['service']}/{row['file_name']}")
+    def run(row) -> str:
+        if row.status != "loaded":
+            return row.status
+        return copy_file(spark, row.source_path, root, f"{row.service}/{row.file_name}")
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_copies)) as pool:
-        outcome = list(pool.map(run, todo))
-    missing = [(s, f) for s, f, st in outcome if st == "not_found"]
-    if missing:
-        gone = spark.createDataFrame(missing, "service string, file_name string").withColumn("__gone", F.lit(True))
-        plan = plan.join(gone, ["service", "file_name"], "left").withColumn(
-            "status", F.when(F.col("__gone"), F.lit("not_found")).otherwise(F.col("status"))).drop("__gone")
-    return plan.select("service", "year", "month", "status")
-
+        outcome = list(pool.map(run, rows))
+    return spark.createDataFrame(
+        [(r.service, r.year, r.month, r.file_name, status) for r, status in zip(rows, outcome, strict=True)],
+        "service string, year int, month int, file_name string, status string")
 
-def backfill_missing_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Backfill plan of the 2019-2021 grid against the recorded lake and source listing.
 
-    The recorded source paths are remote download URLs; this report states
-    what a run would skip, load or miss.  :func:`backfill` performs the copy.
-    """
-    configure(spark)
-    listing = TripTables(spark, tables_dir).file_listing()
-    return plan_backfill(spark, listing).select("service", "year", "month", "status")
+def copied_lines(spark: SparkSession, copied: DataFrame, lake_root: str, lake_prefix: str = "lake") -> DataFrame:
+    """``(path, line_number, line)`` of the files that :func:`backfill` reports as loaded, read from the lake."""
+    root = lake_root.rstrip("/")
+    names = [f"{r.service}/{r.file_name}" for r in copied.where("status = 'loaded'").collect()]
+    lines = read_gzip_lines(spark, [f"{root}/{name}" for name in names])
+    return lines.withColumn("path", F.concat(F.lit(f"{lake_prefix}/"), F.substring_index("path", "/", -2)))
