@@ -17,6 +17,7 @@ from triplake.jobs import backfill, database, landing, layout, reload, tables, v
 from triplake.plans import forhire
 from triplake.session import run_database, run_folder
 from triplake.sinks.files import export_csv
+from triplake.sinks.tables import replace_table
 from triplake.sources import lake
 from triplake.sources.tables import TripTables
 
@@ -332,3 +333,17 @@ def test_absent_months_and_files_give_nothing(spark):
     landed = landing.land_service_month(spark, path, "green", 2021, 12, run_folder(spark, "lake_empty"))
     assert landed.count() == 0
     assert landed.columns == ["file_path", "status", "rows", "columns"]
+
+
+def test_replacing_a_table_keeps_it_whole(spark):
+    name, folder = f"{run_database(spark, 'replaced')}.numbers", run_folder(spark, "replaced")
+    replace_table(spark.range(5), name, folder)
+    failing = spark.range(9).select(F.when(F.col("id") == 8, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        replace_table(failing, name, folder)
+    assert spark.table(name).count() == 5
+    assert sorted(r.id for r in replace_table(spark.range(10, 13), name, folder).collect()) == [10, 11, 12]
+    assert sorted(r.id for r in replace_table(spark.table(name).where("id > 10"), name, folder).collect()) == [11, 12]
+    with pytest.raises(ValueError, match="other columns"):
+        replace_table(spark.range(3).withColumn("x", F.lit(1)), name, folder)
+    assert spark.table(name).count() == 2

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from support import assert_same_rows, data_dir, duck_for
-from triplake.plans import forhire, green, highvolume, services
+from triplake.jobs import facts
+from triplake.plans import fleet, forhire, green, highvolume, services
 
 CASES = [
     (green.trips_within_day, green.TRIPS_WITHIN_DAY_SQL),
@@ -61,6 +62,11 @@ CASES = [
     (services.fare_components_check, services.FARE_COMPONENTS_CHECK_SQL),
     (highvolume.borough_flows_by_month, highvolume.BOROUGH_FLOWS_BY_MONTH_SQL),
     (highvolume.base_active_days, highvolume.BASE_ACTIVE_DAYS_SQL),
+    (services.monthly_zone_revenue, services.MONTHLY_ZONE_REVENUE_SQL),
+    (fleet.peak_trips_by_base, fleet.PEAK_TRIPS_BY_BASE_SQL),
+    (fleet.zone_dwell_between_trips, fleet.ZONE_DWELL_BETWEEN_TRIPS_SQL),
+    (fleet.poolable_trips_by_route, fleet.POOLABLE_TRIPS_BY_ROUTE_SQL),
+    (facts.build_trip_facts, facts.TRIP_FACTS_SQL),
 ]
 
 ORDERED = {green.max_distance_by_pickup, green.group_max, highvolume.sort_desc_by_base,

@@ -336,3 +336,38 @@ FARE_COMPONENTS_CHECK_SQL = "\nUNION ALL\n".join([
     _fare_sql("green", "green_trips", "lpep_pickup_datetime"),
     _fare_sql("yellow", "yellow_trips", "tpep_pickup_datetime"),
 ])
+
+
+REVENUE_COLUMNS = {"fares": "fare_amount", "tips": "tip_amount", "tolls": "tolls_amount", "total": "total_amount"}
+
+
+def monthly_zone_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per taxi service, UTC pickup month and pickup zone name: trips, fares, tips, tolls and totals in dollars.
+
+    Amounts are added as decimals and rounded once, at the end.  Rows are
+    summed per zone id first, so only those sums meet the zone lookup.
+    """
+    tables, parts = TripTables(spark, tables_dir), []
+    for name in ("green", "yellow"):
+        svc = schemas.service(name)
+        keys = [F.lit(name).alias("service"), tp.year_of(svc.pickup).alias("year"), tp.month_of(svc.pickup).alias("month"),
+                F.col(svc.pickup_zone).cast("long").alias("PULocationID")]
+        parts.append(tables.service(name).groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("trips"),
+            *(F.sum(F.col(column).cast("decimal(26,6)")).alias(out) for out, column in REVENUE_COLUMNS.items())))
+    named = joins.join_pickup_zone(agg.union_all(parts), tables.zones())
+    return named.groupBy("service", "year", "month", "Zone").agg(
+        F.sum("trips").alias("trips"), *(F.round(F.sum(out), 2).cast("double").alias(out) for out in REVENUE_COLUMNS))
+
+
+MONTHLY_ZONE_REVENUE_SQL = """
+WITH trips AS (
+    SELECT 'green' AS service, lpep_pickup_datetime AS pickup, "PULocationID", fare_amount, tip_amount, tolls_amount,
+           total_amount FROM green_trips
+    UNION ALL SELECT 'yellow', tpep_pickup_datetime, "PULocationID", fare_amount, tip_amount, tolls_amount, total_amount
+    FROM yellow_trips)
+SELECT service, year(timezone('UTC', pickup))::INT AS year, month(timezone('UTC', pickup))::INT AS month, "Zone",
+       count(*) AS trips, sum(fare_amount::DECIMAL(18,2))::DOUBLE AS fares, sum(tip_amount::DECIMAL(18,2))::DOUBLE AS tips,
+       sum(tolls_amount::DECIMAL(18,2))::DOUBLE AS tolls, sum(total_amount::DECIMAL(18,2))::DOUBLE AS total
+FROM trips JOIN taxi_zones ON "PULocationID" = "LocationID" GROUP BY 1, 2, 3, 4
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,3 +35,23 @@ def save_partitioned_clustered(df: DataFrame, table: str, partition_col: str, cl
     keys = [partition_col] + ([cluster_col] if cluster_col else [])
     balanced = df.hint("rebalance", partition_col)
     balanced.sortWithinPartitions(*keys).write.format("parquet").partitionBy(partition_col).saveAsTable(table)
+
+
+def replace_table(df: DataFrame, table: str, folder: str) -> DataFrame:
+    """Make ``df`` the whole content of ``table``, in one step; return the table.
+
+    The rows are written to a new folder under ``folder`` first, and only then
+    does the catalog point the table there.  Readers see the old rows or the
+    new ones, and a run that stops halfway leaves the old ones.  Earlier folders
+    stay for readers that still use them.
+    """
+    spark, path = df.sparkSession, f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    if not spark.catalog.tableExists(table):
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+    elif [(f.name, f.dataType) for f in spark.table(table).schema] != [(f.name, f.dataType) for f in df.schema]:
+        raise ValueError(f"{table} has other columns than the rows that are to replace it")
+    else:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    return spark.table(table)

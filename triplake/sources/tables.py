@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from triplake import schemas
-from triplake.session import configure
+from triplake.session import configure, run_folder
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -30,6 +30,12 @@ class TripTables:
     def table(self, name: str) -> DataFrame:
         return read_parquet(self.spark, table_path(self.tables_dir, name))
 
+    def staged(self, df: DataFrame, label: str) -> DataFrame:
+        """Write an intermediate result to the shared work folder and read it back."""
+        path = run_folder(self.spark, label)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def service(self, name: str) -> DataFrame:
         return self.table(schemas.service(name).table)
 
