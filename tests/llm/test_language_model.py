@@ -8,10 +8,21 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from triplake.llm.common import WORD_PATTERN, read_table
-from triplake.llm.language_model import PAIR_PRIOR, TRIGRAM_PRIOR, score_texts, text_likelihoods
+from triplake.llm.language_model import (
+    END,
+    LONGER,
+    PAIR_PRIOR,
+    TRIGRAM_PRIOR,
+    build_automaton,
+    n_grams,
+    score_texts,
+    text_likelihoods,
+)
+from triplake.llm.packs import squeeze
 
 
 def tokens(text):
@@ -88,3 +99,25 @@ def test_odd_rows(spark):
     assert len(repeated) == 14
     assert len(score_texts(df.union(spark.createDataFrame([(None, "a", 1)], df.schema))).collect()) == 8
     assert score_texts(df.limit(0)).count() == 0
+
+
+def test_weights_of_every_state_add_up_to_one():
+    """From each state of an automaton, over all words and one unseen word."""
+    pick = np.random.default_rng(1)
+    vocabulary = pick.integers(0, 2**63, 9, dtype=np.uint64)
+    tokens = np.insert(vocabulary[pick.integers(0, 9, 3000)], np.arange(10, 3000, 50), END)
+    tokens = np.append(tokens, END)
+    distinct, counts = np.unique(n_grams(tokens)[0], return_counts=True)
+    words = distinct & LONGER == 0
+    total, kinds = int(counts[words].sum()), int(words.sum())
+    automaton, word, _, _ = build_automaton(tokens, [squeeze(counts.astype(np.int64))], 0.5, 0.5 * kinds / total, total)
+    end = word[-1]
+    for state in range(len(automaton.failures)):
+        if state in (1 + end, *automaton.targets[automaton.arcs % automaton.words == end]):
+            continue  # nothing follows the end of a text
+        every = np.arange(automaton.words)
+        chances = 10 ** automaton.step(np.full(len(every), state), every)[1]
+        unseen, here = automaton.unseen, state
+        while here:
+            unseen, here = unseen + automaton.penalties[here], automaton.failures[here]
+        assert chances.sum() + 10**unseen == pytest.approx(1)

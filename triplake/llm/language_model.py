@@ -2,12 +2,14 @@
 
 The probability of a token after two others joins their trigram's count with
 the token's probability after the last one alone, and that one joins the pair's
-count with the plain word count.  A trigram or pair never seen so falls back to
-the shorter context, weighted by how often the longer one was seen.
+count with the plain word count.  For a trigram or pair never seen, what is
+left is the shorter context's probability times a weight of the longer one:
+exactly the shape of a backoff automaton.
 
 Every word, pair and trigram of the corpus counts, however rare.  Counts are
 summed by hash bucket, and each pack of documents gets those of its own
-n-grams back, so no task or broadcast ever holds the whole model.
+n-grams back.  They become the pack's automaton, which its texts then pass from
+left to right, so no task or broadcast ever holds the whole model.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplake.llm.automaton import ROOT, BackoffAutomaton
 from triplake.llm.common import read_table, staged
 from triplake.llm.hashing import hash_words, mix
 from triplake.llm.packs import (
@@ -118,6 +121,54 @@ def count_n_grams(packs: DataFrame, folds: int) -> DataFrame:
         total, "pack bigint, bucket int, payload binary, statistics array<bigint>"), "n-gram-counts")
 
 
+def build_automaton(tokens: np.ndarray, answers: list[bytes], discount: float, unseen: float, total: int
+                    ) -> tuple[BackoffAutomaton, np.ndarray, np.ndarray, np.ndarray]:
+    """The automaton of a pack's n-grams; and the word number, count and following state of each token.
+
+    ``answers`` hold the training counts of the pack's distinct n-grams in
+    ascending order of hash.  ``unseen`` is the probability of an unseen word.
+    """
+    grams, pairs, trigrams = n_grams(tokens)
+    _, first, own = np.unique(grams, return_index=True, return_inverse=True)
+    del grams
+    counts = np.concatenate([expand(answer) for answer in answers]).astype(float)
+    # number the words and the pairs, each from 0
+    is_pair = (first >= len(tokens)) & (first < len(tokens) + len(pairs))
+    is_word = first < len(tokens)
+    number = np.where(is_word, np.cumsum(is_word), np.cumsum(is_pair)) - 1
+    words = int(is_word.sum())
+    word = number[own[:len(tokens)]]
+    pair = np.full(len(tokens), -1)
+    pair[pairs] = number[own[len(tokens):len(tokens) + len(pairs)]]
+    del own
+
+    word_counts, pair_counts = counts[is_word], counts[is_pair]
+    chance = np.maximum(np.where(word_counts > 0, (word_counts - discount) / max(total, 1), unseen), 1e-300)
+    at = pairs[first[is_pair] - len(tokens)]  # where each pair ends, for one of its places
+    before, last = word[at - 1], word[at]
+    pair_chance = (pair_counts + PAIR_PRIOR * chance[last]) / (word_counts[before] + PAIR_PRIOR)
+    end = trigrams[first[~is_word & ~is_pair] - len(tokens) - len(pairs)]
+    context, tail = pair[end - 1], pair[end]
+    trigram_counts = counts[~is_word & ~is_pair]
+    trigram_chance = (trigram_counts + TRIGRAM_PRIOR * pair_chance[tail]) / (pair_counts[context] + TRIGRAM_PRIOR)
+
+    word_state, pair_state = 1, 1 + words  # the first state of each kind
+    arcs = np.concatenate([np.arange(words), (word_state + before) * words + last,
+                           (pair_state + context) * words + word[end]])
+    seen = np.flatnonzero(np.concatenate([word_counts, pair_counts, trigram_counts]) > 0)
+    seen = seen[np.argsort(arcs[seen])]
+    targets = np.concatenate([word_state + np.arange(words), pair_state + np.arange(len(last)), pair_state + tail])
+    automaton = BackoffAutomaton(
+        words, arcs[seen], np.log10(np.concatenate([chance, pair_chance, trigram_chance])[seen]), targets[seen],
+        failures=np.concatenate([[ROOT], np.full(words, ROOT), word_state + last]),
+        penalties=np.log10(np.concatenate([[1.0], PAIR_PRIOR / (word_counts + PAIR_PRIOR),
+                                           TRIGRAM_PRIOR / (pair_counts + TRIGRAM_PRIOR)])),
+        unseen=float(np.log10(max(unseen, 1e-300))))
+    known_pair = (pair >= 0) & (np.append(pair_counts, 0)[pair] > 0)
+    contexts = np.where(known_pair, pair_state + pair, np.where(word_counts[word] > 0, word_state + word, ROOT))
+    return automaton, word, word_counts[word], contexts
+
+
 def score_texts(docs: DataFrame, folds: int = 10, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Learn from the texts outside fold 0 of ``folds`` and score all texts.
 
@@ -137,26 +188,18 @@ def score_texts(docs: DataFrame, folds: int = 10, key: str = "doc_id", text: str
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for pack, answers in zip(open_packs(batch), batch.column(6).to_pylist(), strict=True):
+            for row in range(batch.num_rows):
+                pack, = open_packs(batch.slice(row, 1))
+                answers = [a["payload"] for a in sorted(batch.column(6)[row].as_py(), key=lambda a: a["bucket"])]
                 tokens, sizes = tokens_of(pack)
-                grams, pairs, trigrams = n_grams(tokens)
-                inverse = np.unique(grams, return_inverse=True)[1]
-                answers = sorted((a["bucket"], a["payload"]) for a in answers)
-                counts = np.concatenate([expand(a) for _, a in answers])[inverse].astype(float)
-                c, of_pairs, of_trigrams = np.split(counts, [len(tokens), len(tokens) + len(pairs)])
+                automaton, words, c, contexts = build_automaton(tokens, answers, discount, unseen, n)
                 base = np.log10((c + PSEUDO_COUNT) / (n + PSEUDO_COUNT * (distinct + 1)))
-                worth = np.maximum(np.where(c > 0, (c - discount) / max(n, 1), unseen), 1e-300)
-                worth[pairs] = (of_pairs + PAIR_PRIOR * worth[pairs]) / (c[pairs - 1] + PAIR_PRIOR)
-                context = np.zeros(len(tokens))
-                context[pairs] = of_pairs
-                worth[trigrams] = (of_trigrams + TRIGRAM_PRIOR * worth[trigrams]) / (
-                    context[trigrams - 1] + TRIGRAM_PRIOR)
                 starts = np.cumsum(sizes) - sizes
                 yield pa.RecordBatch.from_arrays([
                     pa.array(pack.keys, pa.int64()), pa.array(fold_of(pack.keys, folds) == 0), pa.array(sizes),
                     pa.array(np.add.reduceat((c > 0).astype(np.int64), starts)),
                     pa.array(np.full(len(sizes), n)), pa.array(np.add.reduceat(base, starts)),
-                    pa.array(np.add.reduceat(np.log10(worth), starts))], names=names)
+                    pa.array(automaton.walk(words, sizes, contexts))], names=names)
 
     names = [key, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     return with_answers(packs, counted.where("pack IS NOT NULL")).select(
