@@ -11,9 +11,12 @@ this text fits into 1,024 tokens?") are lookups: nothing is encoded again.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import json
+import operator
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +39,10 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+"
 LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
 
 MAX_KEPT = 1_000_000
-"""Stretches, token pairs and endings that one worker remembers before it starts afresh."""
+"""Stretches, pieces, token pairs and endings that one worker remembers before it starts afresh."""
 
 LONG = 200
-"""Stretches of more characters are counted anew each time."""
+"""Stretches and pieces of more bytes are counted anew each time."""
 
 
 class PrefixCounter:
@@ -55,6 +58,7 @@ class PrefixCounter:
         self.rules = MergeRules(vocab, spec["model"]["merges"])
         self.starts = {token[:size] for token in self.tokens for size in range(len(token) + 1)}
         self.endings: dict[bytes, tuple[bytes, list[tuple[int, int]]]] = {}
+        self.pieces: dict[str, bytes] = {}
         self.stretches: dict[str, bytes] = {}
         self.specials = re.compile("|".join(map(re.escape, sorted(specials, key=len, reverse=True))) or r"(?!)")
 
@@ -67,9 +71,20 @@ class PrefixCounter:
         found = self.endings[text] = end, [(self.tokens[t], len(t)) for t in tails if t in self.tokens]
         return found
 
-    def piece(self, text: str) -> list[int]:
+    def piece(self, text: str) -> Sequence[int]:
         """The number of tokens of each prefix of a piece, by characters, the empty prefix left out."""
-        data, last, counts, end = text.encode(), [-1], [0], b""
+        known = self.pieces.get(text)
+        if known is None:
+            data = text.encode()
+            known = self._count(data)
+            if len(data) != len(text):
+                known = [n for n, byte in zip(known, [*data[1:], 0], strict=True) if byte & 0xC0 != 0x80]
+            if len(data) <= LONG:
+                known = self.pieces[text] = bytes(known)
+        return known
+
+    def _count(self, data: bytes) -> list[int]:
+        last, counts, end = [-1], [0], b""
         known, follows = self.endings, self.rules.known
         for stop in range(1, len(data) + 1):
             longer = end + data[stop - 1:stop]
@@ -85,16 +100,17 @@ class PrefixCounter:
             else:
                 raise ValueError(f"the vocabulary has no token for byte {data[stop - 1]}")
             last.append(token)
-            counts.append(counts[stop - width] + 1)
-        if len(data) == len(text):
-            return counts[1:]
-        return [n for n, byte in zip(counts[1:], [*data[1:], 0], strict=True) if byte & 0xC0 != 0x80]
+            counts.append(counts[start] + 1)
+        del counts[0]
+        return counts
 
-    def stretch(self, text: str) -> list[int]:
+    def stretch(self, text: str) -> Sequence[int]:
         """The same for blanks and the text that follows them."""
+        if text[0] == " " and text.isascii() and text[1:].isalpha():
+            return self.piece(text)
         shown = len(text.lstrip()) if text.isascii() and text.isprintable() else len(re.sub(f"^{BLANK}+", "", text))
         blanks = len(text) - shown
-        counts = self.piece(text[:blanks]) if blanks else []
+        counts = [*self.piece(text[:blanks])] if blanks else []
         if not shown:
             return counts
         # the last blank leaves the others once text follows: a space joins the text, another blank stands alone
@@ -114,29 +130,28 @@ class PrefixCounter:
                 piece = PIECES.match(text, at).group()
                 own = self.piece(piece)
                 if piece in LONG_CONTRACTIONS:  # until its last letter it is a symbol and a letter
-                    own[1] = own[0] + 1
+                    own = own[0], own[0] + 1, own[2]
             counts.extend(done + n for n in own)
             done += own[-1]
             at += len(piece)
         return counts
 
     def _steps(self, stretch: str) -> bytes:
-        steps = np.diff(self.stretch(stretch), prepend=0).astype("<i2").tobytes()
+        counts = self.stretch(stretch)
+        steps = array("h", map(operator.sub, counts, itertools.chain((0,), counts))).tobytes()
         if len(stretch) <= LONG:
             self.stretches[stretch] = steps
         return steps
 
     def plain(self, text: str) -> np.ndarray:
         """Counts at every prefix of a text whose special tokens are ordinary text."""
-        if len(self.stretches) > MAX_KEPT:
-            self.stretches.clear()
-        for known in (self.endings, self.rules.known):
+        for known in (self.stretches, self.pieces, self.endings, self.rules.known):
             if len(known) > MAX_KEPT:
                 known.clear()
         known = self.stretches
         steps = b"".join([known.get(s) or self._steps(s) for s in STRETCHES.findall(text)])
         counts = np.zeros(len(text) + 1, np.int32)
-        np.cumsum(np.frombuffer(steps, "<i2"), out=counts[1:], dtype=np.int32)
+        np.cumsum(np.frombuffer(steps, np.int16), out=counts[1:], dtype=np.int32)
         return counts
 
     def __call__(self, text: str) -> np.ndarray:
