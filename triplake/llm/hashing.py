@@ -7,8 +7,6 @@ take a few passes.  Equal content has equal hashes wherever it lies.
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
 
 _random = np.random.default_rng(20_240_229)
@@ -19,14 +17,17 @@ LOWER[65:91] += 32
 BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
-@functools.lru_cache(maxsize=4)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    both = []
-    for base in (BASE, pow(BASE, -1, 2**64)):
-        steps = np.full(1 << bits, base, dtype=np.uint64)
-        steps[0] = 1
-        both.append(np.cumprod(steps))
-    return both[0], both[1]
+_powers = np.ones((2, 1), dtype=np.uint64)
+
+
+def powers(count: int) -> np.ndarray:
+    """At least ``count`` powers of the base, and of its inverse; one table is kept and grows as needed."""
+    global _powers
+    if count > _powers.shape[1]:
+        steps = np.ones((2, ((count >> 20) + 1) << 20), dtype=np.uint64)
+        steps[:, 1:] = np.array([[BASE], [pow(BASE, -1, 2**64)]], dtype=np.uint64)
+        _powers = np.cumprod(steps, axis=1, out=steps)
+    return _powers
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -40,9 +41,9 @@ class RangeHasher:
     """Hashes of byte ranges of one buffer."""
 
     def __init__(self, data: np.ndarray):
-        powers, self.inverse = _powers(max(16, int(len(data)).bit_length()))
+        power, self.inverse = powers(len(data) + 1)
         self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(BYTE[data] * powers[:len(data)], out=self.sums[1:])
+        np.cumsum(BYTE[data] * power[:len(data)], out=self.sums[1:])
 
     def __call__(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
         return mix((self.sums[stop] - self.sums[start]) * self.inverse[start])
