@@ -10,7 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from triplake.llm.common import read_table, tokenizer_file
-from triplake.llm.packing import pack, packed_documents, plan_patterns
+from triplake.llm.packing import ByteLevelEncoder, pack, packed_documents, plan_patterns
 
 
 def check_layout(rows, capacity=2048):
@@ -70,3 +70,11 @@ def test_odd_rows(spark):
     assert {r.doc_tokens for r in got if r.doc_id in (1, 2)} == {1}
     assert sum(r.length for r in got if r.doc_id == 5) == 4
     assert pack(docs.limit(0), tokenizer_file("byte_bpe_50k.json")).count() == 0
+
+
+def test_very_long_blank_runs():
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encode = ByteLevelEncoder(tokenizer_file("byte_bpe_50k.json"))
+    for text in (" " * 5_000_000, "\n" * 5_000_000 + "x", "a" + " \n\t" * 1_000_000 + " b",
+                 " " * 20_000 + "<|endoftext|>" + "\n" * 20_000 + "\x1c" + "\t" * 10_000 + " ."):
+        assert encode(text) == library.encode(text, add_special_tokens=False).ids

@@ -14,6 +14,9 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 """A word: a run of characters other than space, tab, line feed, vertical tab,
 form feed and carriage return."""
 
+BLANK = r"[^\S\x1c-\x1f]"
+"""White space to byte-level tokenizers, which take the four separator controls for symbols."""
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table of a folder, ``<tables_dir>/<name>.parquet`` (a file or a folder)."""

@@ -129,15 +129,21 @@ def build_automaton(tokens: np.ndarray, answers: list[bytes], discount: float, u
     ascending order of hash.  ``unseen`` is the probability of an unseen word.
     """
     grams, pairs, trigrams = n_grams(tokens)
-    _, first, own = np.unique(grams, return_index=True, return_inverse=True)
+    order = np.argsort(grams)
+    grams = grams[order]
+    opens = np.append(True, grams[1:] != grams[:-1])
     del grams
+    first = order[opens]  # one place of each distinct n-gram
+    own = np.empty(len(order), np.int32)
+    own[order] = np.cumsum(opens, dtype=np.int32) - 1
+    del order, opens
     counts = np.concatenate([expand(answer) for answer in answers]).astype(float)
     # number the words and the pairs, each from 0
     is_pair = (first >= len(tokens)) & (first < len(tokens) + len(pairs))
     is_word = first < len(tokens)
-    number = np.where(is_word, np.cumsum(is_word), np.cumsum(is_pair)) - 1
+    number = (np.where(is_word, np.cumsum(is_word), np.cumsum(is_pair)) - 1).astype(np.int32)
     words = int(is_word.sum())
-    word = number[own[:len(tokens)]]
+    word = number[own[:len(tokens)]].astype(np.int64)
     pair = np.full(len(tokens), -1)
     pair[pairs] = number[own[len(tokens):len(tokens) + len(pairs)]]
     del own

@@ -13,6 +13,7 @@ Pieces are then ranked within their class, and rank intervals map to patterns.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triplake.llm.bpe import byte_symbols
-from triplake.llm.common import read_table, staged, tokenizer_file
+from triplake.llm.common import BLANK, read_table, staged, tokenizer_file
 
 GRAIN = 4
 """Lengths are planned in classes of this many tokens, rounded up."""
@@ -37,14 +38,32 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 """How the byte-level vocabulary's tokenizer splits text."""
 
 
-def byte_level_encoding(spec: str) -> tiktoken.Encoding:
+LONG_BLANKS = re.compile(BLANK + "{10000,}")
+"""Runs of blanks that the splitting pattern, which looks ahead of each, cannot take in one go."""
+
+
+class ByteLevelEncoder:
     """The byte-level vocabulary of a tokenizer file; token ids double as merge ranks."""
-    spec = json.loads(spec)
-    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    symbols = byte_symbols()
-    ranks = {bytes(symbols[c] for c in token): number for token, number in spec["model"]["vocab"].items()
-             if token not in special}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def __init__(self, spec: str):
+        spec = json.loads(spec)
+        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        symbols = byte_symbols()
+        ranks = {bytes(symbols[c] for c in token): number for token, number in spec["model"]["vocab"].items()
+                 if token not in self.special}
+        self.texts = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=self.special)
+        self.blanks = tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+
+    def __call__(self, text: str) -> list[int]:
+        ids, start = [], 0
+        for run in LONG_BLANKS.finditer(text):
+            # the tokenizer leaves the last blank to the text that follows
+            alone = run.end() == len(text) or text.startswith(tuple(self.special), run.end())
+            stop = run.end() if alone else run.end() - 1
+            ids += self.texts.encode(text[start:run.start()], allowed_special="all")
+            ids += self.blanks.encode(text[run.start():stop])
+            start = stop
+        return ids + self.texts.encode(text[start:], allowed_special="all")
 
 
 def cut_documents(docs: DataFrame, vocabulary: str, end_id: int, capacity: int,
@@ -57,13 +76,13 @@ def cut_documents(docs: DataFrame, vocabulary: str, end_id: int, capacity: int,
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(shared.value)
+        encode = ByteLevelEncoder(shared.value)
         task, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             for at in range(0, batch.num_rows, 2000):
                 part, rows = batch.slice(at, 2000), []
                 for doc, value in zip(part.column(0).to_pylist(), part.column(1), strict=True):
-                    ids = encoding.encode(value.as_py() or "", allowed_special="all")
+                    ids = encode(value.as_py() or "")
                     ids.append(end_id)
                     packed = np.array(ids, "<u4")
                     for start in range(0, len(ids), capacity):

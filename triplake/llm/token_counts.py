@@ -25,10 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.llm.bpe import MergeRules, byte_symbols
-from triplake.llm.common import read_table, tokenizer_file
-
-BLANK = r"[^\S\x1c-\x1f]"
-"""White space to the tokenizer, which takes the four separator controls for symbols."""
+from triplake.llm.common import BLANK, read_table, tokenizer_file
 
 STRETCHES = re.compile(rf"{BLANK}*[\S\x1c-\x1f]+|{BLANK}+")
 """Blanks and what follows them up to the next blank; pieces never cross from text into blanks."""
