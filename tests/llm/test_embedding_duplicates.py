@@ -69,3 +69,32 @@ def test_odd_rows(spark):
     want = {i: (0, i) for i, _ in rows} | {i: (4, 1) for i in (1, 2, 3, 12, 13)}
     assert got == want
     assert link_vectors(df.limit(0)).count() == 0
+
+
+def test_a_search_that_finds_nothing_fails_the_audit(monkeypatch):
+    pick = np.random.default_rng(3)
+    vectors = pick.normal(size=(3000, 24))
+    vectors[1] = vectors[0] + 0.01  # the only link
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype("f4")
+    graph = SmallWorld(vectors)
+    monkeypatch.setattr(SmallWorld, "search", lambda self, queries, beam: (
+        np.zeros((len(queries), beam), int), np.full((len(queries), beam), -np.inf)))
+    assert sum(len(q) for q, _, _ in graph.audited(vectors, 0.9)) == len(vectors) + 2
+
+
+def test_links_across_shards_and_repeated_rows(spark):
+    pick = np.random.default_rng(9)
+    base = pick.normal(size=(2500, 24))
+    near = base[:600] + 0.05 * pick.normal(size=(600, 24))
+    vectors = np.concatenate([base, near, base[:50]])
+    ids = pick.permutation(len(vectors)).tolist()
+    n, component = all_links(ids, vectors, 0.9)
+    assert sum(n.values()) > 1200
+    rows = [(i, v) for i, v in zip(ids, vectors.tolist(), strict=True)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in link_vectors(df).collect()}
+    assert sum(r.n_links for r in got.values()) >= 0.995 * sum(n.values())
+    assert sum(got[i].component_id != component[i] for i in ids) <= 0.005 * len(ids)
+    repeated = spark.createDataFrame([(1, [1.0, 0.0])] * 3 + [(None, [1.0, 0.0]), (2, None), (2, None)], df.schema)
+    assert sorted((r.vec_id or 0, r.n_links, r.kept) for r in link_vectors(repeated).collect()) == [
+        (0, 0, True), (1, 2, True), (1, 2, True), (1, 2, True), (2, 0, True), (2, 0, True)]

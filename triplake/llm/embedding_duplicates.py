@@ -203,11 +203,28 @@ class SmallWorld:
             yield rows[q], node, todo
 
     def audited(self, queries: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """As ``within``, with beams wide enough that a sample of queries misses almost no link."""
-        beam, sample = FIRST_BEAM, np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-        true = int((queries[sample] @ self.vectors.T >= least).sum())
-        while beam <= LAST_BEAM and sum(len(q) for q, _, _ in self.within(queries[sample], least, beam)
-                                        ) < AUDIT_RECALL * true:
+        """As ``within``, with beams wide enough that test queries find almost all of their links.
+
+        Half of the test queries are made to have a link: each lies next to a
+        node, at a similarity between ``least`` and 1.  The others are real ones
+        with several links.  If no beam is wide enough, every node is compared.
+        """
+        pick = np.random.default_rng(11)
+        near = self.vectors[pick.integers(0, len(self.vectors), AUDITED)]
+        aside = pick.standard_normal(near.shape).astype(np.float32)
+        aside -= (aside * near).sum(axis=1, keepdims=True) * near
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+        cosine = np.linspace(min(least + 1e-3, 1), 1, AUDITED, dtype=np.float32)[:, None]
+        made = cosine * near + np.sqrt(1 - cosine**2) * aside
+        real = queries[np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)]
+        asked = np.concatenate([made, real]).astype(np.float32)
+        true = (asked @ self.vectors.T >= least).sum(axis=1)
+        judged = true > np.where(np.arange(len(asked)) < AUDITED, 0, 1)  # a real query may find itself
+        beam = FIRST_BEAM
+        while beam <= LAST_BEAM and judged.any():
+            found = sum(np.bincount(q, minlength=len(asked)) for q, _, _ in self.within(asked, least, beam))
+            if np.mean(np.minimum(found[judged] / true[judged], 1)) >= AUDIT_RECALL:
+                break
             beam *= 2
         return self.within(queries, least, beam)
 
@@ -271,12 +288,10 @@ def link_vectors(rows: DataFrame, threshold: float = 0.9, key: str = "vec_id", v
 
     Returns the key, ``n_links`` (other rows linked directly), ``component_id``
     (the smallest key that links reach) and ``kept``.  Null, zero, empty and
-    non-finite vectors and vectors with null parts link with nothing; vectors
-    of different lengths do not link.  Keys should be unique and not null.
+    non-finite vectors, vectors with null parts and rows without a key link with
+    nothing; vectors of different lengths do not link.  Repeated rows keep one
+    row each and link with each other like any equal vectors.
     """
-    valid = F.coalesce(F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))),
-                       F.lit(False))
-
     def largest(v: Column) -> Column:
         return F.array_max(F.transform(v, F.abs))
 
@@ -286,10 +301,13 @@ def link_vectors(rows: DataFrame, threshold: float = 0.9, key: str = "vec_id", v
     def divided(v: Column, size) -> Column:
         return let(size(v), lambda n: F.transform(v, lambda x: x / n))
 
+    vectors = rows.select(rows[key].cast("long").alias("key"), rows[vector].cast("array<double>").alias("vector"))
+    usable = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & (
+        F.size("vector") > 0) & F.exists("vector", lambda x: x != 0) & F.col("key").isNotNull()
     # scaled by the largest part first, so that squares neither vanish nor overflow
-    unit = (rows.select(rows[key].cast("long").alias("key"), rows[vector].cast("array<double>").alias("vector"))
-            .where(valid & (F.size("vector") > 0)).where(largest(F.col("vector")) > 0)
-            .select("key", let(divided(F.col("vector"), largest), lambda v: divided(v, length)).alias("vector")))
+    directed = vectors.select("key", F.when(usable, F.col("vector")).alias("vector")).select(
+        "key", let(divided(F.col("vector"), largest), lambda v: divided(v, length)).alias("vector"))
+    unit = directed.where("vector IS NOT NULL")
     nodes = staged(unit.groupBy("vector").agg(F.min("key").alias("id"), F.count("*").alias("copies")), "vectors")
     shards = max(SHARDS, -(-nodes.count() // SHARD_ROWS))
     dealt = nodes.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")).withColumn(
@@ -347,11 +365,10 @@ def link_vectors(rows: DataFrame, threshold: float = 0.9, key: str = "vec_id", v
     named = nodes.join(counts, "id", "left").join(components, nodes["id"] == components["node"], "left").select(
         "vector", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "id").alias("component"))
-    members = unit.join(named, "vector").select("key", "n_links", "component")
     component = F.coalesce("component", "key")
-    return rows.select(rows[key].cast("long").alias("key")).join(members, "key", "left").select(
+    return directed.join(named, "vector", "left").select(
         F.col("key").alias(key), F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
-        (component == F.col("key")).alias("kept"))
+        component.eqNullSafe(F.col("key")).alias("kept"))
 
 
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
