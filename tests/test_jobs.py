@@ -15,10 +15,12 @@ from support import data_dir, duck_for, normalise
 from triplake import schemas
 from triplake.jobs import backfill, database, landing, layout, reload, tables, validate, warehouse
 from triplake.plans import forhire
-from triplake.session import run_database, run_folder
+from triplake.session import local_path, run_database, run_folder
+from triplake.sinks import databases
 from triplake.sinks.files import export_csv
 from triplake.sinks.tables import replace_table
 from triplake.sources import lake
+from triplake.sources.databases import read_in_ranges
 from triplake.sources.tables import TripTables
 
 SF = "sf0.01"
@@ -347,3 +349,66 @@ def test_replacing_a_table_keeps_it_whole(spark):
     with pytest.raises(ValueError, match="other columns"):
         replace_table(spark.range(3).withColumn("x", F.lit(1)), name, folder)
     assert spark.table(name).count() == 2
+
+
+def derby(folder) -> databases.Connection:
+    return databases.Connection(url=f"jdbc:derby:{local_path(folder)};create=true",
+                                driver="org.apache.derby.iapi.jdbc.AutoloadedDriver")
+
+
+def test_a_repeated_task_adds_no_row_twice(spark):
+    connection = derby(run_folder(spark, "once"))
+    folder = run_folder(spark, "once_rows")
+    spark.range(100).select((F.col("id") % 7).alias("k"), F.lit("x").alias("t")).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    assert databases.load_once(rows, connection, "ONCE", "first") == 100
+    assert databases.load_once(rows, connection, "ONCE", "first") == 0
+    numbered = rows.withColumn(databases.ROW, F.monotonically_increasing_id())
+    databases.stage_rows(numbered, connection, "ONCE_STAGED")
+    databases.stage_rows(numbered.where("k < 3"), connection, "ONCE_STAGED", "append")  # as a task run again would
+    assert databases.publish_rows(spark, connection, "ONCE_STAGED", "ONCE", rows.columns, "second", False) == 100
+    with pytest.raises(Exception, match="NOWHERE"):  # a load that fails leaves the old rows
+        databases.publish_rows(spark, connection, "NOWHERE", "ONCE", rows.columns, "third", True)
+    table = read_in_ranges(spark, connection, "ONCE", "k")
+    assert table.count() == 200
+    assert databases.load_once(rows.limit(3), connection, "ONCE", "fourth", replace=True) == 3
+    assert read_in_ranges(spark, connection, "ONCE", "k").count() == 3
+
+
+def test_database_table_is_read_in_even_ranges(spark):
+    connection = derby(run_folder(spark, "ranges"))
+    values = [None] * 50 + [1] * 40 + list(range(1000, 1160)) + [10**9]
+    rows = spark.createDataFrame([(v,) for v in values], "k int").repartition(3)
+    rows.write.jdbc(connection.url, "NUMBERS", properties=connection.properties())
+    table = read_in_ranges(spark, connection, "NUMBERS", "k", parts=4)
+    assert multiset(table) == multiset(rows)
+    sizes = [r[0] for r in table.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert len(sizes) == 5 and max(sizes) <= 60
+    rows.limit(0).write.jdbc(connection.url, "NOTHING", properties=connection.properties())
+    assert read_in_ranges(spark, connection, "NOTHING", "k").count() == 0
+
+
+def test_tables_without_rows(spark):
+    """Jobs over services that have no trips yet give no rows instead of failing."""
+    folder = run_folder(spark, "no_rows")
+    for name in schemas.SERVICE_ORDER:
+        service = schemas.service(name)
+        spark.createDataFrame([], service.schema).write.parquet(f"{folder}/{service.table}.parquet")
+    assert layout.write_trip_lake(spark, folder).count() == 0
+    assert reload.replace_months_reload(spark, folder).count() == 0
+    root = run_folder(spark, "no_rows_lake")
+    layout.write_service(spark.createDataFrame([], schemas.service("yellow").schema), "yellow", root)
+    assert lake.scan_months(spark, root, "yellow", 2019, [2, 3]).count() == 0
+
+
+def test_csv_keeps_line_breaks_quotes_and_empty_texts(spark):
+    # Texts made up for the test.
+    texts = ["", None, "a\nb", "c\r\nd", "\r", 'say "x", y', "back\\", '"', " s ", "NA", "\\\""]
+    rows = spark.createDataFrame([("B1", t) for t in texts], "b string, t string").select(
+        F.col("b").alias("dispatching_base_num"), F.lit(None).cast("timestamp").alias("pickup_datetime"),
+        F.lit(None).cast("timestamp").alias("dropoff_datetime"), F.lit(1).alias("PULocationID"),
+        F.lit(None).cast("int").alias("DOLocationID"), F.col("t").alias("SR_Flag"), F.col("t").alias("Affiliated_base_number"))
+    work = run_folder(spark, "odd_csv")
+    export_csv(rows, f"{work}/csv", compression="gzip")
+    back = tables.convert_csv_to_parquet(spark, f"{work}/csv", "fhvhv", f"{work}/parquet", files=2)
+    assert multiset(back) == multiset(rows)

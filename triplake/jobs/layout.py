@@ -35,7 +35,8 @@ def write_service(trips: DataFrame, service: str, lake_root: str,
 
 
 def read_service(spark: SparkSession, lake_root: str, service: str) -> DataFrame:
-    return spark.read.parquet(f"{lake_root.rstrip('/')}/service={service}")
+    """All rows of a service in the lake; none when it has no month yet."""
+    return spark.read.schema(schemas.lake_schema(service)).parquet(f"{lake_root.rstrip('/')}/service={service}")
 
 
 def rows_per_partition(spark: SparkSession, lake_root: str, services) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from triplake.functions import timeparts as tp
 from triplake.session import configure, run_folder
@@ -40,5 +41,5 @@ def replace_months_reload(spark: SparkSession, tables_dir: str, path: str | None
     pickup = "lpep_pickup_datetime"
     load_months(green, pickup, target, [(2019, m) for m in range(1, 7)])
     load_months(green, pickup, target, [(2019, 3), (2019, 4)])
-    table = spark.read.parquet(target)
-    return table.select(*green.columns, F.col("pickup_year").cast("int"), F.col("pickup_month").cast("int"))
+    schema = T.StructType([*green.schema.fields, *(T.StructField(c, T.IntegerType()) for c in PARTITION_COLUMNS)])
+    return spark.read.schema(schema).parquet(target)

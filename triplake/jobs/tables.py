@@ -18,7 +18,7 @@ from triplake import schemas
 from triplake.functions import timeparts as tp
 from triplake.operators.aggregates import rows_and_distinct, union_all
 from triplake.session import configure
-from triplake.sinks.files import IMPORT_TIMESTAMP_FORMAT, write_parquet_files
+from triplake.sinks.files import CSV_QUOTING, IMPORT_TIMESTAMP_FORMAT, write_parquet_files
 from triplake.sinks.tables import create_table_as, save_partitioned_clustered
 
 CSV_READ_OPTIONS = {
@@ -28,6 +28,7 @@ CSV_READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": IMPORT_TIMESTAMP_FORMAT,
     "mode": "PERMISSIVE",
+    **CSV_QUOTING,
 }
 
 

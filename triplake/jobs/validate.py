@@ -18,7 +18,7 @@ from triplake import schemas
 from triplake.functions import csvtext
 from triplake.operators.joins import broadcast_if_small
 from triplake.session import configure, run_folder
-from triplake.sources.landed import (LAYOUT_SERVICES, LandedFiles, field, name_parts, offset, typed_fields,
+from triplake.sources.landed import (LandedFiles, field, name_parts, offset, services_named, typed_fields,
                                      with_field_texts)
 from triplake.sources.tables import TripTables
 
@@ -77,7 +77,7 @@ def validate_files(spark: SparkSession, raw_lines: DataFrame, out_root: str) ->
     classified = spark.read.schema(lines.schema).parquet(f"{out_root}/classified")
 
     good = classified.where(F.col("outcome") == "good")
-    for name in LAYOUT_SERVICES:
+    for name in services_named(headers):
         typed_rows(good, name).write.mode("overwrite").parquet(f"{out_root}/clean/service={name}")
     (classified.where(F.col("outcome") == "bad")
         .select("file_path", "line_number", F.col("problem").alias("reason"), F.col("text").alias("line"))

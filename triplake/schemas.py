@@ -138,6 +138,12 @@ SERVICES = {
 SERVICE_ORDER = ["fhvhv", "fhv", "green", "yellow"]
 
 
+def lake_schema(name: str) -> T.StructType:
+    """A service's columns and those of its year and month folders in the lake."""
+    months = [T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())]
+    return T.StructType([*service(name).schema.fields, *months])
+
+
 def service(name: str) -> Service:
     try:
         return SERVICES[name]

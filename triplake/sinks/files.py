@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 _UNIT_SEPARATOR = "\u001f"
 _NO_QUOTE = "\u0000"
 
+# How exported CSV is written and must be read: quotes are doubled inside quoted
+# values, line breaks stay within them, and an empty field is null while a
+# quoted one is an empty string.
+CSV_QUOTING = {"escape": '"', "multiLine": "true", "nullValue": "\u0001null\u0001"}
+
 # Write and read formats that keep every microsecond of a timestamp.
 EXPORT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 IMPORT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
@@ -38,6 +43,7 @@ def export_csv(df: DataFrame, path: str, mode: str = "overwrite", compression: s
     """
     writer = (df.write.mode(mode).option("header", True)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .option("escape", CSV_QUOTING["escape"]).option("emptyValue", '""').option("nullValue", "")
               .option("timestampFormat", EXPORT_TIMESTAMP_FORMAT))
     if compression:
         writer = writer.option("compression", compression)

@@ -23,7 +23,7 @@ from triplake.functions import timeparts as tp
 from triplake.jobs.validate import line_problem, typed_rows
 from triplake.operators.joins import broadcast_if_small, fits_broadcast
 from triplake.session import configure, run_folder
-from triplake.sources.landed import CHECKED_SERVICES, LandedFiles
+from triplake.sources.landed import LandedFiles, services_named
 from triplake.sources.tables import TripTables
 
 RAW_LINES_SCHEMA = T.StructType([
@@ -166,7 +166,7 @@ class LandedLineIngest:
                                                          F.col("field_count"), F.col("has_index"))).persist()
         try:
             good = known.where(F.col("problem").isNull())
-            for name in CHECKED_SERVICES:
+            for name in services_named(headers):
                 typed_rows(good, name).write.mode("overwrite").parquet(
                     self._path(f"clean/service={name}", batch_id))
             (known.where(F.col("problem").isNotNull())
