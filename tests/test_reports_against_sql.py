@@ -66,6 +66,9 @@ CASES = [
     (fleet.peak_trips_by_base, fleet.PEAK_TRIPS_BY_BASE_SQL),
     (fleet.zone_dwell_between_trips, fleet.ZONE_DWELL_BETWEEN_TRIPS_SQL),
     (fleet.poolable_trips_by_route, fleet.POOLABLE_TRIPS_BY_ROUTE_SQL),
+    (forhire.active_bases_pruned, forhire.ACTIVE_BASES_PRUNED_SQL),
+    (forhire.base_trip_history, forhire.BASE_TRIP_HISTORY_SQL),
+    (forhire.rolling_active_bases, forhire.ROLLING_ACTIVE_BASES_SQL),
     (facts.build_trip_facts, facts.TRIP_FACTS_SQL),
 ]
 

@@ -9,17 +9,21 @@ partition filter and only the range's folders are listed and read.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triplake.functions import timeparts as tp
 from triplake.operators import aggregates as agg
 from triplake.operators import filters
-from triplake.session import configure, run_database
+from triplake.operators.joins import broadcast_if_small
+from triplake.session import checkpoint_root, configure, run_folder
+from triplake.sinks.datedcopy import DatedCopy
 from triplake.sinks.tables import save_partitioned_clustered
-from triplake.sources.tables import TripTables
+from triplake.sources.filesystem import FileSystem
+from triplake.sources.tables import TripTables, table_path
 
 PICKUP = "pickup_datetime"
 DROPOFF = "dropOff_datetime"
@@ -97,27 +101,84 @@ def read_date_range(spark: SparkSession, table: str, first_day, last_day,
     return spark.table(table).where(F.col(date_col).between(F.lit(first), F.lit(last)))
 
 
-def active_bases_pruned(spark: SparkSession, tables_dir: str, first_day="2019-03-01",
-                        last_day="2019-03-31", table: str | None = None) -> DataFrame:
-    """``active_bases`` answered from a copy of the trips partitioned by pickup date.
+def dated_copy(spark: SparkSession, tables_dir: str, root: str | None = None) -> DatedCopy:
+    """The copy of the for-hire trips by pickup date, up to date with the table's files.
 
-    The copy is saved as ``table`` (default: a table in a fresh database of
-    this run) and then read through a partition filter.
+    It stays under ``root`` (default: one place for each table below the shared
+    work folder), so a call that finds no new files writes nothing.
     """
-    configure(spark)
-    target = table or f"{run_database(spark, 'tables')}.fhv_by_pickup_date"
-    build_date_partitioned(_fhv(spark, tables_dir), target)
-    return active_bases_in_table(spark, target, first_day, last_day)
+    path = table_path(tables_dir, "fhv_trips")
+    root = root or f"{checkpoint_root(configure(spark))}/triplake/dated/{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+    copy = DatedCopy(spark, root, _fhv(spark, tables_dir).schema, PICKUP, AFFILIATED)
+    files = {version: file for file, version in FileSystem(spark).versions(path).items()}
+    copy.refresh(files, lambda new: spark.read.parquet(*(files[version] for version in new)))
+    return copy
+
+
+def active_bases_pruned(spark: SparkSession, tables_dir: str, first_day="2019-03-01", last_day="2019-03-31",
+                        root: str | None = None) -> DataFrame:
+    """``active_bases`` answered from the copy by pickup date, reading only the range's partitions."""
+    in_range = dated_copy(spark, tables_dir, root).trips().where(
+        F.col("pickup_date").between(F.lit(str(first_day)).cast("date"), F.lit(str(last_day)).cast("date")))
+    return agg.count_distinct(in_range, AFFILIATED, "distinct_aff_base_num")
+
+
+def base_trip_history(spark: SparkSession, tables_dir: str, base: str = "B93901", year: int = 2019,
+                      root: str | None = None) -> DataFrame:
+    """One affiliated base's trips in a year, from the copy: other years and most other bases' files are skipped."""
+    copy = dated_copy(spark, tables_dir, root)
+    days = F.col("pickup_date").between(F.lit(f"{year}-01-01").cast("date"), F.lit(f"{year}-12-31").cast("date"))
+    return copy.trips().where(days & (F.col(AFFILIATED) == base)).select(*copy.schema.names)
 
 
-def active_bases_in_table(spark: SparkSession, table: str, first_day, last_day) -> DataFrame:
-    """Distinct affiliated bases over a date range of an existing date-partitioned copy.
+BASE_TRIP_HISTORY_SQL = """
+SELECT * REPLACE (timezone('UTC', pickup_datetime) AS pickup_datetime,
+                  timezone('UTC', "dropOff_datetime") AS "dropOff_datetime")
+FROM fhv_trips
+WHERE "Affiliated_base_number" = 'B93901' AND year(timezone('UTC', pickup_datetime)) = 2019
+"""
 
-    Build the copy once with :func:`build_date_partitioned`; each question
-    then lists and reads only the partitions of its range.
+
+def store_daily_bases(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Write which affiliated bases had a pickup on each day, as bitmaps over numbered bases.
+
+    Bases are numbered within buckets of at most 32,768, the size of a bitmap.
     """
-    in_range = read_date_range(spark, table, first_day, last_day)
-    return agg.count_distinct(in_range, AFFILIATED, "distinct_aff_base_num")
+    daily = _fhv(spark, tables_dir).select(tp.calendar_date(PICKUP).alias("pickup_date"), AFFILIATED).distinct()
+    bases = _fhv(spark, tables_dir).select(AFFILIATED).where(F.col(AFFILIATED).isNotNull()).distinct()
+    buckets = bases.count() // 16_384 + 1
+    number = F.row_number().over(Window.partitionBy("bucket").orderBy(AFFILIATED)) - 1
+    numbered = bases.withColumn("bucket", F.pmod(F.xxhash64(AFFILIATED), F.lit(buckets))).withColumn("place", number)
+    (daily.join(broadcast_if_small(numbered), AFFILIATED, "left").groupBy("pickup_date", "bucket")
+          .agg(F.bitmap_construct_agg(F.col("place").cast("long")).alias("bases")).write.parquet(path))
+
+
+def bases_up_to_each_day(daily: DataFrame, days: int, name: str) -> DataFrame:
+    """Distinct bases of the ``days`` days up to each stored day, from the stored bitmaps alone."""
+    seen = daily.select("pickup_date").distinct()
+    reach = daily.select("bucket", "bases", F.explode(F.sequence(
+        F.col("pickup_date"), F.date_add("pickup_date", days - 1))).alias("pickup_date"))
+    merged = reach.join(seen, "pickup_date", "left_semi").groupBy("pickup_date", "bucket").agg(
+        F.bitmap_count(F.bitmap_or_agg("bases")).alias("n"))
+    return merged.groupBy("pickup_date").agg(F.sum("n").alias(name))
+
+
+def rolling_active_bases(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Distinct affiliated bases of the week and the four weeks up to each day with trips."""
+    path = path or run_folder(configure(spark), "daily_bases")
+    store_daily_bases(spark, tables_dir, path)
+    daily = spark.read.parquet(path)
+    return bases_up_to_each_day(daily, 7, "bases_7_days").join(
+        bases_up_to_each_day(daily, 28, "bases_28_days"), "pickup_date")
+
+
+ROLLING_ACTIVE_BASES_SQL = """
+WITH daily AS (SELECT DISTINCT CAST(timezone('UTC', pickup_datetime) AS DATE) AS day, "Affiliated_base_number" AS base
+               FROM fhv_trips)
+SELECT d.day AS pickup_date, count(DISTINCT b.base) FILTER (b.day > d.day - 7) AS bases_7_days,
+       count(DISTINCT b.base) AS bases_28_days
+FROM (SELECT DISTINCT day FROM daily) d JOIN daily b ON b.day BETWEEN d.day - 27 AND d.day GROUP BY 1
+"""
 
 
 ACTIVE_BASES_PRUNED_SQL = ACTIVE_BASES_SQL

@@ -33,6 +33,16 @@ class FileSystem:
         store, folder = self._at(folder)
         return sorted(str(s.getPath()) for s in store.listStatus(folder)) if store.exists(folder) else []
 
+    def versions(self, path: str) -> dict[str, str]:
+        """The data files of a table (a file, or a folder with any depth), each with its size and time of change."""
+        store, path = self._at(path)
+        found, files = {}, store.listFiles(path, True)
+        while files.hasNext():
+            status = files.next()
+            if status.getPath().getName()[0] not in "._":
+                found[str(status.getPath())] = f"{status.getPath()} {status.getLen()} {status.getModificationTime()}"
+        return found
+
     def starts_with_mark(self, path: str) -> bool:
         """Whether the text of a file, unpacked if its name says so, begins with a byte-order mark."""
         store, path = self._at(path)
