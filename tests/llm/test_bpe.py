@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -46,3 +47,11 @@ def test_tables_with_nulls_repeats_and_clashing_columns(spark, library):
     assert [g[:2] for g in got][1:] == [(1, one), (1, one), (2, b"")]
     assert got[1][2] == b"one</w> two</w>"
     assert encode_documents(docs.limit(0), tokenizer_file("word_bpe_49k.json")).count() == 0
+
+
+def test_very_long_words(library):
+    encoder = PrefixEncoder(tokenizer_file("word_bpe_49k.json"))
+    word = "abcde" * 200_000
+    began = time.monotonic()
+    assert np.frombuffer(encoder.encode(word), "<u4").tolist() == library.encode(word, add_special_tokens=False).ids
+    assert time.monotonic() - began < 20

@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import os
 import re
+import time
 
 import pytest
 
@@ -61,3 +62,12 @@ def test_odd_rows(spark):
         (0, "b"), (2, ""), (3, "a"), (3, "a")]
     assert extract_text(df).where("page_id = 1").first().text is None
     assert extract_text(df.limit(0)).count() == 0
+
+
+def test_long_pages_take_time_in_proportion():
+    # Broken markup made up for the test.
+    for page in ("<b>x" * 100_000 + "</i>" * 100_000, "<div><b>" * 50_000 + "y", "<p>" + "a </span>" * 100_000,
+                 "<table>" + "<tr><td>1</i>" * 30_000):
+        began = time.monotonic()
+        assert Renderer().render(page)
+        assert time.monotonic() - began < 10

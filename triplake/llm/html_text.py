@@ -10,7 +10,8 @@ mark and indent, table cells are padded into columns.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -39,13 +40,16 @@ SPACES = re.compile(r"[ \t\n\f\r]+")
 
 
 class Element:
-    """An open element: its tag and what it holds so far, in order."""
+    """An open element: its tag and what it holds so far, in order.
+
+    Visible inline elements add to ``parts`` of the element around them.
+    """
 
     __slots__ = ("tag", "hidden", "parts", "cells", "count", "pre")
 
-    def __init__(self, tag: str, hidden: bool, pre: bool, count: int = 0):
+    def __init__(self, tag: str, hidden: bool, pre: bool, count: int = 0, parts: list | None = None):
         self.tag, self.hidden, self.pre, self.count = tag, hidden, pre, count
-        self.parts: list[str | tuple[list[str], int]] = []  # running text, or a block's lines and its margin
+        self.parts: list[str | tuple[list[str], int]] = [] if parts is None else parts  # running text, or a block's lines and its margin
         self.cells: list = []  # of a row: its cells' lines; of a table: its rows
 
 
@@ -55,10 +59,11 @@ class Renderer(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open = [Element("", False, False)]
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # of the open elements with each tag
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         top = self.open[-1]
-        if (top.tag == "head" and tag not in IN_HEAD) or (tag == "body" and any(e.tag == "head" for e in self.open)):
+        if (top.tag == "head" and tag not in IN_HEAD) or (tag == "body" and self.places["head"]):
             self._close_through({"head"}, set())
             top = self.open[-1]
         if tag in BLOCKS and tag not in ("td", "th", "tr", "li", "option", "optgroup"):
@@ -80,8 +85,10 @@ class Renderer(HTMLParser):
         hidden = (top.hidden or tag in HIDDEN or "hidden" in given
                   or bool(given.get("style") and UNSEEN_STYLE.search(given["style"])))
         start = given.get("start") or ""
+        self.places[tag].append(len(self.open))
         self.open.append(Element(tag, hidden, top.pre or tag == "pre",
-                                 int(start) - 1 if tag == "ol" and re.fullmatch(r"-?[0-9]{1,9}", start) else 0))
+                                 int(start) - 1 if tag == "ol" and re.fullmatch(r"-?[0-9]{1,9}", start) else 0,
+                                 None if hidden or tag in BLOCKS else top.parts))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # HTML ignores the slash
@@ -101,34 +108,33 @@ class Renderer(HTMLParser):
 
     def _close_through(self, tags: set[str], stop: set[str]) -> bool:
         """Close the innermost open element with one of the tags and all inside it, unless ``stop`` lies between."""
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at].tag in tags:
-                while len(self.open) > at:
-                    self._close()
-                return True
-            if self.open[at].tag in stop:
-                break
-        return False
+        at = self._innermost(tags)
+        if not at or at < self._innermost(stop):
+            return False
+        while len(self.open) > at:
+            self._close()
+        return True
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        """The place of the innermost open element with one of the tags; 0 if there is none."""
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=0)
 
     def _close(self) -> None:
         element, parent = self.open.pop(), self.open[-1]
         tag = element.tag
-        if element.hidden:
-            return
-        if tag not in BLOCKS:
-            parent.parts.extend(element.parts)
+        self.places[tag].pop()
+        if element.hidden or tag not in BLOCKS:
             return
         lines = layout(element.parts, element.pre)
         if tag in ("td", "th"):
-            row = next((e for e in reversed(self.open) if e.tag in ("tr", "td", "th", "table")), parent)
+            row = self.open[self._innermost(("tr", "td", "th", "table"))]
             if row.tag == "tr":  # a form may stand between them
                 row.cells.append(lines)
                 return
         elif tag == "tr":
             row = element.cells + ([lines] if lines else [])
-            table = next((e for e in reversed(self.open) if e.tag == "table"), None)
-            if table is not None:
-                table.cells.append(row)
+            if self.places["table"]:
+                self.open[self.places["table"][-1]].cells.append(row)
                 return
             lines = align([row])
         elif tag == "table":
@@ -139,7 +145,7 @@ class Renderer(HTMLParser):
             lines = [(" " * len(mark) if i else mark) + line if line else "" for i, line in enumerate(lines)]
         elif tag in ("dd", "blockquote"):
             lines = ["    " + line if line else "" for line in lines]
-        nested = tag in ("ul", "ol") and any(e.tag == "li" for e in self.open)
+        nested = tag in ("ul", "ol") and bool(self.places["li"])
         parent.parts.append((lines, int(tag in PARAGRAPHS and not nested)))
 
     def render(self, page: str) -> str:
