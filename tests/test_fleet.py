@@ -124,3 +124,30 @@ def test_zone_travel_times(spark, small):
     want |= {pair: (len(seen[pair]), seconds) for pair, seconds in medians.items()}
     got = {(r[0], r[1]): (r[2], r[3]) for r in fleet.zone_travel_times(spark, folder).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "sf0.01", "sf0.1"])
+def test_forecast_is_as_good_as_the_mean_and_blind_to_the_future(spark, name):
+    folder = data_dir(name)
+    rows = fleet.forecast_zone_demand(spark, folder).collect()
+    tables = TripTables(spark, folder)
+    zones = [r.LocationID for r in tables.zones().collect()]
+    assert len(rows) == len({(r.LocationID, r.hour_start) for r in rows}) == len(zones) * 7 * 24
+    first = dt.datetime(2021, 12, 1)
+    trips = tables.hv_trips().where("pickup_datetime >= '2021-11-03' AND pickup_datetime < '2021-12-08'")
+    past, actual = defaultdict(int), defaultdict(int)
+    for r in trips.select("PULocationID", "pickup_datetime").collect():
+        if r[1] < first:
+            past[r[0], r[1].hour] += 1
+        else:
+            actual[r[0], r[1].replace(minute=0, second=0, microsecond=0)] += 1
+    assert {(r.LocationID, r.hour_start): r.actual_trips for r in rows if r.actual_trips} == {
+        k: n for k, n in actual.items() if k[0] in zones}
+    error = sum((r.expected_trips - r.actual_trips) ** 2 for r in rows)
+    assert error <= 1.01 * sum((past[r.LocationID, r.hour_start.hour] / 28 - r.actual_trips) ** 2 for r in rows)
+    if name == "sf0.001":
+        cut = run_folder(spark, "no_future")
+        tables.hv_trips().where("pickup_datetime < '2021-12-01'").write.parquet(f"{cut}/hv_trips.parquet")
+        tables.zones().write.parquet(f"{cut}/taxi_zones.parquet")
+        blind = {(r.LocationID, r.hour_start): r.expected_trips for r in fleet.forecast_zone_demand(spark, cut).collect()}
+        assert blind == {(r.LocationID, r.hour_start): r.expected_trips for r in rows}

@@ -140,3 +140,45 @@ def zone_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     best = ways.join(direct.withColumnRenamed("seconds", "seen"), ["a", "b"], "left")
     return best.select(F.col("a").alias("pickup_location_id"), F.col("b").alias("dropoff_location_id"),
                        F.coalesce("trips", F.lit(0)).alias("trips"), F.coalesce("seen", "seconds").alias("seconds"))
+
+
+HISTORY_DAYS = 28
+PSEUDO_TRIPS = 100
+"""Trips that a weekday's share is pulled towards the average with, so that few trips say little."""
+
+
+def forecast_zone_demand(spark: SparkSession, tables_dir: str, start: str = "2021-12-01 00:00:00",
+                         days: int = 7) -> DataFrame:
+    """Expected pickups for every zone and hour of the ``days`` from ``start``, and those that came.
+
+    A zone's mean in that hour of the day over the four weeks before ``start``,
+    times how busy the weekday is in the whole city.  Later trips play no part
+    in a forecast.
+    """
+    tables = TripTables(spark, tables_dir)
+    first = dt.datetime.fromisoformat(start)
+    hour, hours = dt.timedelta(hours=1), int(dt.timedelta(days=days) / dt.timedelta(hours=1))
+
+    def instant(at: dt.datetime):
+        return tp.text_instant(at.strftime("%Y-%m-%d %H:%M:%S"))
+
+    def pickups(low: dt.datetime, high: dt.datetime) -> DataFrame:
+        at = F.col("pickup_datetime")
+        return tables.hv_trips().where((at >= instant(low)) & (at < instant(high))).groupBy(
+            F.col("PULocationID").alias("LocationID"), F.date_trunc("hour", at).alias("hour_start")).agg(
+            F.count(F.lit(1)).alias("n"))
+
+    past = pickups(first - dt.timedelta(days=HISTORY_DAYS), first)
+    usual = past.groupBy("LocationID", F.hour("hour_start").alias("hour")).agg((F.sum("n") / HISTORY_DAYS).alias("mean"))
+    # weekdays begin at the forecast's first hour, so each has four whole days of history
+    weekday = F.pmod(F.floor((F.unix_seconds("hour_start") - F.unix_seconds(instant(first))) / 86_400), F.lit(7))
+    trips = {r["weekday"]: r["n"] for r in past.groupBy(weekday.alias("weekday")).agg(F.sum("n").alias("n")).collect()}
+    average = sum(trips.values()) / 7
+    busy = F.array(*(F.lit((trips.get(day, 0) + PSEUDO_TRIPS) / (average + PSEUDO_TRIPS)) for day in range(7)))
+
+    ahead = F.sequence(instant(first), instant(first + (hours - 1) * hour), F.expr("INTERVAL 1 HOUR"))
+    grid = tables.zones().select("LocationID", F.explode(ahead).alias("hour_start")).withColumn("hour", F.hour("hour_start"))
+    expected = F.coalesce(F.col("mean"), F.lit(0.0)) * F.get(busy, weekday.cast("int"))
+    return grid.join(usual, ["LocationID", "hour"], "left").join(
+        pickups(first, first + hours * hour), ["LocationID", "hour_start"], "left").select(
+        "LocationID", "hour_start", expected.alias("expected_trips"), F.coalesce("n", F.lit(0)).alias("actual_trips"))
