@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 import landed_rules as ref
 from support import data_dir, normalise
+from triplake import schemas
 from triplake.session import local_path, run_folder
 from triplake.sources.tables import TripTables
 from triplake.streaming import arrivals
@@ -113,3 +114,19 @@ def test_landed_line_ingest_recovers_from_a_crash(spark):
     assert clean.count() == clean.select("file_path", "line_number").distinct().count() == sum(w[3] for w in want)
     quarantine = spark.read.parquet(f"{out}/quarantine")
     assert quarantine.count() == sum(w[4] for w in want)
+
+
+def test_good_lines_of_every_service_are_kept(spark):
+    # One data line for each service, made up for the test.
+    work, lines = run_folder(spark, "stream_services"), []
+    for name in schemas.SERVICE_ORDER:
+        fields = ["2019-02-01 00:00:00" if f.dataType.simpleString() == "timestamp" else "1"
+                  for f in schemas.service(name).schema]
+        path = f"landing/1/{name}_tripdata_2019-02.csv.gz"
+        lines += [(path, 1, ",".join(schemas.service(name).columns)), (path, 2, ",".join(fields))]
+    spark.createDataFrame(lines, arrivals.RAW_LINES_SCHEMA).coalesce(1).write.parquet(f"{work}/staged")
+    move_arrivals(spark, work, f"{work}/landing", ["staged"])
+    report = arrivals.ingest_landed_lines(spark, f"{work}/landing", "*.parquet", f"{work}/ck", f"{work}/out").collect()
+    assert {r.good_rows for r in report} == {1} and len(report) == 4
+    for name in schemas.SERVICE_ORDER:
+        assert spark.read.parquet(f"{work}/out/clean/service={name}").count() == 1
