@@ -33,6 +33,13 @@ def test_scan_finds_all_maximal_segments():
         assert [s[:2] for s in found] == brute_force([model.words.get(w, model.other) for w in words])
 
 
+def test_scan_is_linear_for_many_separate_passages():
+    # 200,000 hits that stay passages of their own, each starting from a lower total than the last.
+    model = PassageModel({"x": 1.0}, other=-2.0)
+    n, found = model.passages("x a " * 200_000)
+    assert n == 400_000 and len(found) == 200_000
+
+
 def test_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     rows = (toxicity_scores(spark, folder).where("held_out")

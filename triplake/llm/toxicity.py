@@ -61,21 +61,25 @@ class PassageModel:
                      if len(token) > STEM and token not in self.words
                      and (worth := score(token[:STEM] + "*")) is not None]
             hits.sort()
-        # segments as (start, end, total before, total after); a new one joins earlier ones it can lift
-        found: list[tuple[int, int, float, float]] = []
+        # segments as (start, end, total before, total after, nearest earlier one with a smaller total before);
+        # a new one joins earlier ones that it can lift, and following these references keeps the scan linear
+        found: list[tuple[int, int, float, float, int]] = []
         total, end = 0.0, 0
         for at, worth in hits:
             before = total + (at - end) * self.other
             total, end = before + worth, at + 1
-            start = at
-            while True:
-                below = next((i for i in range(len(found) - 1, -1, -1) if found[i][2] < before), None)
-                if below is None or found[below][3] >= total:
+            start, below = at, len(found) - 1
+            while below >= 0:
+                if found[below][2] >= before:
+                    below = found[below][4]
+                elif found[below][3] >= total:
                     break
-                start, before = found[below][0], found[below][2]
-                del found[below:]
-            found.append((start, end, before, total))
-        return len(tokens), [(start, end, after - before) for start, end, before, after in found]
+                else:
+                    start, _, before, _, earlier = found[below]
+                    del found[below:]
+                    below = earlier
+            found.append((start, end, before, total, below))
+        return len(tokens), [(start, end, after - before) for start, end, before, after, _ in found]
 
     def score(self, n_words: int, segments: list[tuple[int, int, float]]) -> float:
         """Probability that a text with these passages is toxic."""
