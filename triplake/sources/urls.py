@@ -5,23 +5,18 @@ are read by Spark's text source: uncompressed files are split across
 tasks, and each line's position in its file comes from its split's offset
 plus its place within the split (block-wise prefix counts, so no task holds
 a whole file).  Other URLs (``http(s)`` and anything else ``urllib``
-serves) are spread over tasks, one URL per task slot, and streamed through
-Python's URL opener in bounded Arrow batches - gzip-decompressed when the
-name ends in ``.gz``.  A URL that cannot be opened fails the job.
+serves) are read in byte ranges by ``triplake.sources.remote``.  A URL that
+cannot be opened fails the job.
 """
 
 from __future__ import annotations
 
-import gzip
-import urllib.request
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from triplake.functions import csvtext
+from triplake.sources.remote import RANGE_BYTES, read_data_lines
 
 # URL schemes read through Spark's (Hadoop) file systems.
 HADOOP_SCHEMES = ("file", "hdfs", "viewfs", "s3a", "gs", "abfs", "abfss", "wasb", "wasbs")
@@ -32,43 +27,6 @@ URL_ROWS_SCHEMA = T.StructType([
     T.StructField("fields", T.ArrayType(T.StringType())),
 ])
 
-BATCH_ROWS = 50_000
-
-
-def _open_bytes(url: str):
-    raw = urllib.request.urlopen(url)
-    return gzip.GzipFile(fileobj=raw) if url.endswith(".gz") else raw
-
-
-def _read_one(url: str) -> Iterator[pd.DataFrame]:
-    rows: list[tuple[str, int, list]] = []
-    index = 0
-    with _open_bytes(url) as stream:
-        # Lines end at line feeds only; a carriage return stays part of the line.
-        for number, raw_line in enumerate(stream):
-            line = raw_line.decode("utf-8").removesuffix("\n")
-            if number == 0 or line.removesuffix("\r") == "":
-                continue
-            rows.append((url, index, line.removesuffix("\r")))
-            index += 1
-            if len(rows) >= BATCH_ROWS:
-                yield pd.DataFrame(rows, columns=["url", "row_index", "text"])
-                rows = []
-    if rows:
-        yield pd.DataFrame(rows, columns=["url", "row_index", "text"])
-
-
-def _read_urls(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for url in batch["url"]:
-            yield from _read_one(url)
-
-
-def _read_with_python(urls: DataFrame) -> DataFrame:
-    n = max(1, urls.count())
-    lines = urls.repartition(n).mapInPandas(_read_urls, "url string, row_index long, text string")
-    return lines.select("url", "row_index", _clean_fields("text").alias("fields"))
-
 
 def _clean_fields(text: str) -> Column:
     """The fields of a line without their quotes, empty ones null."""
@@ -102,33 +60,26 @@ def _read_with_spark(urls: DataFrame, paths: list[str], block_lines: int) -> Dat
 
 
 def read_csv_urls(urls: DataFrame, url_col: str = "url", block_lines: int = 1_000_000,
-                  engine: str = "auto") -> DataFrame:
+                  engine: str = "auto", range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Data lines of every URL in ``urls``: (url, row_index, fields).
 
     ``row_index`` counts non-empty data lines from 0 within each file;
     fields are split on commas outside quotes, quotes removed, empty fields
     null.  ``engine`` is ``auto`` (Spark for Hadoop file systems, Python
-    otherwise), ``spark`` or ``python``.  The URL list (one entry per file)
-    is read on the driver to plan the scan.
+    otherwise), ``spark`` or ``python``.  Spark's scan needs the list of its
+    files on the driver; other URLs, read in ranges of ``range_bytes``, stay
+    in their table.  Null URLs are skipped.
     """
-    table = urls.select(urls[url_col].alias("url")).distinct()
-    listed = [r[0] for r in table.collect()]
-    scheme = lambda u: u.split(":", 1)[0].lower() if ":" in u else "file"
-    if engine == "python":
-        hadoop = []
-    elif engine == "spark":
-        hadoop = listed
-    else:
-        hadoop = [u for u in listed if scheme(u) in HADOOP_SCHEMES]
-    others = [u for u in listed if u not in set(hadoop)]
+    table = urls.select(urls[url_col].alias("url")).where("url IS NOT NULL").distinct()
+    scheme = F.when(F.instr("url", ":") > 0, F.lower(F.substring_index("url", ":", 1))).otherwise("file")
+    by_spark = {"auto": scheme.isin(*HADOOP_SCHEMES), "spark": F.lit(True), "python": F.lit(False)}[engine]
     parts = []
-    if hadoop:
-        parts.append(_read_with_spark(table.where(F.col("url").isin(hadoop)), hadoop, block_lines))
-    if others:
-        parts.append(_read_with_python(table.where(F.col("url").isin(others))))
+    listed = [row["url"] for row in table.where(by_spark).collect()]
+    if listed:
+        parts.append(_read_with_spark(table.where(by_spark), listed, block_lines))
+    others = table.where(~by_spark)
+    if not others.isEmpty():
+        parts.append(read_data_lines(others, range_bytes).select("url", "row_index", _clean_fields("text").alias("fields")))
     if not parts:
         return urls.sparkSession.createDataFrame([], URL_ROWS_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
