@@ -11,6 +11,7 @@ from collections import defaultdict
 import pytest
 
 from support import data_dir
+from triplake.operators import timelines
 from triplake.operators.timelines import chains, next_arrival, peak_overlap_by_day
 from triplake.plans import fleet
 from triplake.session import run_folder
@@ -76,6 +77,19 @@ def test_chains_across_midnight(spark):
     assert sorted(tuple(r) for r in found.collect()) == sorted(want)
 
 
+def test_chains_take_more_tasks_for_more_events(spark, monkeypatch):
+    monkeypatch.setattr(timelines, "TASK_EVENTS", 100)
+    events = [(f"k{n % 50}", START + n // 50 * dt.timedelta(minutes=1), n % 3) for n in range(1000)]
+    df = spark.createDataFrame(events * 2, "k string, at timestamp, other int")
+    for once, size in ((True, 20), (False, 40)):
+        found = chains(df, ["k"], "at", dt.timedelta(minutes=5), once=once)
+        assert sorted(tuple(r) for r in found.collect()) == sorted((f"k{n}", size) for n in range(50))
+        # the events themselves move once, before anything is held in memory for them
+        steps = found._jdf.queryExecution().sparkPlan().toString().splitlines()
+        dealt = [n for n, step in enumerate(steps) if "hashpartitioning(k" in step and ", 21)" in step]
+        assert dealt and not any("Aggregate" in step for step in steps[dealt[-1]:])
+
+
 def test_no_events(spark):
     none = spark.createDataFrame([], "k string, at timestamp, e timestamp")
     assert peak_overlap_by_day(none, "k", "at", "e").count() == 0

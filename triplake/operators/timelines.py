@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from triplake.functions import timeparts as tp
 
+TASK_EVENTS = 200_000
+"""Events that one task sweeps on average, however many there are in all."""
+
 
 def _midnight(day: Column) -> Column:
     return day.cast("timestamp")
@@ -79,11 +82,12 @@ def next_arrival(departures: DataFrame, arrivals: DataFrame, key: str, at: str =
         key, "at", F.col("n").alias("departures"), "arrives_at")
 
 
-def chains(events: DataFrame, keys: list[str], at: str, gap: dt.timedelta) -> DataFrame:
+def chains(events: DataFrame, keys: list[str], at: str, gap: dt.timedelta, once: bool = False) -> DataFrame:
     """Events of each key in chains: the next one follows at most ``gap`` after the last.
 
-    Returns the keys and ``size`` of each chain.  Chains that cross midnight
-    are joined from the parts that each day finds.
+    Returns the keys and ``size`` of each chain.  With ``once``, rows that are
+    equal in every column are one event.  Chains that cross midnight are joined
+    from the parts that each day finds.
     """
     micros = F.lit(int(gap / dt.timedelta(microseconds=1)))
 
@@ -94,8 +98,11 @@ def chains(events: DataFrame, keys: list[str], at: str, gap: dt.timedelta) -> Da
         return numbered.groupBy(*by, "chain").agg(
             F.min(first).alias("first"), F.max(last).alias("last"), F.sum("size").alias("size"))
 
-    instants = events.groupBy(*keys, F.col(at).alias("at")).agg(F.count(F.lit(1)).alias("size"))
-    parts = chained(instants.withColumn("day", tp.calendar_date("at")), [*keys, "day"], "at", "at")
+    # dealt out once by key and day, with tasks in proportion to the events: every step up to the parts stays in its task
+    dealt = events.withColumn("day", tp.calendar_date(at)).repartition(events.count() // TASK_EVENTS + 1, *keys, "day")
+    instants = (dealt.distinct() if once else dealt).groupBy(*keys, "day", F.col(at).alias("at")).agg(
+        F.count(F.lit(1)).alias("size"))
+    parts = chained(instants, [*keys, "day"], "at", "at")
     # only the first and last part of a day can continue on another day
     from_start = F.unix_micros("first") - F.unix_micros(_midnight(F.col("day"))) <= micros
     to_end = F.unix_micros(_midnight(F.date_add("day", 1))) - F.unix_micros("last") <= micros

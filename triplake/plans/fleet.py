@@ -87,11 +87,11 @@ def poolable_trips_by_route(spark: SparkSession, tables_dir: str, minutes: int =
     """
     tables = TripTables(spark, tables_dir)
     known = broadcast_if_small(tables.zones().where("Borough != 'Unknown'").select("LocationID"))
-    trips = tables.hv_trips().where("PULocationID IS NOT NULL AND DOLocationID IS NOT NULL").distinct()
+    trips = tables.hv_trips().where("PULocationID IS NOT NULL AND DOLocationID IS NOT NULL")
     for column in ("PULocationID", "DOLocationID"):
         trips = trips.join(known, trips[column] == known["LocationID"], "left_semi")
     route = ["PULocationID", "DOLocationID"]
-    sizes = chains(trips, route, "pickup_datetime", dt.timedelta(minutes=minutes))
+    sizes = chains(trips, route, "pickup_datetime", dt.timedelta(minutes=minutes), once=True)
     return sizes.groupBy(*route).agg(F.sum("size").alias("trips"), F.sum(F.floor(F.col("size") / 2)).alias("shared_pairs"))
 
 
