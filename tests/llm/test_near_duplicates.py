@@ -77,6 +77,20 @@ def test_large_groups_and_odd_rows(spark, monkeypatch):
     assert group_near_duplicates(df.limit(0)).count() == 0
 
 
+def test_large_nodes_lose_no_link_between_their_parts(spark, monkeypatch):
+    # Made-up texts: pairs that share nearly all words with all others, so that nodes of few levels hold most pairs.
+    for name, value in (("MAX_NODE", 40), ("MAX_DEPTH", 3), ("TREES", 3), ("AUDITED", 1)):
+        monkeypatch.setattr(near_duplicates, name, value)
+    docs = []
+    for pair in range(150):
+        words = [f"w{i}" for i in range(390)] + [f"p{pair}w{i}" for i in range(8)]
+        docs += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join([*words, f"q{pair}"]))]
+    _, want = all_pairs(docs, 98)
+    assert want == {d: d - d % 2 for d, _ in docs}
+    found = group_near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"), threshold=0.98)
+    assert {r.doc_id: r.component_id for r in found.collect()} == want
+
+
 def test_trees_are_added_until_the_audit_passes(spark, monkeypatch):
     # Made-up texts: pairs close to the threshold, which a single tree often misses.
     monkeypatch.setattr(near_duplicates, "TREES", 1)

@@ -44,7 +44,7 @@ MAX_NODE = 1000
 """Nodes with more sets branch again."""
 
 MAX_DEPTH = 16
-"""From this depth on sets are all but equal; a node that is still large is compared in parts."""
+"""From this depth on sets are all but equal; a node that is still large is compared in parts, and then across them."""
 
 MARGIN = 0.17
 """Sketches may estimate a similarity this far below the threshold (three to four standard errors)."""
@@ -137,7 +137,10 @@ def branch(rows: DataFrame, depth: int, levels: int, threshold: float) -> DataFr
 
 
 def small_nodes(sets: DataFrame, threshold: float, trees: range) -> DataFrame:
-    """Members ``(node, id)`` of all nodes of ``trees`` with at least two and at most ``MAX_NODE`` sets."""
+    """Members ``(node, id, crowd)`` of all nodes of ``trees`` with at least two and at most ``MAX_NODE`` sets.
+
+    A node that stays larger comes in parts, and ``crowd`` names it there.
+    """
     roots = F.array(*[F.xxhash64(F.lit(tree)) for tree in trees])
     depth, levels, rows, small = 0, 3, sets.select(roots.alias("nodes"), "id", "tokens"), None
     while True:
@@ -148,22 +151,51 @@ def small_nodes(sets: DataFrame, threshold: float, trees: range) -> DataFrame:
             F.count("*").alias("n"), F.min("id").alias("first"), F.bit_xor(F.xxhash64("id")).alias("content")
         ).where("n > 1")
         done = sizes.where(F.col("n") <= MAX_NODE).groupBy("n", "first", "content").agg(F.min("node").alias("node"))
-        found = members.join(done.select("node"), "node")
+        found = members.join(done.select("node"), "node").withColumn("crowd", F.lit(None).cast("long"))
         small = found if small is None else small.union(found)
         large = staged(sizes.where(F.col("n") > MAX_NODE), "large-nodes")
         if large.isEmpty():
             return small
-        if depth >= MAX_DEPTH:  # parts of a node stay connected through its first set
+        if depth >= MAX_DEPTH:  # the first set is in every part, which mostly connects them
             parts = (F.col("n") / MAX_NODE).cast("int") + 1
             part = F.pmod(F.xxhash64("id", "node"), parts)
-            split = members.join(large, "node").select(F.xxhash64("node", part).alias("node"), "id")
+            split = members.join(large, "node").select(F.xxhash64("node", part).alias("part"), "id", "node")
             hubs = large.select(F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), "node", "first")
-            return small.union(split).union(hubs.select(F.xxhash64("node", F.col("part").cast("long")), "first")).distinct()
+            return small.union(split).union(
+                hubs.select(F.xxhash64("node", F.col("part").cast("long")), "first", "node")).distinct()
         inside = members.join(large.select("node"), "node").groupBy("id").agg(F.collect_list("node").alias("nodes"))
         rows = inside.join(sets, "id")
         levels = 2
 
 
+def unlinked_parts(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """Members ``(node, id)`` of small nodes that bring together what the parts of large nodes kept apart.
+
+    Sets of a large node that are in one component already need no more links.
+    So all sets outside the node's largest component meet every set of the
+    node, in blocks of about ``MAX_NODE``.  Nodes around the same component
+    hold much the same sets and are taken as one.
+    """
+    placed = staged(nodes.where("crowd IS NOT NULL").select("crowd", "id").distinct()
+                    .join(components.withColumnRenamed("node", "id"), "id", "left")
+                    .select("crowd", "id", F.coalesce("component", "id").alias("component")), "crowds")
+    largest = placed.groupBy("crowd", "component").agg(F.count("*").alias("n")).groupBy("crowd").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("components")
+    ).where("components > 1").select("crowd", "largest")
+    members = staged(placed.join(largest, "crowd").select(
+        "largest", "id", (F.col("component") != F.col("largest")).alias("outside")).distinct(), "crowd-members")
+    half = MAX_NODE // 2
+    members = members.join(members.groupBy("largest").agg(
+        F.ceil(F.count("*") / half).alias("columns"), F.ceil(F.count_if("outside") / half).alias("rows")), "largest")
+
+    def blocks(some: DataFrame, own: str, other: str) -> DataFrame:
+        place = {own: F.pmod(F.xxhash64("id"), own), other: F.explode(F.sequence(F.lit(0), F.col(other) - 1))}
+        dealt = some.select("largest", "id", place[own].alias(own), place[other].alias(other))
+        return dealt.select(F.xxhash64("largest", "rows", "columns").alias("node"), "id")
+
+    return blocks(members, "columns", "rows").union(blocks(members.where("outside"), "rows", "columns")).distinct()
+
+
 def close_groups(nodes: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Split each small node into groups ``(group, id)`` of sets that their sketches connect.
 
@@ -294,13 +326,22 @@ def linked_components(docs: DataFrame, sets: DataFrame, width: int, threshold: f
     """
     audit = staged(verified_links(docs, staged(sampled_pairs(sets, threshold), "audited-pairs"),
                                   width, threshold, key, text), "audited-links")
+
+    def linked(nodes: DataFrame) -> DataFrame:
+        groups = staged(close_groups(nodes, sets, threshold), "close-groups")
+        return verified_links(docs, groups, width, threshold, key, text)
+
     links, trees, share = None, 0, -1.0
     while True:
         nodes = staged(small_nodes(sets.select("id", "tokens"), threshold, range(trees, trees + TREES)), "small-nodes")
-        groups = staged(close_groups(nodes, sets, threshold), "close-groups")
-        found = verified_links(docs, groups, width, threshold, key, text)
+        found = linked(nodes)
         links = staged(found if links is None else links.union(found), "links")
         components = connected_components(links)
+        if not nodes.where("crowd IS NOT NULL").isEmpty():
+            apart = staged(unlinked_parts(nodes, components), "unlinked-parts")
+            if not apart.isEmpty():
+                links = staged(links.union(linked(apart)), "links")
+                components = connected_components(links)
         trees, before, share = trees + TREES, share, share_connected(audit, components)
         if share >= RECALL or share <= before:
             return components if share == 1 else connected_components(links.union(audit))
