@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import heapq
 import random
+import re
 import statistics
 from collections import defaultdict
 
@@ -59,6 +60,40 @@ def test_next_arrival(spark):
     assert {(r.k, r.at): (r.departures, r.arrives_at) for r in found.collect()} == want
 
 
+def exchanges(df):
+    """The steps of a plan that move rows between tasks, without broadcasts."""
+    return [step for step in df._jdf.queryExecution().executedPlan().toString().splitlines() if " Exchange " in step]
+
+
+def test_next_arrival_moves_each_event_once(spark):
+    events = spark.createDataFrame([("a", START)], "k string, at timestamp")
+    by = [re.sub(r"#\d+|.*partitioning\(|, \d+\).*", "", step) for step in exchanges(next_arrival(events, events, "k"))]
+    # all events, then what the days pass back: first arrivals by key, and before that by key and day
+    assert by == ["k, day", "k", "k, day"]
+
+
+def test_zone_dwell_with_odd_rows(spark):
+    # Made-up trips: repeated rows, null and unknown zone ids, and drop-offs that are missing or before the pickup.
+    pick = random.Random(4)
+    trips = [(pick.choice([1, 2, 3, 4, 5, 99, None]), pick.choice([1, 2, 3, 4, 5, 99, None]), some_time(pick),
+              pick.choice([None, *(some_time(pick) for _ in range(5))])) for _ in range(80)]
+    trips += trips[:20]
+    # two ids share a name, two have none, and one id stands for two zones
+    zones = [(1, "A"), (2, "A"), (3, None), (4, None), (5, "B"), (5, "C"), (6, "D")]
+    folder = run_folder(spark, "zone_dwell")
+    spark.createDataFrame(trips, "PULocationID int, DOLocationID int, pickup_datetime timestamp, dropoff_datetime timestamp"
+                          ).write.parquet(f"{folder}/hv_trips.parquet")
+    spark.createDataFrame(zones, "LocationID int, Zone string").write.parquet(f"{folder}/taxi_zones.parquet")
+    gaps = defaultdict(list)
+    for _, do, _, end in trips:
+        for zone in (name for n, name in zones if n == do and end is not None):
+            pickups = [start for pu, _, start, _ in trips if start >= end and (pu, zone) in zones]
+            if pickups:
+                gaps[zone, end.hour].append((min(pickups) - end) // dt.timedelta(seconds=1))
+    got = {(r.Zone, r.hour): (r.gaps, r.median_gap_seconds) for r in fleet.zone_dwell_between_trips(spark, folder).collect()}
+    assert got == {group: (len(found), statistics.median(found)) for group, found in gaps.items()}
+
+
 def test_chains_across_midnight(spark):
     pick = random.Random(3)
     events = [(k, some_time(pick)) for k in "ab" for _ in range(40)]

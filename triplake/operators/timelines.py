zone_dwell_between_trips: move each pickup and drop-off between tasks once

Symptom: The query wrote 523 MB of shuffle files, and read as many, for 0.06 GB of trips.
Evidence: All 7.7 million events moved three times: by zone and instant to be counted, the same again to find each day's first pickup, and then by zone and day. Few events share an instant, so counting them first saved nothing.
Fix: Events go straight to the task of their zone and day, and the window there counts those of one instant. The first pickup of each day is found in the scan tasks, and the medians are started where the gaps are found, without a shuffle of the gaps.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1503 -> 718 s, shuffle 4.81 -> 1.01 GB, spill 0.00 -> 0.53 GB, read 1.16 -> 1.16 GB, longest task 24 -> 39 s, peak JVM execution memory of a task 470 -> 705 MB; at 6 GB of input CPU 7228 -> 2973 s, shuffle 28.29 -> 5.71 GB, spill 0.00 -> 0.00 GB, read 6.97 -> 6.97 GB, longest task 24 -> 36 s, peak JVM execution memory of a task 470 -> 503 MB; with hot keys, at 1 GB of input CPU 1293 -> 787 s, shuffle 4.68 -> 0.98 GB, spill 0.00 -> 0.50 GB, read 1.15 -> 1.15 GB, longest task 21 -> 39 s, peak JVM execution memory of a task 503 -> 705 MB.

@@ -2,9 +2,8 @@
 
 A timeline is the sequence of events of one key, such as a base or a zone.  A
 busy key may hold a large share of all rows, so no operator here walks a whole
-timeline in one task.  Events are first counted per instant, which collapses
-them in the scan tasks; each day of a key is then swept by itself, and a small
-table with one row per key and day carries over what a day needs from others.
+timeline in one task.  Each day of a key is swept by itself, and a small table
+with one row per key and day carries over what a day needs from others.
 """
 
 from __future__ import annotations
@@ -62,24 +61,27 @@ def next_arrival(departures: DataFrame, arrivals: DataFrame, key: str, at: str =
     instant: ``key``, ``at``, ``departures`` (how many) and ``arrives_at``,
     null when no arrival follows.
     """
-    left = departures.where(F.col(at).isNotNull()).select(
-        key, F.col(at).alias("at"), F.lit(1).alias("n"), F.lit(None).cast("timestamp").alias("arrives_at"))
-    right = arrivals.where(F.col(at).isNotNull()).select(
-        key, F.col(at).alias("at"), F.lit(0).alias("n"), F.col(at).alias("arrives_at"))
-    events = (left.union(right).groupBy(key, "at").agg(F.sum("n").alias("n"), F.min("arrives_at").alias("arrives_at"))
-              .withColumn("day", tp.calendar_date("at")))
 
+    def events(rows: DataFrame, departs: bool) -> DataFrame:
+        return rows.where(F.col(at).isNotNull()).select(
+            key, tp.calendar_date(at).alias("day"), F.col(at).alias("at"), F.lit(departs).alias("departs"))
+
+    both = events(departures, departs=True).union(events(arrivals, departs=False))
+    arrival = F.when(~F.col("departs"), F.col("at"))
     later = Window.partitionBy(key).orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    firsts = events.groupBy(key, "day").agg(F.min("arrives_at").alias("first")).select(
-        key, "day", F.min("first").over(later).alias("arrives_at")).where("arrives_at IS NOT NULL")
-    # the first arrival after a day stands at the day's end
-    passed_back = firsts.select(key, _midnight(F.date_add("day", 1)).alias("at"), F.lit(0).cast("long").alias("n"),
-                                "arrives_at", "day")
-
-    backwards = Window.partitionBy(key, "day").orderBy(F.col("at").desc())
-    return events.unionByName(passed_back).select(
-        key, "at", "n", F.min("arrives_at").over(backwards).alias("arrives_at")).where("n > 0").select(
-        key, "at", F.col("n").alias("departures"), "arrives_at")
+    # the first arrival after a day counts as one more arrival of that day, later than all others
+    passed_back = both.groupBy(key, "day").agg(F.min(arrival).alias("first")).select(
+        key, "day", F.min("first").over(later).alias("at"), F.lit(False).alias("departs")).where("at IS NOT NULL")
+
+    # dealt out before the windows are stated, so that no column made for them moves along
+    dealt = both.union(passed_back).repartition(key, "day")
+    backwards = Window.partitionBy(key, "day").orderBy(F.col("at").desc())  # equal instants count together
+    same_instant = backwards.rangeBetween(Window.currentRow, Window.currentRow)
+    return dealt.select(
+        key, "at", F.count_if("departs").over(same_instant).alias("departures"),
+        F.min(arrival).over(backwards).alias("arrives_at"),
+        (F.row_number().over(backwards) == F.rank().over(backwards)).alias("opens_instant")).where(
+        "opens_instant AND departures > 0").drop("opens_instant")
 
 
 def chains(events: DataFrame, keys: list[str], at: str, gap: dt.timedelta, once: bool = False) -> DataFrame:

@@ -57,9 +57,9 @@ def zone_dwell_between_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.col("at").isNotNull()).join(zones, "LocationID").select("Zone", "at")
 
     found = next_arrival(events("DOLocationID", "dropoff_datetime"), events("PULocationID", "pickup_datetime"), "Zone")
-    gaps = found.where("arrives_at IS NOT NULL").groupBy(
-        "Zone", F.hour("at").alias("hour"), tp.whole_seconds("at", "arrives_at").alias("gap")).agg(
-        F.sum("departures").alias("n"))
+    gaps = found.where("arrives_at IS NOT NULL").select(
+        "Zone", F.hour("at").alias("hour"), tp.whole_seconds("at", "arrives_at").alias("gap"),
+        F.col("departures").alias("n"))
     return gaps.groupBy("Zone", "hour").agg(
         F.sum("n").alias("gaps"), F.percentile("gap", 0.5, F.col("n")).alias("median_gap_seconds"))
 
