@@ -28,6 +28,12 @@ def some_time(pick, days=4):
                                 microseconds=pick.choice([0, 0, 0, 1, 999_999]))
 
 
+def exchanges(df):
+    """The columns by which a plan deals out rows to tasks, from the last step to the first."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [re.sub(r"#\d+", "", by) for by in re.findall(r" Exchange hashpartitioning\((.*?), \d+\)", plan)]
+
+
 def test_peak_overlap(spark):
     pick = random.Random(1)
     spans = [(pick.choice("ab"), some_time(pick), pick.choice([None, *(some_time(pick, 9) for _ in range(6))]))
@@ -46,6 +52,18 @@ def test_peak_overlap(spark):
     assert got == want
 
 
+def test_peak_overlap_counts_repeated_rows_once(spark, monkeypatch):
+    monkeypatch.setattr(timelines, "TASK_EVENTS", 20)
+    pick = random.Random(5)
+    spans = [(pick.choice(["a", "b", None]), some_time(pick), some_time(pick, 9), pick.choice(["x", "X", None])) for _ in range(60)]
+    schema = "k string, s timestamp, e timestamp, other string"
+    repeated, single = (spark.createDataFrame(rows, schema) for rows in (spans * 2 + spans[:9], list(dict.fromkeys(spans))))
+    once = peak_overlap_by_day(repeated, "k", "s", "e", once=True)
+    # the spans themselves move once; what follows is a row per key and day
+    assert exchanges(once) == ["k", "k, day"]
+    assert sorted(once.collect(), key=str) == sorted(peak_overlap_by_day(single, "k", "s", "e").collect(), key=str)
+
+
 def test_next_arrival(spark):
     pick = random.Random(2)
     departures = [(pick.choice(["a", "b", None]), some_time(pick)) for _ in range(60)] + [("c", START), ("a", None)]
@@ -60,16 +78,10 @@ def test_next_arrival(spark):
     assert {(r.k, r.at): (r.departures, r.arrives_at) for r in found.collect()} == want
 
 
-def exchanges(df):
-    """The steps of a plan that move rows between tasks, without broadcasts."""
-    return [step for step in df._jdf.queryExecution().executedPlan().toString().splitlines() if " Exchange " in step]
-
-
 def test_next_arrival_moves_each_event_once(spark):
     events = spark.createDataFrame([("a", START)], "k string, at timestamp")
-    by = [re.sub(r"#\d+|.*partitioning\(|, \d+\).*", "", step) for step in exchanges(next_arrival(events, events, "k"))]
     # all events, then what the days pass back: first arrivals by key, and before that by key and day
-    assert by == ["k, day", "k", "k, day"]
+    assert exchanges(next_arrival(events, events, "k")) == ["k, day", "k", "k, day"]
 
 
 def test_zone_dwell_with_odd_rows(spark):

peak_trips_by_base: move each trip between tasks once

Symptom: The query wrote 332 MB of shuffle files and read 426 MB, for 0.06 GB of trips.
Evidence: All trips moved to drop repeated rows, then their starts and ends moved by base and instant, and again by base and day. The last two moved 7.7 million rows each.
Fix: A trip goes straight to the task of its base and day, or to two where it ends on another day. Repeated rows are dropped there and the day is swept there. Trips still open from earlier days only shift a day's count, so they are added afterwards to one row per base and day. The number of tasks follows the number of trips.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1164 -> 515 s, shuffle 3.36 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 638 -> 403 MB; at 6 GB of input CPU 5007 -> 1776 s, shuffle 19.44 -> 6.56 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 3.85 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 537 -> 470 MB; with hot keys, at 1 GB of input CPU 997 -> 532 s, shuffle 3.35 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 638 -> 403 MB.

@@ -23,34 +23,44 @@ def _midnight(day: Column) -> Column:
     return day.cast("timestamp")
 
 
-def peak_overlap_by_day(spans: DataFrame, key: str, start: str, end: str) -> DataFrame:
+def peak_overlap_by_day(spans: DataFrame, key: str, start: str, end: str, once: bool = False) -> DataFrame:
     """Most spans of each key that overlap at one instant of each day, and when first.
 
     A span covers ``start`` up to, but not including, ``end``; spans with a
     null bound or without length cover nothing.  Returns ``key``, ``day``,
     ``peak`` and ``peak_at`` for every UTC day that some span touches.  A span
-    over many days costs two events, not one row per day.
+    over many days costs two events, not one row per day.  With ``once``, rows
+    that are equal in every column are one span.
     """
     covering = spans.where(F.col(start) < F.col(end))
-    changes = covering.select(key, F.explode(F.array(
+    # a span goes to the day it starts and the day it ends, once, and every step up to the days' sums stays in that task
+    ends = F.array_distinct(F.array(tp.calendar_date(start), tp.calendar_date(end)))
+    dealt = covering.select(*(["*"] if once else [key, start, end]), F.explode(ends).alias("day")).repartition(
+        2 * spans.count() // TASK_EVENTS + 1, key, "day")
+    changes = (dealt.distinct() if once else dealt).select(key, "day", F.explode(F.array(
         F.struct(F.col(start).alias("at"), F.lit(1).alias("change")),
-        F.struct(F.col(end).alias("at"), F.lit(-1).alias("change")))).alias("e")).select(key, "e.*")
-    changes = (changes.groupBy(key, "at").agg(F.sum("change").alias("change")).where("change != 0")
-               .withColumn("day", tp.calendar_date("at")))
-
-    days = Window.partitionBy(key).orderBy("day")
-    daily = changes.groupBy(key, "day").agg(F.sum("change").alias("change")).select(
-        key, "day", F.sum("change").over(days).alias("after"), F.lead("day").over(days).alias("next_day"))
-    # spans still open at the end of a day are there at the next midnight, also on days without events
-    carried = daily.where("after > 0").select(
-        key, "after", F.explode(F.sequence(F.date_add("day", 1), "next_day")).alias("day")).select(
-        key, _midnight(F.col("day")).alias("at"), F.col("after").alias("change"), "day")
+        F.struct(F.col(end).alias("at"), F.lit(-1).alias("change")))).alias("e")).select(key, "day", "e.*").where(
+        tp.calendar_date("at") == F.col("day"))
 
     within = Window.partitionBy(key, "day").orderBy("at")  # equal instants count together
-    running = changes.unionByName(carried).select(key, "day", "at", F.sum("change").over(within).alias("open"))
-    top = F.max(F.struct("open", (-F.unix_micros("at")).alias("earlier"))).alias("top")
-    return running.groupBy(key, "day").agg(top).where("top.open > 0").select(
-        key, "day", F.col("top.open").alias("peak"), F.timestamp_micros(-F.col("top.earlier")).alias("peak_at"))
+    top = F.max(F.struct("risen", (-F.unix_micros("at")).alias("earlier"))).alias("top")
+    daily = changes.withColumn("risen", F.sum("change").over(within)).groupBy(key, "day").agg(
+        F.sum("change").alias("change"), F.min("at").alias("first"), top)
+
+    # spans still open at the end of a day are there at the next midnight, also on days without events
+    days = Window.partitionBy(key).orderBy("day")
+    after = F.sum("change").over(days)
+    levels = daily.select(key, "day", "first", "top", after.alias("after"), (after - F.col("change")).alias("before"),
+                          F.lead("day").over(days).alias("next_day"))
+    last = F.when(F.col("after") > 0, F.date_sub("next_day", 1)).otherwise(F.col("day"))
+    each = levels.withColumn("on", F.explode(F.sequence("day", last)))
+    # the peak where it is what stays open over midnight; null where it comes with an event of the day
+    from_midnight = F.when(F.col("on") > F.col("day"), F.col("after")).when(
+        (F.col("top.risen") <= 0) & (F.col("first") > _midnight(F.col("day"))), F.col("before"))
+    return each.select(
+        key, F.col("on").alias("day"), F.coalesce(from_midnight, F.col("before") + F.col("top.risen")).alias("peak"),
+        F.when(from_midnight.isNotNull(), _midnight(F.col("on"))).otherwise(
+            F.timestamp_micros(-F.col("top.earlier"))).alias("peak_at")).where("peak > 0")
 
 
 def next_arrival(departures: DataFrame, arrivals: DataFrame, key: str, at: str = "at") -> DataFrame:

@@ -18,8 +18,8 @@ def peak_trips_by_base(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Repeated rows are one trip.
     """
-    trips = TripTables(spark, tables_dir).hv_trips().where("dropoff_datetime > pickup_datetime").distinct()
-    peaks = peak_overlap_by_day(trips, "dispatching_base_num", "pickup_datetime", "dropoff_datetime")
+    trips = TripTables(spark, tables_dir).hv_trips()
+    peaks = peak_overlap_by_day(trips, "dispatching_base_num", "pickup_datetime", "dropoff_datetime", once=True)
     return peaks.select("dispatching_base_num", F.col("day").alias("service_date"), F.col("peak").alias("peak_trips"),
                         "peak_at")
 
