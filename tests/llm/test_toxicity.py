@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import os
 import random
+import zlib
+
+import pyarrow as pa
 
 from triplake.llm.common import read_table
-from triplake.llm.toxicity import PassageModel, fit_passage_model, score_toxicity, toxicity_scores
+from triplake.llm.toxicity import PassageModel, fit_passage_model, score_toxicity, toxicity_scores, words_in_context
 
 
 def brute_force(scores: list[float]) -> list[tuple[int, int]]:
@@ -40,6 +43,15 @@ def test_scan_is_linear_for_many_separate_passages():
     assert n == 400_000 and len(found) == 200_000
 
 
+def test_only_toxic_text_counts_words_by_context():
+    # Made-up texts; the last one is the toxic one.
+    texts = pa.RecordBatch.from_pydict({"text": ["a b a", "c b", "a b b"], "toxic": [False, False, True]})
+    found = [(r["word"], r["context"], r["other"], r["toxic"]) for batch in words_in_context(iter([texts])) for r in batch.to_pylist()]
+    after = {word: zlib.crc32(word.encode()) for word in ("", "a", "b")}
+    assert sorted(found, key=str) == sorted([("a", None, 2, 0), ("b", None, 2, 0), ("c", None, 1, 0), ("a", after[""], 0, 1),
+                                             ("b", after["a"], 0, 1), ("b", after["b"], 0, 1)], key=str)
+
+
 def test_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     rows = (toxicity_scores(spark, folder).where("held_out")

@@ -92,6 +92,28 @@ class PassageModel:
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, logit))))
 
 
+def words_in_context(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences of each word and stem in batches of (text, toxic).
+
+    Toxic text has a row for each word that comes before, as a checksum in
+    ``context``.  Other text only counts its words, under a null context.
+    """
+    for batch in batches:
+        seen: dict[tuple[str, int | None], list[int]] = {}
+        for value, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            words = TOKENS.findall(value.lower())
+            for before, word in zip(["", *words], words):
+                context = zlib.crc32(before.encode()) if toxic else None
+                seen.setdefault((word, context), [0, 0])[toxic] += 1
+                if len(word) > STEM:
+                    seen.setdefault((word[:STEM] + "*", context), [0, 0])[toxic] += 1
+        if seen:
+            columns = [*zip(*seen, strict=True), *zip(*seen.values(), strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, kind) for c, kind in zip(columns, (pa.string(), pa.int64(), pa.int64(), pa.int64()), strict=True)],
+                names=["word", "context", "other", "toxic"])
+
+
 def fit_passage_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
                       label: str = "toxic", limit: int = MAX_TRAINING_DOCUMENTS) -> PassageModel:
     """Learn word scores from labelled documents.
@@ -109,22 +131,6 @@ def fit_passage_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id", t
     picked = F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < int(share * 1_000_000)
     texts = docs.select(docs[key].alias("key"), docs[text].alias("text")).dropna()
     sample = texts.where(picked).join(labels.where(picked), "key").select("text", "toxic")
-
-    def words_in_context(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen: dict[tuple[str, int], list[int]] = {}
-            for value, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                words = TOKENS.findall(value.lower())
-                for before, word in zip(["", *words], words):
-                    context = zlib.crc32(before.encode())
-                    seen.setdefault((word, context), [0, 0])[toxic] += 1
-                    if len(word) > STEM:
-                        seen.setdefault((word[:STEM] + "*", context), [0, 0])[toxic] += 1
-            if seen:
-                columns = [*zip(*seen, strict=True), *zip(*seen.values(), strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns],
-                                                 names=["word", "context", "other", "toxic"])
-
     pairs = (sample.mapInArrow(words_in_context, "word string, context long, other long, toxic long")
              .groupBy("word", "context").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")))
     counts = staged(pairs.groupBy("word").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic"),
