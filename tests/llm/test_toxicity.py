@@ -8,6 +8,7 @@ import zlib
 
 import pyarrow as pa
 
+from triplake.llm import toxicity
 from triplake.llm.common import read_table
 from triplake.llm.toxicity import PassageModel, fit_passage_model, score_toxicity, toxicity_scores, words_in_context
 
@@ -52,6 +53,24 @@ def test_only_toxic_text_counts_words_by_context():
                                              ("b", after["a"], 0, 1), ("b", after["b"], 0, 1)], key=str)
 
 
+def test_training_texts_stay_where_they_are_read(spark, monkeypatch):
+    # Made-up texts and labels; one document is labelled twice and counts twice.
+    docs = spark.createDataFrame([(1, "a b"), (2, "a c"), (None, "a"), (3, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (2, 1), (2, 1), (3, 1), (None, 0)], "doc_id long, toxic int")
+    counts = []
+    monkeypatch.setattr(toxicity, "staged", lambda df, label: counts.append(df) or df)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for labels too large for Spark's own choice
+    try:
+        fit_passage_model(docs, labels)
+        plan = counts[0]._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted((r.word, r.other, r.toxic, r.contexts) for r in counts[0].collect()) == [
+            ("a", 1, 2, 1), ("b", 1, 0, 0), ("c", 0, 2, 1)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     rows = (toxicity_scores(spark, folder).where("held_out")

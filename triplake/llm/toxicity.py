@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.llm.common import fold, read_table, staged
+from triplake.operators.joins import broadcast_if_small
 
 TOKENS = re.compile(r"\w+")
 STEM = 5
@@ -130,7 +131,8 @@ def fit_passage_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id", t
     share = min(1.0, limit / sum(n_docs.values()))
     picked = F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < int(share * 1_000_000)
     texts = docs.select(docs[key].alias("key"), docs[text].alias("text")).dropna()
-    sample = texts.where(picked).join(labels.where(picked), "key").select("text", "toxic")
+    # the labels picked stay about as many for any input, so the texts need not move to meet them
+    sample = texts.where(picked).join(broadcast_if_small(labels.where(picked)), "key").select("text", "toxic")
     pairs = (sample.mapInArrow(words_in_context, "word string, context long, other long, toxic long")
              .groupBy("word", "context").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")))
     counts = staged(pairs.groupBy("word").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic"),
